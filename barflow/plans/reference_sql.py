@@ -120,3 +120,165 @@ LATEST_SIGNALS_SQL = "WITH " + ANALYSIS_CTE + """
 SELECT symbol, trade_date, close, signal, rsi, atr, target, stop_loss
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn FROM analysis)
 WHERE rn = 1"""
+
+
+def backtest_cte(tm: float = 10.0, sm: float = 5.0) -> str:
+    """Plain (unpruned) first-touch join over every later bar of the symbol."""
+    return ANALYSIS_CTE + f""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS idx,
+         count(*) OVER (PARTITION BY symbol) AS n,
+         last_value(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_date,
+         last_value(close) OVER (PARTITION BY symbol ORDER BY trade_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_close
+  FROM analysis
+),
+entries AS (
+  SELECT symbol, trade_date AS entry_date, idx AS entry_idx, close AS entry_price,
+         close * (1 + CAST({tm!r} AS DOUBLE) * atr / NULLIF(close, 0)) AS target,
+         close * (1 - CAST({sm!r} AS DOUBLE) * atr / NULLIF(close, 0)) AS stop,
+         last_date, last_close
+  FROM numbered WHERE signal = 'Buy' AND idx < n
+),
+exits AS (
+  SELECT e.symbol, e.entry_idx, min(b.idx) AS exit_idx
+  FROM entries e JOIN numbered b
+    ON b.symbol = e.symbol AND b.idx > e.entry_idx AND (b.high >= e.target OR b.low <= e.stop)
+  GROUP BY e.symbol, e.entry_idx
+),
+trades AS (
+  SELECT e.symbol, e.entry_date, e.entry_price, e.target, e.stop,
+         coalesce(b.trade_date, e.last_date) AS exit_date,
+         CAST(CASE WHEN x.exit_idx IS NULL THEN 0 WHEN b.high >= e.target THEN 1 ELSE -1 END AS INTEGER) AS outcome,
+         CASE WHEN x.exit_idx IS NULL THEN (e.last_close - e.entry_price) / NULLIF(e.entry_price, 0)
+              WHEN b.high >= e.target THEN (e.target - e.entry_price) / NULLIF(e.entry_price, 0)
+              ELSE (e.stop - e.entry_price) / NULLIF(e.entry_price, 0) END AS trade_return
+  FROM entries e LEFT JOIN exits x USING (symbol, entry_idx)
+  LEFT JOIN numbered b ON b.symbol = e.symbol AND b.idx = x.exit_idx
+),
+results AS (
+  SELECT symbol, exit_date, arg_max(outcome, entry_date) AS outcome,
+         arg_max(trade_return, entry_date) AS trade_return
+  FROM trades GROUP BY symbol, exit_date
+),
+ledger AS (
+  SELECT b.symbol, b.trade_date, b.signal, b.close,
+         CAST(coalesce(r.outcome, 0) AS INTEGER) AS outcome,
+         CASE WHEN r.outcome IS NULL THEN 0.0 ELSE r.trade_return END AS trade_return,
+         CASE WHEN b.signal = 'Buy' AND b.idx < b.n THEN b.close ELSE 0.0 END AS entry_price
+  FROM numbered b LEFT JOIN results r ON r.symbol = b.symbol AND r.exit_date = b.trade_date
+)"""
+
+
+def metrics_select(source: str, keys: str = "symbol") -> str:
+    return f"""
+SELECT {keys}, total_trades, win_trades, loss_trades, open_trades,
+       coalesce(CAST(win_trades AS DOUBLE) / NULLIF(total_trades, 0) * 100, 0.0) AS win_rate,
+       avg_win, avg_loss,
+       CASE WHEN loss_trades > 0 THEN abs(avg_win * win_trades / NULLIF(avg_loss * loss_trades, 0))
+            ELSE 'Infinity'::DOUBLE END AS profit_factor,
+       total_return, total_return / NULLIF(total_trades, 0) AS avg_trade_return
+FROM (
+  SELECT {keys}, CAST(coalesce(sum(abs(outcome)), 0) AS BIGINT) AS total_trades,
+         count(*) FILTER (WHERE outcome = 1) AS win_trades,
+         count(*) FILTER (WHERE outcome = -1) AS loss_trades,
+         count(*) FILTER (WHERE outcome = 0) AS open_trades,
+         avg(trade_return) FILTER (WHERE outcome = 1) AS avg_win,
+         avg(trade_return) FILTER (WHERE outcome = -1) AS avg_loss,
+         coalesce(sum(trade_return), 0.0) AS total_return
+  FROM {source} GROUP BY {keys}
+)"""
+
+
+BACKTEST_ENTRIES_SQL = "WITH " + backtest_cte() + """
+SELECT symbol, entry_date, entry_price, target, stop FROM entries"""
+
+FIRST_TOUCH_EXITS_SQL = "WITH " + backtest_cte() + """
+SELECT symbol, entry_date, exit_date, outcome FROM trades WHERE outcome <> 0"""
+
+BACKTEST_TRADES_SQL = "WITH " + backtest_cte() + """
+SELECT * FROM trades"""
+
+BACKTEST_TRADES_TIGHT_SQL = "WITH " + backtest_cte(1.0, 0.5) + """
+SELECT * FROM trades"""
+
+BACKTEST_LEDGER_SQL = "WITH " + backtest_cte() + """
+SELECT * FROM ledger"""
+
+BACKTEST_METRICS_SQL = "WITH " + backtest_cte() + metrics_select("ledger")
+
+BACKTEST_METRICS_BY_TRADE_SQL = "WITH " + backtest_cte() + metrics_select("trades")
+
+BACKTEST_UNIVERSE_METRICS_SQL = "WITH " + backtest_cte() + """,
+pooled AS (SELECT 'all' AS grp, * FROM ledger),
+syms AS (SELECT count(DISTINCT symbol) AS symbols FROM ledger),
+m AS (""" + metrics_select("pooled", "grp") + """)
+SELECT symbols, total_trades, win_trades, loss_trades, open_trades, win_rate, avg_win, avg_loss,
+       profit_factor, total_return, avg_trade_return FROM m, syms"""
+
+PER_SYMBOL_CTE = ANALYSIS_CTE + RETURNS_CTE + """,
+per_symbol AS (
+  SELECT symbol, coalesce(sum(pct_return), 0.0) * 100 AS return_pct,
+         stddev_samp(pct_return) * 100 AS volatility_pct,
+         count(*) FILTER (WHERE signal = 'Buy') AS buys,
+         count(*) AS rows
+  FROM returns GROUP BY symbol
+)"""
+
+RECORD_COUNT_SQL = "WITH " + CANONICAL_CTE + """
+SELECT count(*) AS total_records, count(DISTINCT symbol) AS symbols FROM canonical"""
+
+SYMBOL_PERFORMANCE_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, return_pct FROM per_symbol"""
+
+SYMBOL_VOLATILITY_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, volatility_pct FROM per_symbol"""
+
+AVERAGE_VOLATILITY_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT avg(volatility_pct) AS avg_volatility_pct FROM per_symbol"""
+
+BUY_COUNTS_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, buys FROM per_symbol WHERE buys > 0"""
+
+SIGNAL_DISTRIBUTION_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT signal, count(*) AS rows FROM analysis GROUP BY signal ORDER BY rows DESC, signal"""
+
+BEST_PERFORMER_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, return_pct FROM per_symbol ORDER BY return_pct DESC, symbol LIMIT 1"""
+
+WORST_PERFORMER_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, return_pct FROM per_symbol ORDER BY return_pct ASC, symbol LIMIT 1"""
+
+MOST_BUYS_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT symbol, buys FROM per_symbol WHERE buys > 0 ORDER BY buys DESC, symbol LIMIT 1"""
+
+RETURN_VOLATILITY_RANKING_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT p.symbol, p.return_pct, p.volatility_pct,
+       1 + (SELECT count(*) FROM per_symbol q WHERE q.return_pct > p.return_pct) AS return_rank,
+       CASE WHEN p.volatility_pct IS NULL THEN NULL ELSE
+         1 + (SELECT count(*) FROM per_symbol q WHERE q.volatility_pct > p.volatility_pct) END AS volatility_rank
+FROM per_symbol p"""
+
+OVERVIEW_GAUGE_BOUNDS_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT max(return_pct) * 1.1 AS return_max, min(return_pct) * 1.1 AS return_min,
+       max(volatility_pct) * 1.1 AS volatility_max,
+       max(buys) FILTER (WHERE buys > 0) * 1.1 AS buys_max
+FROM per_symbol"""
+
+MARKET_OVERVIEW_SQL = "WITH " + PER_SYMBOL_CTE + """,
+sig AS (SELECT count(*) FILTER (WHERE signal = 'Buy') AS buy_rows,
+               count(*) FILTER (WHERE signal = 'Hold') AS hold_rows,
+               count(*) FILTER (WHERE signal = 'Sell') AS sell_rows, count(*) AS total_records
+        FROM analysis),
+b AS (SELECT symbol AS best_symbol, return_pct AS best_return_pct FROM per_symbol ORDER BY return_pct DESC, symbol LIMIT 1),
+w AS (SELECT symbol AS worst_symbol, return_pct AS worst_return_pct FROM per_symbol ORDER BY return_pct, symbol LIMIT 1),
+m AS (SELECT symbol AS most_buys_symbol, buys AS most_buys FROM per_symbol WHERE buys > 0 ORDER BY buys DESC, symbol LIMIT 1),
+v AS (SELECT avg(volatility_pct) AS avg_volatility_pct FROM per_symbol)
+SELECT total_records, best_symbol, best_return_pct, worst_symbol, worst_return_pct, avg_volatility_pct,
+       most_buys_symbol, most_buys, buy_rows, hold_rows, sell_rows
+FROM sig CROSS JOIN b CROSS JOIN w CROSS JOIN v LEFT JOIN m ON true"""
+
+SECTOR_PERFORMANCE_SQL = "WITH " + PER_SYMBOL_CTE + """
+SELECT t.sector, count(*) AS symbols, avg(p.return_pct) AS avg_return_pct, sum(p.buys) AS buy_rows
+FROM per_symbol p LEFT JOIN tickers t ON t.symbol = p.symbol GROUP BY t.sector"""
