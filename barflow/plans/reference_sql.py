@@ -282,3 +282,47 @@ FROM sig CROSS JOIN b CROSS JOIN w CROSS JOIN v LEFT JOIN m ON true"""
 SECTOR_PERFORMANCE_SQL = "WITH " + PER_SYMBOL_CTE + """
 SELECT t.sector, count(*) AS symbols, avg(p.return_pct) AS avg_return_pct, sum(p.buys) AS buy_rows
 FROM per_symbol p LEFT JOIN tickers t ON t.symbol = p.symbol GROUP BY t.sector"""
+
+HISTORY_DAILY_SQL = "WITH " + ANALYSIS_CTE + RETURNS_CTE + """
+SELECT symbol, trade_date, close, sma_21, sma_80, pct_return, signal FROM returns
+ORDER BY symbol, trade_date DESC"""
+
+
+def resample_sql(label_expr: str, label: str, spine: str) -> str:
+    """Buckets with per-column latest non-NULL values, summed returns, and an
+    explicit calendar spine from the first to the last bucket."""
+    return "WITH " + ANALYSIS_CTE + RETURNS_CTE + f""",
+labelled AS (SELECT *, {label_expr} AS bucket FROM returns),
+agg AS (
+  SELECT symbol, bucket,
+         arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close,
+         arg_max(sma_21, trade_date) FILTER (WHERE sma_21 IS NOT NULL) AS sma_21,
+         arg_max(sma_80, trade_date) FILTER (WHERE sma_80 IS NOT NULL) AS sma_80,
+         arg_max(signal, trade_date) FILTER (WHERE signal IS NOT NULL) AS signal,
+         coalesce(sum(pct_return), 0.0) AS pct_return
+  FROM labelled GROUP BY symbol, bucket
+),
+bounds AS (SELECT symbol, min(bucket) AS lo, max(bucket) AS hi FROM agg GROUP BY symbol),
+spine AS ({spine})
+SELECT s.symbol, s.bucket AS {label}, a.close, a.sma_21, a.sma_80, coalesce(a.pct_return, 0.0) AS pct_return, a.signal
+FROM spine s LEFT JOIN agg a ON a.symbol = s.symbol AND a.bucket = s.bucket
+ORDER BY s.symbol, s.bucket DESC"""
+
+
+HISTORY_WEEKLY_SQL = resample_sql(
+    "trade_date + CAST((8 - isodow(trade_date)) % 7 AS INTEGER)", "week_end",
+    "SELECT symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS bucket FROM bounds")
+
+HISTORY_MONTHLY_SQL = resample_sql(
+    "last_day(trade_date)", "month_end",
+    "SELECT symbol, last_day(CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), "
+    "INTERVAL 1 MONTH)) AS DATE)) AS bucket FROM bounds")
+
+PRICE_SERIES_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT symbol, trade_date, 'close' AS indicator, close AS value FROM analysis
+UNION ALL SELECT symbol, trade_date, 'sma_21', sma_21 FROM analysis
+UNION ALL SELECT symbol, trade_date, 'sma_80', sma_80 FROM analysis"""
+
+SYMBOL_CATALOG_SQL = "WITH " + CANONICAL_CTE + """
+SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS bars
+FROM canonical GROUP BY symbol"""
