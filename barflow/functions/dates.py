@@ -36,7 +36,7 @@ def parse_date_key(key: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text to DATE; NULL for other shapes and impossible days
     such as ``2024-02-30``."""
     k = _col(key)
-    return F.when(k.rlike(_DATE_KEY_PATTERN), F.try_to_date(k, F.lit("yyyy-MM-dd")))
+    return F.when(k.rlike(_DATE_KEY_PATTERN), F.try_to_date(k, "yyyy-MM-dd"))
 
 
 def date_epoch_micros(d: ColumnOrName) -> Column:

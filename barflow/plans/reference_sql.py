@@ -326,3 +326,116 @@ UNION ALL SELECT symbol, trade_date, 'sma_80', sma_80 FROM analysis"""
 SYMBOL_CATALOG_SQL = "WITH " + CANONICAL_CTE + """
 SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS bars
 FROM canonical GROUP BY symbol"""
+
+# Classified responses and their typed date entries.
+PAYLOAD_CTE = """
+classified AS (
+  SELECT *, upper(trim(symbol)) AS sym,
+    CASE WHEN http_status IS NULL THEN 'no_response'
+         WHEN http_status <> 200 THEN 'http_error'
+         WHEN payload IS NULL OR trim(payload) = '' THEN 'empty'
+         WHEN NOT json_valid(payload) THEN 'invalid_json'
+         WHEN json_type(payload) = 'OBJECT'
+              AND json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
+              AND len(json_keys(payload, '$."Time Series (Daily)"')) > 0 THEN NULL
+         WHEN json_type(payload) = 'OBJECT' AND (json_exists(payload, '$."Note"')
+              OR json_exists(payload, '$."Information"') OR json_exists(payload, '$."Error Message"'))
+              THEN 'provider_message'
+         ELSE 'no_series' END AS reason
+  FROM quote_payloads
+),
+good AS (SELECT * FROM classified WHERE reason IS NULL),
+keyed AS (
+  SELECT payload_id, sym AS symbol, requested_at,
+         unnest(json_keys(payload, '$."Time Series (Daily)"')) AS date_key, payload
+  FROM good
+),
+raw AS (
+  SELECT payload_id, symbol, requested_at, date_key,
+    json_extract_string(payload, '$."Time Series (Daily)"."' || date_key || '"."1. open"') AS raw_open,
+    json_extract_string(payload, '$."Time Series (Daily)"."' || date_key || '"."2. high"') AS raw_high,
+    json_extract_string(payload, '$."Time Series (Daily)"."' || date_key || '"."3. low"') AS raw_low,
+    json_extract_string(payload, '$."Time Series (Daily)"."' || date_key || '"."4. close"') AS raw_close,
+    json_extract_string(payload, '$."Time Series (Daily)"."' || date_key || '"."5. volume"') AS raw_volume
+  FROM keyed
+),
+typed AS (
+  SELECT payload_id, symbol, requested_at, date_key,
+    CASE WHEN regexp_full_match(date_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_key AS DATE) END AS trade_date,
+    CASE WHEN isfinite(TRY_CAST(raw_open AS DOUBLE)) THEN TRY_CAST(raw_open AS DOUBLE) END AS open,
+    CASE WHEN isfinite(TRY_CAST(raw_high AS DOUBLE)) THEN TRY_CAST(raw_high AS DOUBLE) END AS high,
+    CASE WHEN isfinite(TRY_CAST(raw_low AS DOUBLE)) THEN TRY_CAST(raw_low AS DOUBLE) END AS low,
+    CASE WHEN isfinite(TRY_CAST(raw_close AS DOUBLE)) THEN TRY_CAST(raw_close AS DOUBLE) END AS close,
+    CASE WHEN regexp_full_match(trim(raw_volume), '[+-]?[0-9]+') THEN TRY_CAST(trim(raw_volume) AS BIGINT)
+         WHEN isfinite(TRY_CAST(raw_volume AS DOUBLE)) AND abs(TRY_CAST(raw_volume AS DOUBLE)) < 9.0e18
+              AND TRY_CAST(raw_volume AS DOUBLE) = floor(TRY_CAST(raw_volume AS DOUBLE))
+              THEN CAST(TRY_CAST(raw_volume AS DOUBLE) AS BIGINT) END AS volume,
+    raw_open, raw_high, raw_low, raw_close, raw_volume
+  FROM raw
+)"""
+
+PARSE_DAILY_SERIES_SQL = "WITH " + PAYLOAD_CTE + """
+SELECT payload_id, symbol, date_key, trade_date, open, high, low, close, volume FROM typed"""
+
+INGEST_CTE = PAYLOAD_CTE + """,
+ingested AS (
+  SELECT symbol, trade_date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY requested_at DESC, payload_id DESC) AS rn
+    FROM typed WHERE trade_date IS NOT NULL) WHERE rn = 1
+)"""
+
+INGEST_PAYLOADS_SQL = "WITH " + INGEST_CTE + """
+SELECT * FROM ingested"""
+
+PAYLOAD_FAILURES_SQL = "WITH " + PAYLOAD_CTE + """
+SELECT payload_id, sym AS symbol, requested_at, attempt, reason FROM classified WHERE reason IS NOT NULL"""
+
+QUOTE_VALUE_ERRORS_SQL = "WITH " + PAYLOAD_CTE + """
+SELECT payload_id, date_key, 'open' AS field, raw_open AS raw_value FROM typed WHERE open IS NULL
+UNION ALL SELECT payload_id, date_key, 'high', raw_high FROM typed WHERE high IS NULL
+UNION ALL SELECT payload_id, date_key, 'low', raw_low FROM typed WHERE low IS NULL
+UNION ALL SELECT payload_id, date_key, 'close', raw_close FROM typed WHERE close IS NULL
+UNION ALL SELECT payload_id, date_key, 'volume', raw_volume FROM typed WHERE volume IS NULL
+UNION ALL SELECT payload_id, date_key, 'date', date_key FROM typed WHERE trade_date IS NULL"""
+
+LATEST_PAYLOAD_PER_SYMBOL_SQL = "WITH " + PAYLOAD_CTE + """,
+spans AS (SELECT payload_id, count(*) AS entries, min(trade_date) AS first_date, max(trade_date) AS last_date
+          FROM typed GROUP BY payload_id),
+latest AS (SELECT *, row_number() OVER (PARTITION BY sym ORDER BY requested_at DESC, payload_id DESC) AS rn FROM good)
+SELECT l.sym AS symbol, l.payload_id, l.requested_at, l.output_size, s.entries, s.first_date, s.last_date
+FROM latest l JOIN spans s USING (payload_id) WHERE rn = 1"""
+
+FETCH_OUTCOMES_SQL = "WITH " + PAYLOAD_CTE + """
+SELECT sym AS symbol, count(*) AS attempts,
+       count(*) FILTER (WHERE reason IS NULL) AS ok,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS http_failed,
+       count(*) FILTER (WHERE http_status = 200 AND reason IS NOT NULL) AS bad_body,
+       max(attempt) AS max_attempt,
+       max(requested_at) FILTER (WHERE reason IS NULL) AS last_ok_at
+FROM classified GROUP BY sym"""
+
+MERGE_PAYLOAD_BARS_SQL = "WITH " + PAYLOAD_CTE + """,
+cands AS (
+  SELECT symbol, trade_date, open, high, low, close, volume, fetched_at AS delivered_at, 'feed' AS origin,
+         1 AS origin_rank, CAST(NULL AS BIGINT) AS payload_id FROM daily_bars
+  UNION ALL
+  SELECT symbol, trade_date, open, high, low, close, volume, requested_at, 'payload', 0, payload_id
+  FROM typed WHERE trade_date IS NOT NULL
+)
+SELECT symbol, trade_date,
+       CASE WHEN CAST(open AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE open END AS open,
+       CASE WHEN CAST(high AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE high END AS high,
+       CASE WHEN CAST(low AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE low END AS low,
+       CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close,
+       volume, delivered_at, origin
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+        ORDER BY delivered_at DESC, origin_rank DESC, payload_id DESC NULLS LAST) AS rn FROM cands)
+WHERE rn = 1"""
+
+PAYLOAD_BAR_RECONCILE_SQL = "WITH " + INGEST_CTE + "," + CANONICAL_CTE + """
+SELECT i.symbol, i.trade_date, i.close AS payload_close, c.close AS feed_close,
+       i.volume AS payload_volume, c.volume AS feed_volume
+FROM ingested i JOIN canonical c USING (symbol, trade_date)
+WHERE (i.close IS NULL) <> (c.close IS NULL)
+   OR abs(i.close - c.close) > 1e-9 * greatest(abs(i.close), abs(c.close))
+   OR i.volume IS DISTINCT FROM c.volume"""
