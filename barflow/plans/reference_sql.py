@@ -158,8 +158,8 @@ trades AS (
   LEFT JOIN numbered b ON b.symbol = e.symbol AND b.idx = x.exit_idx
 ),
 results AS (
-  SELECT symbol, exit_date, arg_max(outcome, entry_date) AS outcome,
-         arg_max(trade_return, entry_date) AS trade_return
+  SELECT symbol, exit_date, arg_max_null(outcome, entry_date) AS outcome,
+         arg_max_null(trade_return, entry_date) AS trade_return
   FROM trades GROUP BY symbol, exit_date
 ),
 ledger AS (
@@ -439,3 +439,97 @@ FROM ingested i JOIN canonical c USING (symbol, trade_date)
 WHERE (i.close IS NULL) <> (c.close IS NULL)
    OR abs(i.close - c.close) > 1e-9 * greatest(abs(i.close), abs(c.close))
    OR i.volume IS DISTINCT FROM c.volume"""
+
+BLOCKS_CTE = ANALYSIS_CTE + """,
+flagged AS (
+  SELECT *, coalesce(signal IS DISTINCT FROM lag(signal) OVER (PARTITION BY symbol ORDER BY trade_date), true)
+            AND (lag(signal) OVER (PARTITION BY symbol ORDER BY trade_date) IS NOT NULL
+                 OR row_number() OVER (PARTITION BY symbol ORDER BY trade_date) = 1) AS signal_change
+  FROM analysis
+),
+blocks AS (
+  SELECT *, sum(CAST(signal_change AS BIGINT)) OVER (PARTITION BY symbol ORDER BY trade_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS block_num FROM flagged
+),
+priced AS (
+  SELECT *,
+    first_value(CASE WHEN signal = 'Buy' THEN close END IGNORE NULLS) OVER (PARTITION BY symbol, block_num
+        ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS buy_price,
+    last_value(CASE WHEN signal = 'Sell' THEN close END IGNORE NULLS) OVER (PARTITION BY symbol, block_num
+        ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS sell_price
+  FROM blocks
+)"""
+
+SIGNAL_BLOCKS_SQL = "WITH " + BLOCKS_CTE + """
+SELECT symbol, trade_date, signal, signal_change, block_num, buy_price, sell_price FROM priced"""
+
+SIGNAL_SHARE_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT symbol, signal, count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY symbol) AS share_pct
+FROM analysis GROUP BY symbol, signal"""
+
+SIGNAL_TRANSITIONS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT from_signal, to_signal, count(*) AS transitions FROM (
+  SELECT lag(signal) OVER (PARTITION BY symbol ORDER BY trade_date) AS from_signal, signal AS to_signal,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM analysis)
+WHERE rn > 1 GROUP BY from_signal, to_signal"""
+
+SIGNAL_RUN_LENGTHS_SQL = "WITH " + BLOCKS_CTE + """
+SELECT signal, run_length, count(*) AS runs FROM (
+  SELECT symbol, block_num, any_value(signal) AS signal, count(*) AS run_length FROM blocks GROUP BY symbol, block_num)
+GROUP BY signal, run_length"""
+
+QUARANTINE_BAD_BARS_SQL = "WITH " + CANONICAL_CTE + """
+SELECT symbol, trade_date, rule FROM (
+  SELECT symbol, trade_date, CASE
+    WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price'
+    WHEN high < low THEN 'high_below_low'
+    WHEN open > high OR open < low OR close > high OR close < low THEN 'outside_range'
+    WHEN volume IS NULL THEN 'missing_volume'
+    WHEN volume < 0 THEN 'negative_volume'
+    WHEN isodow(trade_date) IN (6, 7) THEN 'weekend'
+    WHEN trade_date > CAST(timezone('UTC', fetched_at) AS DATE) THEN 'future_date' END AS rule
+  FROM canonical) WHERE rule IS NOT NULL"""
+
+BAR_REVISIONS_SQL = """
+WITH versions AS (
+  SELECT symbol, trade_date, count(*) AS versions FROM (
+    SELECT DISTINCT symbol, trade_date, CAST(open AS VARCHAR) o, CAST(high AS VARCHAR) h, CAST(low AS VARCHAR) l,
+           CAST(close AS VARCHAR) c, volume FROM daily_bars) GROUP BY symbol, trade_date
+),
+ends AS (
+  SELECT symbol, trade_date, count(*) AS deliveries, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+         arg_min_null(CAST(close AS VARCHAR), fetched_at) AS c0, arg_max_null(CAST(close AS VARCHAR), fetched_at) AS c1,
+         arg_min_null(volume, fetched_at) AS v0, arg_max_null(volume, fetched_at) AS v1
+  FROM daily_bars GROUP BY symbol, trade_date
+)
+SELECT v.symbol, v.trade_date, v.versions, e.deliveries, e.first_fetched_at, e.last_fetched_at,
+       e.c0 IS DISTINCT FROM e.c1 AS close_changed, e.v0 IS DISTINCT FROM e.v1 AS volume_changed
+FROM versions v JOIN ends e USING (symbol, trade_date) WHERE v.versions > 1"""
+
+LATE_BARS_SQL = """
+WITH d AS (SELECT DISTINCT symbol, trade_date, fetched_at, source FROM daily_bars),
+m AS (SELECT symbol, trade_date, max(fetched_at) AS latest FROM daily_bars GROUP BY symbol, trade_date)
+SELECT d.symbol, d.trade_date, d.fetched_at, d.source,
+       (epoch_us(d.fetched_at) - (epoch_us(CAST(d.trade_date AS TIMESTAMP)) + CAST(75600000000 AS BIGINT))) / 86400000000.0 AS lateness_days,
+       d.fetched_at = m.latest AS current
+FROM d JOIN m USING (symbol, trade_date)
+WHERE (epoch_us(d.fetched_at) - (epoch_us(CAST(d.trade_date AS TIMESTAMP)) + CAST(75600000000 AS BIGINT))) / 86400000000.0 > 3"""
+
+UNIVERSE_COVERAGE_SQL = "WITH " + CANONICAL_CTE + """,
+held AS (SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date
+         FROM canonical GROUP BY symbol)
+SELECT coalesce(t.symbol, h.symbol) AS symbol, t.tracked, coalesce(h.bars, 0) AS bars, h.first_date, h.last_date
+FROM tickers t FULL OUTER JOIN held h ON t.symbol = h.symbol
+WHERE t.tracked OR h.symbol IS NOT NULL"""
+
+BAR_GAPS_SQL = "WITH " + CANONICAL_CTE + """,
+wk AS (SELECT symbol, trade_date FROM canonical WHERE isodow(trade_date) < 6),
+span AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM wk GROUP BY symbol),
+days AS (SELECT symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+traded AS (SELECT DISTINCT trade_date FROM wk)
+SELECT days.symbol, days.d AS missing_date, days.d NOT IN (SELECT trade_date FROM traded) AS market_wide
+FROM days
+WHERE isodow(days.d) < 6 AND days.d > (SELECT lo FROM span s WHERE s.symbol = days.symbol)
+  AND days.d < (SELECT hi FROM span s WHERE s.symbol = days.symbol)
+  AND NOT EXISTS (SELECT 1 FROM wk WHERE wk.symbol = days.symbol AND wk.trade_date = days.d)"""
