@@ -26,29 +26,24 @@ def fixed4(c: ColumnOrName) -> Column:
     return F.when(c.isNotNull(), F.format_string("%.4f", c))
 
 
-def _fmt(values: pd.Series, scale: float, suffix: str) -> pd.Series:
-    out = []
-    for v in values:
-        if v is None or pd.isna(v):
-            out.append("N/A")
-        else:
-            out.append(f"{float(v) * scale:.2f}{suffix}")
-    return pd.Series(out, dtype=object)
+def _formatter(scale: float, suffix: str):
+    """A pandas UDF rendering numbers with two decimals.
 
+    The function is built inside this factory so that it is shipped to the
+    Python workers by value and needs nothing from this package there.
+    """
 
-@pandas_udf("string")
-def _percent_of_fraction(values: pd.Series) -> pd.Series:
-    return _fmt(values, 100.0, "%")
+    def render(values: pd.Series) -> pd.Series:
+        return values.map(
+            lambda v: "N/A" if v is None or v != v else f"{float(v) * scale:.2f}{suffix}"
+        ).astype(object)
 
+    return pandas_udf(render, "string")
 
-@pandas_udf("string")
-def _percent_as_is(values: pd.Series) -> pd.Series:
-    return _fmt(values, 1.0, "%")
 
-
-@pandas_udf("string")
-def _two_decimals(values: pd.Series) -> pd.Series:
-    return _fmt(values, 1.0, "")
+_percent_of_fraction = _formatter(100.0, "%")
+_percent_as_is = _formatter(1.0, "%")
+_two_decimals = _formatter(1.0, "")
 
 
 def percent_text(c: ColumnOrName, fraction: bool = True) -> Column:

@@ -112,3 +112,29 @@ def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = fingerprint(table_path(data_dir, "daily_bars"))
     path = publish(analysis_from(spark, data_dir), root, tag)
     return stored_size(spark, path)
+
+
+# Percentiles reported for risk summaries.
+RETURN_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_return_percentiles(spark: SparkSession, data_dir: str,
+                              accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles of report returns per symbol (rank error about
+    1/accuracy of the count), from a mergeable quantile sketch per symbol."""
+    returns = add_pct_return(canonical_from(spark, data_dir)).where(
+        F.col("pct_return").isNotNull())
+    ps = F.array(*[F.lit(p) for p in RETURN_PERCENTILES])
+    per = returns.groupBy("symbol").agg(
+        F.percentile_approx("pct_return", ps, accuracy).alias("v"))
+    return per.select("symbol", F.posexplode("v").alias("i", "value")).select(
+        "symbol", ps[F.col("i")].alias("p"), "value")
+
+
+def approx_symbols_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct symbols delivering a bar per session date, from a
+    HyperLogLog++ sketch per date (relative standard deviation ``rsd``)."""
+    from barflow.sources.tables import read_daily_bars
+
+    return read_daily_bars(spark, data_dir).groupBy("trade_date").agg(
+        F.approx_count_distinct("symbol", rsd).alias("symbols"))

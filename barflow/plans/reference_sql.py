@@ -533,3 +533,34 @@ FROM days
 WHERE isodow(days.d) < 6 AND days.d > (SELECT lo FROM span s WHERE s.symbol = days.symbol)
   AND days.d < (SELECT hi FROM span s WHERE s.symbol = days.symbol)
   AND NOT EXISTS (SELECT 1 FROM wk WHERE wk.symbol = days.symbol AND wk.trade_date = days.d)"""
+
+RECENT_CTE = ANALYSIS_CTE + """,
+as_of_t AS (SELECT epoch_us(CAST(max(trade_date) + 1 AS TIMESTAMP)) + CAST(43200000000 AS BIGINT) AS as_of_us FROM canonical),
+recent AS (
+  SELECT trade_date, symbol, close FROM analysis, as_of_t
+  WHERE signal = 'Buy' AND epoch_us(CAST(trade_date AS TIMESTAMP)) >= as_of_us - CAST(15 * 86400 AS BIGINT) * 1000000
+)"""
+
+RECENT_ENTRIES_SQL = "WITH " + RECENT_CTE + """
+SELECT * FROM recent ORDER BY trade_date DESC, symbol LIMIT 10"""
+
+RECENT_ENTRIES_ALL_SQL = "WITH " + RECENT_CTE + """
+SELECT * FROM recent ORDER BY trade_date DESC, symbol"""
+
+SERVE_RECENT_REQUESTS_SQL = "WITH " + ANALYSIS_CTE + """,
+reqs AS (SELECT request_id, epoch_us(requested_at) - CAST(coalesce(lookback_days, 15) AS BIGINT) * 86400000000 AS cutoff
+         FROM report_requests WHERE section = 'recent_entries'),
+hits AS (
+  SELECT r.request_id, a.trade_date, a.symbol, a.close,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY a.trade_date DESC, a.symbol) AS rank
+  FROM reqs r JOIN analysis a ON a.signal = 'Buy' AND epoch_us(CAST(a.trade_date AS TIMESTAMP)) >= r.cutoff
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, trade_date, symbol, close FROM hits WHERE rank <= 10"""
+
+REFRESH_TABLES_SQL = "WITH " + INGEST_CTE + "," + ANALYSIS_CTE.replace(
+    CANONICAL_CTE + ",", "").replace("FROM canonical", "FROM ingested") + """
+SELECT symbol, trade_date, low, high, open, close, sma_21, sma_80, signal, daily_return, atr, rsi,
+       target, stop_loss, setup_return FROM analysis"""
+
+STREAM_BUY_ALERTS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT symbol, trade_date, close, atr, target, stop_loss FROM analysis WHERE signal = 'Buy'"""
