@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 ColumnOrName = Column | str
 
@@ -38,7 +39,7 @@ def _formatter(scale: float, suffix: str):
             lambda v: "N/A" if v is None or v != v else f"{float(v) * scale:.2f}{suffix}"
         ).astype(object)
 
-    return pandas_udf(render, "string")
+    return pandas_udf(render, StringType())
 
 
 _percent_of_fraction = _formatter(100.0, "%")

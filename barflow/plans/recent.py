@@ -18,7 +18,9 @@ from barflow.plans.history import rows_for_requests
 from barflow.sources.payloads import requested_symbol
 from barflow.sources.tables import read_report_requests
 
-RECENT_ORDER = [F.desc("trade_date"), F.asc("symbol")]
+def recent_order() -> list[Column]:
+    """Newest first, then symbol."""
+    return [F.desc("trade_date"), F.asc("symbol")]
 
 
 def cutoff_micros(as_of: Column, days: Column) -> Column:
@@ -32,7 +34,7 @@ def recent_buys(analysis: DataFrame, as_of: Column, days: int | Column = 15,
     d = F.lit(days) if isinstance(days, int) else days
     rows = analysis.where((F.col("signal") == "Buy")
                           & (date_epoch_micros("trade_date") >= cutoff_micros(as_of, d)))
-    out = rows.select("trade_date", "symbol", "close").orderBy(*RECENT_ORDER)
+    out = rows.select("trade_date", "symbol", "close").orderBy(*recent_order())
     return out.limit(k) if k is not None else out
 
 
@@ -64,8 +66,8 @@ def serve_recent_requests(spark: SparkSession, data_dir: str, k: int = 10) -> Da
         F.col("requested_at"), F.coalesce(F.col("lookback_days"), F.lit(15))).alias("cutoff"))
     buys = analysis_from(spark, data_dir).where(F.col("signal") == "Buy").select(
         "trade_date", "symbol", "close")
-    top = buys.orderBy(*RECENT_ORDER).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*RECENT_ORDER)).cast("int"))
+    top = buys.orderBy(*recent_order()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*recent_order())).cast("int"))
     joined = reqs.join(F.broadcast(ranked), date_epoch_micros("trade_date") >= F.col("cutoff"))
     return joined.select("request_id", "rank", "trade_date", "symbol", "close")
 
