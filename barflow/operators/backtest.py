@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.sources.storage import cut_lineage
+
 DEFAULT_KEYS = ["symbol"]
 DEFAULT_BLOCK = 64
 
@@ -224,10 +226,11 @@ def backtest(rows: DataFrame, tm: float | str | Column = 10.0, sm: float | str |
              keys: list[str] | None = None, basis: str = "ledger",
              block_size: int = DEFAULT_BLOCK) -> dict[str, DataFrame]:
     """Entries, trades, ledger and metrics for analysis rows already restricted
-    to the wanted range. ``basis`` chooses whether metrics read the ledger (as
+    to the wanted range. The numbered rows feed four branches (block stats,
+    entries, candidate bars and the ledger), so they are checkpointed once. ``basis`` chooses whether metrics read the ledger (as
     the report shows them) or the lossless per-trade table."""
     keys = keys or DEFAULT_KEYS
-    numbered = number_bars(rows, keys)
+    numbered = cut_lineage(number_bars(rows, keys))
     ent = entries(numbered, tm, sm)
     tr = trades(numbered, ent, keys, block_size)
     led = ledger(numbered, tr, keys)

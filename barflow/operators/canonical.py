@@ -23,17 +23,18 @@ BAR_VALUES = PRICES + ["volume"]
 def canonical_bars(feed: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date): the latest delivery, NaN prices as NULL.
 
-    Rows tied on (symbol, trade_date, fetched_at) are identical copies, so the
-    result does not depend on row order or partitioning, and merging the
-    result again changes nothing.
+    Rows tied on (symbol, trade_date, fetched_at) are identical copies, so
+    taking each column from the latest delivery separately gives one
+    consistent row; separate aggregates also let Catalyst drop the columns a
+    caller does not use, down to the Parquet scan, and keep the aggregate on
+    the hash-based path when no text column is needed. The result does not
+    depend on row order or partitioning, and merging it again changes nothing.
     """
-    latest = F.max_by(F.struct(*BAR_VALUES, "fetched_at", "source"), "fetched_at")
-    return feed.groupBy(*KEY).agg(latest.alias("b")).select(
+    latest = [F.max_by(c, "fetched_at").alias(c) for c in BAR_VALUES + ["source"]]
+    return feed.groupBy(*KEY).agg(*latest, F.max("fetched_at").alias("fetched_at")).select(
         *KEY,
-        *[nan_to_null(F.col(f"b.{c}")).alias(c) for c in PRICES],
-        F.col("b.volume").alias("volume"),
-        F.col("b.fetched_at").alias("fetched_at"),
-        F.col("b.source").alias("source"),
+        *[nan_to_null(F.col(c)).alias(c) for c in PRICES],
+        "volume", "fetched_at", "source",
     )
 
 

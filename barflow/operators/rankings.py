@@ -30,6 +30,9 @@ def performance_and_volatility(returns: DataFrame) -> DataFrame:
         (F.coalesce(F.sum("pct_return"), F.lit(0.0)) * F.lit(100.0)).alias("return_pct"),
         (F.stddev_samp("pct_return") * F.lit(100.0)).alias("volatility_pct"),
         F.count_if(F.col("signal") == "Buy").alias("buys"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("signal") == "Hold").alias("holds"),
+        F.count_if(F.col("signal") == "Sell").alias("sells"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import backtest as bt
 from barflow.plans.analysis import analysis_from
+from barflow.sources.storage import cut_lineage
 
 
 def slider_grid(lo_tenths: int, hi_tenths: int) -> Column:
@@ -45,7 +46,7 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
                 stop_grid: Column | None = None) -> DataFrame:
     target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
     stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
-    numbered = bt.number_bars(rows)
+    numbered = cut_lineage(bt.number_bars(rows))
     base = numbered.where((F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))).select(
         "symbol", F.col("idx").alias("entry_idx"), F.col("close").alias("e"), "atr", "n",
         "last_close")

@@ -66,14 +66,7 @@ def overview_gauge_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page in one row, from one pass over per-symbol summaries."""
-    stats = per_symbol_stats(spark, data_dir)
-    counts = analysis_from(spark, data_dir).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("signal") == "Buy").alias("buy_rows"),
-        F.count_if(F.col("signal") == "Hold").alias("hold_rows"),
-        F.count_if(F.col("signal") == "Sell").alias("sell_rows"),
-    )
-    per = stats.join(counts, "symbol")
+    per = per_symbol_stats(spark, data_dir)
     best_s = F.min_by("symbol", F.struct(-F.col("return_pct"), F.col("symbol")))
     worst_s = F.min_by("symbol", F.struct(F.col("return_pct"), F.col("symbol")))
     buys_key = F.struct(-F.col("buys"), F.col("symbol"))
@@ -87,9 +80,9 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(F.when(F.col("buys") > 0, F.col("symbol")),
                  F.when(F.col("buys") > 0, buys_key)).alias("most_buys_symbol"),
         F.max(F.when(F.col("buys") > 0, F.col("buys"))).alias("most_buys"),
-        F.coalesce(F.sum("buy_rows"), F.lit(0)).cast("long").alias("buy_rows"),
-        F.coalesce(F.sum("hold_rows"), F.lit(0)).cast("long").alias("hold_rows"),
-        F.coalesce(F.sum("sell_rows"), F.lit(0)).cast("long").alias("sell_rows"),
+        F.coalesce(F.sum("buys"), F.lit(0)).cast("long").alias("buy_rows"),
+        F.coalesce(F.sum("holds"), F.lit(0)).cast("long").alias("hold_rows"),
+        F.coalesce(F.sum("sells"), F.lit(0)).cast("long").alias("sell_rows"),
     )
 
 

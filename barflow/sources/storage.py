@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,3 +134,20 @@ def dataset_size(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("size_bytes"),
     ).select("files", "size_bytes", (F.col("size_bytes") / F.lit(2.0**20)).alias("size_mib"))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared folder and
+    return a scan of it.
+
+    Used where several branches of one job read the same intermediate rows:
+    they then scan the written table, with column pruning, instead of each
+    recomputing the whole upstream plan (shuffles included), and a lost
+    executor costs a re-read, not a recompute. The table lives under
+    ``<shared>/barflow/stage/`` with a fresh name per call; that folder is
+    scratch space for the cluster's retention policy.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/barflow/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
