@@ -7,13 +7,17 @@ A trade exits on the first strictly later bar whose high reaches the target
 (a win, checked first) or whose low reaches the stop (a loss); untouched
 trades stay open and are marked at the last close in range.
 
-The first-touch search is an exact block-pruned join. Bars are numbered per
-series and grouped into blocks of ``block_size`` rows with their max high and
-min low; an entry first finds the earliest later block that touches either
-level (an equi-join on the series key plus a range predicate, over blocks, not
-bars), then scans only its own block and that block. Work per series is about
-entries x (bars / block_size + 2 * block_size) instead of entries x bars, and
-no entry ever pairs with every bar.
+The first-touch search is exact and never pairs an entry with every later
+bar. The first bar whose high reaches a level is always a record: a bar
+higher than every bar between the entry and it. Bars are grouped into blocks
+of ``block_size`` rows; per entry only the record blocks after its own block
+are kept (a block whose maximum beats all earlier blocks after the entry),
+and per block only its in-block record bars, which do not depend on the
+entry. A level then resolves with equi-joins on (series, entry) and (series,
+block) plus a range predicate that matches exactly one record. Work per
+series is about entries x (blocks + block_size) plus levels x (records per
+entry + records per block). The stop side is the same search on the negated
+low.
 
 Every function takes ``keys``, the columns naming one series (by default
 ``["symbol"]``; a batch of report requests uses ``["request_id", "symbol"]``),
@@ -87,55 +91,143 @@ def entries(numbered: DataFrame, tm: float | str | Column = 10.0,
     )
 
 
-def _blocks(bars: DataFrame, keys: list[str], block_size: int) -> tuple[DataFrame, DataFrame]:
-    blocked = bars.select(*keys, "idx", "trade_date", "high", "low").withColumn(
-        "block", F.floor((F.col("idx") - F.lit(1)) / F.lit(block_size)).cast("long"))
-    stats = blocked.groupBy(*keys, "block").agg(
-        F.max("high").alias("block_high"), F.min("low").alias("block_low"))
-    return blocked, stats
+def _at_least(v: Column, prev: Column, level: Column) -> Column:
+    """``v`` is the first value of a running maximum to reach ``level``: the
+    record whose predecessor is below it. Matches at most one record."""
+    return (v >= level) & (prev.isNull() | (prev < level))
+
+
+def _search_structures(bars: DataFrame, entry_rows: DataFrame, keys: list[str],
+                       block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Record bars and record blocks for the two one-sided searches.
+
+    ``up`` is the high and ``dn`` the negated low, so reaching a target is
+    ``up >= target`` and reaching a stop is ``dn >= -stop``; a NULL never
+    reaches anything. Returns
+
+    * ``within``: per block, the bars that raise the block's running maximum
+      of ``up`` or ``dn`` (independent of any entry);
+    * ``own``: per entry, the bars after it in its own block that raise the
+      running maximum counted from the entry;
+    * ``later``: per entry, the later blocks whose maximum raises the running
+      maximum over the blocks after the entry's block.
+    """
+    unb = Window.unboundedPreceding
+    block = F.floor((F.col("idx") - F.lit(1)) / F.lit(block_size)).cast("long")
+    b = bars.select(*keys, "idx", "trade_date", F.col("high").alias("up"),
+                    (-F.col("low")).alias("dn")).withColumn("block", block)
+
+    wb = Window.partitionBy(*keys, "block").orderBy("idx").rowsBetween(unb, -1)
+    within = b.withColumns({"prev_up": F.max("up").over(wb), "prev_dn": F.max("dn").over(wb)})
+    within = within.where(
+        (F.col("up") > F.coalesce(F.col("prev_up"), F.lit(float("-inf"))))
+        | (F.col("dn") > F.coalesce(F.col("prev_dn"), F.lit(float("-inf")))))
+
+    ent = entry_rows.select(*keys, "entry_idx").distinct().withColumn(
+        "entry_block", F.floor((F.col("entry_idx") - F.lit(1)) / F.lit(block_size)).cast("long"))
+
+    eo, bo = ent.alias("e"), b.alias("b")
+    cond = [F.col(f"e.{k}") == F.col(f"b.{k}") for k in keys]
+    cond += [F.col("b.block") == F.col("e.entry_block"), F.col("b.idx") > F.col("e.entry_idx")]
+    own = eo.join(bo, cond, "inner").select(
+        *[F.col(f"e.{k}").alias(k) for k in keys], "e.entry_idx", "b.idx", "b.trade_date",
+        "b.up", "b.dn")
+    wo = Window.partitionBy(*keys, "entry_idx").orderBy("idx").rowsBetween(unb, -1)
+    own = own.withColumns({"prev_up": F.max("up").over(wo), "prev_dn": F.max("dn").over(wo)})
+    own = own.where(
+        (F.col("up") > F.coalesce(F.col("prev_up"), F.lit(float("-inf"))))
+        | (F.col("dn") > F.coalesce(F.col("prev_dn"), F.lit(float("-inf")))))
+
+    stats = b.groupBy(*keys, "block").agg(F.max("up").alias("up"), F.max("dn").alias("dn"))
+    so = stats.alias("s")
+    cond = [F.col(f"e.{k}") == F.col(f"s.{k}") for k in keys]
+    cond.append(F.col("s.block") > F.col("e.entry_block"))
+    later = eo.join(so, cond, "inner").select(
+        *[F.col(f"e.{k}").alias(k) for k in keys], "e.entry_idx", "s.block", "s.up", "s.dn")
+    wl = Window.partitionBy(*keys, "entry_idx").orderBy("block").rowsBetween(unb, -1)
+    later = later.withColumns({"prev_up": F.max("up").over(wl), "prev_dn": F.max("dn").over(wl)})
+    later = later.where(
+        (F.col("up") > F.coalesce(F.col("prev_up"), F.lit(float("-inf"))))
+        | (F.col("dn") > F.coalesce(F.col("prev_dn"), F.lit(float("-inf")))))
+    return within, own, later
+
+
+def _first_reach(probes: DataFrame, structures, keys: list[str], ids: list[str], side: str,
+                 level: Column) -> DataFrame:
+    """First bar after each probe's entry whose ``side`` value reaches
+    ``level``: its own-block record if any, else the record inside the first
+    later record block that reaches the level."""
+    within, own, later = structures
+    p = probes.select(*ids, level.alias("level")).where(F.col("level").isNotNull()).alias("p")
+
+    o = own.alias("o")
+    cond = [F.col(f"p.{k}") == F.col(f"o.{k}") for k in keys + ["entry_idx"]]
+    cond.append(_at_least(F.col(f"o.{side}"), F.col(f"o.prev_{side}"), F.col("p.level")))
+    own_hit = p.join(o, cond, "inner").select(
+        *[F.col(f"p.{c}").alias(c) for c in ids], F.col("o.idx").alias("own_idx"),
+        F.col("o.trade_date").alias("own_date"))
+
+    lb = later.alias("l")
+    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_idx"]]
+    cond.append(_at_least(F.col(f"l.{side}"), F.col(f"l.prev_{side}"), F.col("p.level")))
+    blk = p.join(lb, cond, "inner").select(*[F.col(f"p.{c}").alias(c) for c in ids],
+                                           "p.level", F.col("l.block").alias("block")).alias("q")
+    w = within.alias("w")
+    cond = [F.col(f"q.{k}") == F.col(f"w.{k}") for k in keys]
+    cond.append(F.col("q.block") == F.col("w.block"))
+    cond.append(_at_least(F.col(f"w.{side}"), F.col(f"w.prev_{side}"), F.col("q.level")))
+    later_hit = blk.join(w, cond, "inner").select(
+        *[F.col(f"q.{c}").alias(c) for c in ids], F.col("w.idx").alias("later_idx"),
+        F.col("w.trade_date").alias("later_date"))
+    hits = own_hit.join(later_hit, ids, "full_outer")
+    return hits.select(
+        *ids,
+        F.coalesce(F.col("own_idx"), F.col("later_idx")).alias("exit_idx"),
+        F.when(F.col("own_idx").isNotNull(), F.col("own_date"))
+        .otherwise(F.col("later_date")).alias("exit_date"))
 
 
 def first_touch(probes: DataFrame, bars: DataFrame, keys: list[str] | None = None,
                 probe_cols: tuple[str, ...] = ("entry_idx",),
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                block_size: int = DEFAULT_BLOCK, sides: tuple[str, ...] = ("target", "stop"),
+                ) -> DataFrame:
     """Earliest bar strictly after each probe that touches its levels.
 
     ``probes`` holds ``keys``, ``probe_cols`` (which must include
     ``entry_idx``, the probe's own bar position), ``target`` and ``stop``; a
     NULL level never triggers. ``bars`` holds ``keys``, idx, trade_date, high
     and low. Returns ``keys``, ``probe_cols``, exit_idx, exit_date and win
-    (true when the exit bar reaches the target, which wins over the stop).
-    Probes with no touch are absent. Exact for every ``block_size``.
+    (true when the exit bar reaches the target, which wins over the stop);
+    probes with no touch are absent.
+
+    The target and stop searches run separately (the exit is the earlier of
+    the two) over record bars and record blocks only (see
+    ``_search_structures``), so no probe is ever paired with every later bar
+    or block. Exact for every ``block_size``.
     """
     keys = keys or DEFAULT_KEYS
     ids = [*keys, *probe_cols]
-    blocked, stats = _blocks(bars, keys, block_size)
-    p = probes.select(*ids, "target", "stop").withColumn(
-        "entry_block", F.floor((F.col("entry_idx") - F.lit(1)) / F.lit(block_size)).cast("long"))
-
-    s = stats.alias("s")
-    pa = p.alias("p")
-    cond = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys]
-    cond.append(F.col("s.block") > F.col("p.entry_block"))
-    cond.append((F.col("s.block_high") >= F.col("p.target")) | (F.col("s.block_low") <= F.col("p.stop")))
-    later = pa.join(s, cond, "inner").groupBy(*[F.col(f"p.{c}").alias(c) for c in ids]).agg(
-        F.min("s.block").alias("touch_block"))
-
-    cands = p.join(later, ids, "left").select(
-        *ids, "target", "stop",
-        F.explode(F.array_compact(F.array("entry_block", "touch_block"))).alias("block"))
-    b = blocked.alias("b")
-    c = cands.alias("c")
-    jcond = [F.col(f"c.{k}") == F.col(f"b.{k}") for k in keys]
-    jcond.append(F.col("c.block") == F.col("b.block"))
-    jcond.append(F.col("b.idx") > F.col("c.entry_idx"))
-    win = F.col("b.high") >= F.col("c.target")
-    touch = win | (F.col("b.low") <= F.col("c.stop"))
-    hits = c.join(b, jcond, "inner").where(touch).select(
-        *[F.col(f"c.{x}").alias(x) for x in ids],
-        F.struct(F.col("b.idx").alias("exit_idx"), F.col("b.trade_date").alias("exit_date"),
-                 win.alias("win")).alias("hit"))
-    return hits.groupBy(*ids).agg(F.min("hit").alias("h")).select(*ids, "h.*")
+    structures = _search_structures(bars, probes, keys, block_size)
+    parts = []
+    if "target" in sides:
+        parts.append(_first_reach(probes, structures, keys, ids, "up", F.col("target"))
+                     .withColumnsRenamed({"exit_idx": "t_idx", "exit_date": "t_date"}))
+    if "stop" in sides:
+        parts.append(_first_reach(probes, structures, keys, ids, "dn", -F.col("stop"))
+                     .withColumnsRenamed({"exit_idx": "s_idx", "exit_date": "s_date"}))
+    if len(parts) == 1:
+        only = parts[0]
+        name = "t" if "target" in sides else "s"
+        return only.select(*ids, F.col(f"{name}_idx").alias("exit_idx"),
+                           F.col(f"{name}_date").alias("exit_date"),
+                           F.lit(name == "t").alias("win"))
+    both = parts[0].join(parts[1], ids, "full_outer")
+    win = F.col("t_idx").isNotNull() & (F.col("s_idx").isNull() | (F.col("t_idx") <= F.col("s_idx")))
+    return both.select(
+        *ids,
+        F.when(win, F.col("t_idx")).otherwise(F.col("s_idx")).alias("exit_idx"),
+        F.when(win, F.col("t_date")).otherwise(F.col("s_date")).alias("exit_date"),
+        win.alias("win"))
 
 
 def first_touch_exits(numbered: DataFrame, entry_rows: DataFrame, keys: list[str] | None = None,
@@ -172,12 +264,13 @@ def ledger(numbered: DataFrame, trade_rows: DataFrame, keys: list[str] | None =
     zeros elsewhere."""
     keys = keys or DEFAULT_KEYS
     results = trade_rows.groupBy(*keys, F.col("exit_date").alias("trade_date")).agg(
-        F.max_by(F.struct("outcome", "trade_return"), "entry_date").alias("r"))
+        F.max_by("outcome", "entry_date").alias("r_outcome"),
+        F.max_by("trade_return", "entry_date").alias("r_return"))
     is_entry = (F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))
     return numbered.join(results, [*keys, "trade_date"], "left").select(
         *keys, "trade_date", "signal", "close",
-        F.coalesce(F.col("r.outcome"), F.lit(0)).cast("int").alias("outcome"),
-        F.when(F.col("r.outcome").isNull(), F.lit(0.0)).otherwise(F.col("r.trade_return"))
+        F.coalesce(F.col("r_outcome"), F.lit(0)).cast("int").alias("outcome"),
+        F.when(F.col("r_outcome").isNull(), F.lit(0.0)).otherwise(F.col("r_return"))
         .alias("trade_return"),
         F.when(is_entry, F.col("close")).otherwise(F.lit(0.0)).alias("entry_price"),
     )

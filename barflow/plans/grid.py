@@ -27,19 +27,23 @@ def slider_grid(lo_tenths: int, hi_tenths: int) -> Column:
                        lambda k: k / F.lit(10.0))
 
 
-def _touches(base: DataFrame, numbered: DataFrame, mult: str, grid: Column, side: str) -> DataFrame:
-    probes = base.withColumn(mult, F.explode(grid))
-    level = (F.col("e") * (F.lit(1.0) + F.try_divide(F.col(mult) * F.col("atr"), F.col("e")))
-             if side == "target" else
-             F.col("e") * (F.lit(1.0) - F.try_divide(F.col(mult) * F.col("atr"), F.col("e"))))
-    probes = probes.withColumn("level", level).select(
-        "symbol", "entry_idx", mult, "level",
-        (F.col("level") if side == "target" else F.lit(None).cast("double")).alias("target"),
-        (F.col("level") if side == "stop" else F.lit(None).cast("double")).alias("stop"))
-    hit = bt.first_touch(probes, numbered, ["symbol"], probe_cols=("entry_idx", mult))
+def _level(mult: str, side: str) -> Column:
+    e, atr = F.col("e"), F.col("atr")
+    if side == "up":
+        return e * (F.lit(1.0) + F.try_divide(F.col(mult) * atr, e))
+    return e * (F.lit(1.0) - F.try_divide(F.col(mult) * atr, e))
+
+
+def _touches(base: DataFrame, structures, mult: str, grid: Column, side: str) -> DataFrame:
+    """First touch of every multiplier's level for every entry, collected into
+    one array per entry of (multiplier, level, exit_idx)."""
+    probes = base.select("symbol", "entry_idx", "e", "atr", F.explode(grid).alias(mult)).withColumn(
+        "level", _level(mult, side))
+    reach = F.col("level") if side == "up" else -F.col("level")
+    hit = bt._first_reach(probes, structures, ["symbol"], ["symbol", "entry_idx", mult], side, reach)
     return probes.join(hit.select("symbol", "entry_idx", mult, "exit_idx"),
-                       ["symbol", "entry_idx", mult], "left").select(
-        "symbol", "entry_idx", F.struct(mult, "level", "exit_idx").alias(side))
+                       ["symbol", "entry_idx", mult], "left").groupBy("symbol", "entry_idx").agg(
+        F.collect_list(F.struct(mult, "level", "exit_idx")).alias(f"{side}_hits"))
 
 
 def grid_search(rows: DataFrame, target_grid: Column | None = None,
@@ -50,12 +54,18 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
     base = numbered.where((F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))).select(
         "symbol", F.col("idx").alias("entry_idx"), F.col("close").alias("e"), "atr", "n",
         "last_close")
-    t = _touches(base, numbered, "tm", target_grid, "target").groupBy("symbol", "entry_idx").agg(
-        F.collect_list("target").alias("targets"))
-    s = _touches(base, numbered, "sm", stop_grid, "stop").groupBy("symbol", "entry_idx").agg(
-        F.collect_list("stop").alias("stops"))
+    structures = bt._search_structures(numbered, base, ["symbol"], bt.DEFAULT_BLOCK)
+    t = _touches(base, structures, "tm", target_grid, "up")
+    s = _touches(base, structures, "sm", stop_grid, "dn")
     per_entry = base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
-    settings = per_entry.withColumn("t", F.explode("targets")).withColumn("s", F.explode("stops"))
+    # Spread the small per-entry table by symbol before the settings are
+    # expanded: every later aggregate groups by symbol first, so the expanded
+    # rows (entries x settings) are aggregated where they are produced and
+    # never shuffled. A fixed partition count keeps adaptive execution from
+    # folding the small table into one task.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_entry = per_entry.repartition(parts, "symbol")
+    settings = per_entry.withColumn("t", F.explode("up_hits")).withColumn("s", F.explode("dn_hits"))
     ti, si = F.col("t.exit_idx"), F.col("s.exit_idx")
     win = ti.isNotNull() & (si.isNull() | (ti <= si))
     loss = si.isNotNull() & ~win
@@ -69,11 +79,12 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
                              "entry_idx", exit_idx.alias("exit_idx"), outcome.alias("outcome"),
                              ret.alias("trade_return"))
     kept = trades.groupBy("symbol", "tm", "sm", "exit_idx").agg(
-        F.max_by(F.struct("outcome", "trade_return"), "entry_idx").alias("r"))
+        F.max_by("outcome", "entry_idx").alias("outcome"),
+        F.max_by("trade_return", "entry_idx").alias("trade_return"))
     per_setting = kept.groupBy("symbol", "tm", "sm").agg(
-        F.sum(F.abs("r.outcome")).alias("total_trades"),
-        F.count_if(F.col("r.outcome") == 1).alias("wins"),
-        F.coalesce(F.sum("r.trade_return"), F.lit(0.0)).alias("total_return"))
+        F.sum(F.abs("outcome")).alias("total_trades"),
+        F.count_if(F.col("outcome") == 1).alias("wins"),
+        F.coalesce(F.sum("trade_return"), F.lit(0.0)).alias("total_return"))
     per_setting = per_setting.withColumn("win_rate", F.coalesce(
         F.try_divide(F.col("wins").cast("double"), F.col("total_trades")) * F.lit(100.0), F.lit(0.0)))
     best = per_setting.groupBy("symbol").agg(F.max_by(
