@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.sources.storage import cut_lineage
+
 
 def performance(returns: DataFrame) -> DataFrame:
     """Summed (not compounded) report return per symbol, in percent; 0 for a
@@ -60,20 +62,45 @@ def best(per_symbol: DataFrame, value: str, largest: bool = True) -> DataFrame:
     return per_symbol.where(F.col(value).isNotNull()).orderBy(order, F.asc("symbol")).limit(1)
 
 
-def ranking(per_symbol: DataFrame) -> DataFrame:
-    """Competition ranks (ties share a rank) by return and by volatility.
+def competition_rank(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows with a strictly larger non-NULL
+    ``value`` (ties share a rank); NULL where ``value`` is NULL.
 
-    One row per symbol means one global ordering; the rank windows sort
-    per-symbol summaries only, never bars.
+    Distributed: rows are range-partitioned on the value, so equal values
+    share a partition and partitions hold consecutive value ranges; each row's
+    rank is its rank inside its partition plus the row count of all
+    partitions holding larger values, taken from a table with one row per
+    partition. No single task ever sees all rows.
     """
-    by_return = Window.orderBy(F.desc("return_pct"))
-    by_vol = Window.orderBy(F.desc_nulls_last("volatility_pct"))
-    return per_symbol.select(
-        "symbol", "return_pct", "volatility_pct",
-        F.rank().over(by_return).cast("long").alias("return_rank"),
-        F.when(F.col("volatility_pct").isNotNull(), F.rank().over(by_vol)).cast("long")
-        .alias("volatility_rank"),
-    )
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    present = df.where(F.col(value).isNotNull())
+    # Written once so the partition ids read by both branches below agree
+    # (range bounds come from sampling on each execution).
+    ranged = cut_lineage(present.repartitionByRange(n, F.desc(value)).withColumn(
+        "_part", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.rank().over(
+        Window.partitionBy("_part").orderBy(F.desc(value))))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
+                                        F.max(value).alias("_top"))
+    # Offsets come from a table with one row per partition; partitions are
+    # ordered by their largest value (higher values first).
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy(F.desc("_top")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranked = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part").select(
+        *df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(name))
+    missing = df.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("long"))
+    return ranked.unionByName(missing)
+
+
+def ranking(per_symbol: DataFrame) -> DataFrame:
+    """Competition ranks (ties share a rank) by return and by volatility."""
+    base = per_symbol.select("symbol", "return_pct", "volatility_pct")
+    by_return = competition_rank(base, "return_pct", "return_rank")
+    by_vol = competition_rank(base.select("symbol", "volatility_pct"), "volatility_pct",
+                              "volatility_rank")
+    return by_return.join(by_vol.select("symbol", "volatility_rank"), "symbol").select(
+        "symbol", "return_pct", "volatility_pct", "return_rank", "volatility_rank")
 
 
 def gauge_bounds(per_symbol: DataFrame) -> DataFrame:
