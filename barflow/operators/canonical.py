@@ -106,3 +106,21 @@ def merge_payload_bars(feed: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("b.delivered_at").alias("delivered_at"),
         F.col("b.origin").alias("origin"),
     )
+
+
+def in_universe(df: DataFrame, universe) -> DataFrame:
+    """Rows whose symbol is in the universe: a list of symbols (an ``IN``
+    filter that reaches the scan) or a DataFrame with a ``symbol`` column (a
+    left-semi join, so the universe may be any size)."""
+    if isinstance(universe, DataFrame):
+        return df.join(universe.select("symbol"), "symbol", "left_semi")
+    return df.where(F.col("symbol").isin(list(universe)))
+
+
+def combine(*frames: DataFrame) -> DataFrame:
+    """Union per-source frames by column name, keeping duplicates; a column
+    missing from a frame is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -184,3 +184,31 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
         F.max("attempt").alias("max_attempt"),
         F.max(F.when(F.col("good"), F.col("requested_at"))).alias("last_ok_at"),
     )
+
+
+def read_payload_files(spark, path: str, symbols: list[str] | None = None) -> DataFrame:
+    """Landed response files, one JSON document per file, named by symbol
+    (``<SYMBOL>.json``): rows of (symbol, payload), ready for
+    ``classify_payloads`` once given the fetch columns.
+
+    Each file is one row read whole, so a large body stays in one task and is
+    never collected; the symbol comes from the file name, never the body.
+    """
+    raw = spark.read.option("wholetext", True).text(path).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("stem"),
+        F.col("value").alias("payload"))
+    out = raw.select(requested_symbol("stem").alias("symbol"), "payload")
+    if symbols is not None:
+        out = out.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
+    return out
+
+
+def as_responses(files: DataFrame, requested_at=None) -> DataFrame:
+    """Give landed file rows the columns of a fetch attempt: a successful
+    response (status 200) with a running id, so they flow through the same
+    decoder as stored responses."""
+    ts = F.current_timestamp() if requested_at is None else F.lit(requested_at).cast("timestamp")
+    return files.select(
+        F.monotonically_increasing_id().alias("payload_id"), "symbol",
+        ts.alias("requested_at"), F.lit("full").alias("output_size"),
+        F.lit(1).alias("attempt"), F.lit(200).alias("http_status"), "payload")
