@@ -207,27 +207,61 @@ def first_touch(probes: DataFrame, bars: DataFrame, keys: list[str] | None = Non
     """
     keys = keys or DEFAULT_KEYS
     ids = [*keys, *probe_cols]
-    structures = _search_structures(bars, probes, keys, block_size)
-    parts = []
-    if "target" in sides:
-        parts.append(_first_reach(probes, structures, keys, ids, "up", F.col("target"))
-                     .withColumnsRenamed({"exit_idx": "t_idx", "exit_date": "t_date"}))
-    if "stop" in sides:
-        parts.append(_first_reach(probes, structures, keys, ids, "dn", -F.col("stop"))
-                     .withColumnsRenamed({"exit_idx": "s_idx", "exit_date": "s_date"}))
-    if len(parts) == 1:
-        only = parts[0]
-        name = "t" if "target" in sides else "s"
-        return only.select(*ids, F.col(f"{name}_idx").alias("exit_idx"),
-                           F.col(f"{name}_date").alias("exit_date"),
-                           F.lit(name == "t").alias("win"))
-    both = parts[0].join(parts[1], ids, "full_outer")
-    win = F.col("t_idx").isNotNull() & (F.col("s_idx").isNull() | (F.col("t_idx") <= F.col("s_idx")))
+    within, own, later = _search_structures(bars, probes, keys, block_size)
+    if tuple(sides) != ("target", "stop"):
+        side = "up" if "target" in sides else "dn"
+        level = F.col("target") if side == "up" else -F.col("stop")
+        one = _first_reach(probes, (within, own, later), keys, ids, side, level)
+        return one.where(F.col("exit_idx").isNotNull()).withColumn("win", F.lit(side == "up"))
+
+    p = probes.select(*ids, F.col("target").alias("lt"), (-F.col("stop")).alias("ls")).alias("p")
+
+    def reach(alias: str, side: str, level: str) -> Column:
+        return _at_least(F.col(f"{alias}.{side}"), F.col(f"{alias}.prev_{side}"), F.col(level))
+
+    # Own block: one join serves both sides; each side matches at most one record.
+    o = own.alias("o")
+    cond = [F.col(f"p.{k}") == F.col(f"o.{k}") for k in keys + ["entry_idx"]]
+    up_o, dn_o = reach("o", "up", "p.lt"), reach("o", "dn", "p.ls")
+    cond.append(up_o | dn_o)
+    own_hits = p.join(o, cond, "inner").groupBy(*[F.col(f"p.{c}").alias(c) for c in ids]).agg(
+        F.min(F.when(up_o, F.col("o.idx"))).alias("own_t"),
+        F.min_by(F.col("o.trade_date"), F.when(up_o, F.col("o.idx"))).alias("own_t_date"),
+        F.min(F.when(dn_o, F.col("o.idx"))).alias("own_s"),
+        F.min_by(F.col("o.trade_date"), F.when(dn_o, F.col("o.idx"))).alias("own_s_date"))
+
+    # Later blocks: the first record block reaching each level, then the
+    # record bar inside it; again one join per step for both sides.
+    lb = later.alias("l")
+    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_idx"]]
+    up_l, dn_l = reach("l", "up", "p.lt"), reach("l", "dn", "p.ls")
+    cond.append(up_l | dn_l)
+    blocks = p.join(lb, cond, "inner").select(
+        *[F.col(f"p.{c}").alias(c) for c in ids], "p.lt", "p.ls",
+        F.col("l.block").alias("block"), up_l.alias("for_t"), dn_l.alias("for_s")).alias("q")
+    w = within.alias("w")
+    up_w = F.col("q.for_t") & reach("w", "up", "q.lt")
+    dn_w = F.col("q.for_s") & reach("w", "dn", "q.ls")
+    cond = [F.col(f"q.{k}") == F.col(f"w.{k}") for k in keys]
+    cond += [F.col("q.block") == F.col("w.block"), up_w | dn_w]
+    later_hits = blocks.join(w, cond, "inner").groupBy(
+        *[F.col(f"q.{c}").alias(c) for c in ids]).agg(
+        F.min(F.when(up_w, F.col("w.idx"))).alias("later_t"),
+        F.min_by(F.col("w.trade_date"), F.when(up_w, F.col("w.idx"))).alias("later_t_date"),
+        F.min(F.when(dn_w, F.col("w.idx"))).alias("later_s"),
+        F.min_by(F.col("w.trade_date"), F.when(dn_w, F.col("w.idx"))).alias("later_s_date"))
+
+    both = own_hits.join(later_hits, ids, "full_outer")
+    t_idx = F.coalesce(F.col("own_t"), F.col("later_t"))
+    t_date = F.when(F.col("own_t").isNotNull(), F.col("own_t_date")).otherwise(F.col("later_t_date"))
+    s_idx = F.coalesce(F.col("own_s"), F.col("later_s"))
+    s_date = F.when(F.col("own_s").isNotNull(), F.col("own_s_date")).otherwise(F.col("later_s_date"))
+    win = t_idx.isNotNull() & (s_idx.isNull() | (t_idx <= s_idx))
     return both.select(
         *ids,
-        F.when(win, F.col("t_idx")).otherwise(F.col("s_idx")).alias("exit_idx"),
-        F.when(win, F.col("t_date")).otherwise(F.col("s_date")).alias("exit_date"),
-        win.alias("win"))
+        F.when(win, t_idx).otherwise(s_idx).alias("exit_idx"),
+        F.when(win, t_date).otherwise(s_date).alias("exit_date"),
+        win.alias("win")).where(F.col("exit_idx").isNotNull())
 
 
 def first_touch_exits(numbered: DataFrame, entry_rows: DataFrame, keys: list[str] | None = None,
