@@ -42,8 +42,11 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     ``reason`` is NULL for a good response, otherwise the first that applies of
     no_response, http_error, empty, invalid_json, provider_message, no_series.
     """
-    body = F.try_parse_json(F.col("payload"))
-    parsed = payloads.withColumn("_body", body)
+    # The parsed body comes out of a one-row generator: Catalyst never inlines
+    # a generator's output into later filters, so each body is parsed once
+    # (a pushed-down filter would otherwise re-parse it once per reference).
+    body = F.struct(F.try_parse_json(F.col("payload")).alias("_body"))
+    parsed = payloads.select("*", F.inline(F.array(body)))
     series = F.expr(f"try_variant_get(_body, \"{_path(SERIES_KEY)}\", 'map<string,variant>')")
     top = F.expr("try_variant_get(_body, '$', 'map<string,variant>')")
     parsed = parsed.withColumn("series", series).withColumn("_top", top)
