@@ -37,17 +37,23 @@ def _level(mult: str, side: str) -> Column:
 def _touches(base: DataFrame, structures, mult: str, grid: Column, side: str) -> DataFrame:
     """First touch of every multiplier's level for every entry, collected into
     one array per entry of (multiplier, level, exit_idx)."""
-    probes = base.select("symbol", "entry_idx", "e", "atr", F.explode(grid).alias(mult)).withColumn(
+    probes = base.select("symbol", "entry_idx", "e", "atr",
+                         F.posexplode(grid).alias(f"{mult}_pos", mult)).withColumn(
         "level", _level(mult, side))
     reach = F.col("level") if side == "up" else -F.col("level")
-    hit = bt._first_reach(probes, structures, ["symbol"], ["symbol", "entry_idx", mult], side, reach)
-    return probes.join(hit.select("symbol", "entry_idx", mult, "exit_idx"),
-                       ["symbol", "entry_idx", mult], "left").groupBy("symbol", "entry_idx").agg(
-        F.collect_list(F.struct(mult, "level", "exit_idx")).alias(f"{side}_hits"))
+    ids = ["symbol", "entry_idx", f"{mult}_pos"]
+    hit = bt._first_reach(probes, structures, ["symbol"], ids, side, reach)
+    return probes.join(hit.select(*ids, "exit_idx"), ids, "left").groupBy("symbol", "entry_idx").agg(
+        F.collect_list(F.struct(F.col(f"{mult}_pos").alias("pos"), "level", "exit_idx"))
+        .alias(f"{side}_hits"))
 
 
 def grid_search(rows: DataFrame, target_grid: Column | None = None,
                 stop_grid: Column | None = None) -> DataFrame:
+    """Best (target, stop) multipliers per symbol over two grids given as
+    arrays in increasing order (default: the report's slider grids). Ties go
+    to the smaller target multiplier, then the smaller stop multiplier; a
+    symbol without trades gets the first of each grid."""
     target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
     stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
     numbered = cut_lineage(bt.number_bars(rows))
@@ -58,14 +64,17 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
     t = _touches(base, structures, "tm", target_grid, "up")
     s = _touches(base, structures, "sm", stop_grid, "dn")
     per_entry = base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
-    # Spread the small per-entry table by symbol before the settings are
-    # expanded: every later aggregate groups by symbol first, so the expanded
-    # rows (entries x settings) are aggregated where they are produced and
-    # never shuffled. A fixed partition count keeps adaptive execution from
-    # folding the small table into one task.
+    # Expand the target multipliers (91 rows per entry), then spread those rows
+    # by (symbol, target position) before the stop multipliers are expanded:
+    # every later aggregate groups by symbol and target position first, so the
+    # fully expanded rows (entries x settings) are aggregated where they are
+    # produced and never shuffled, and one symbol's settings spread over many
+    # tasks. A fixed partition count keeps adaptive execution from folding the
+    # rows into a few tasks.
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_entry = per_entry.repartition(parts, "symbol")
-    settings = per_entry.withColumn("t", F.explode("up_hits")).withColumn("s", F.explode("dn_hits"))
+    by_target = per_entry.withColumn("t", F.explode("up_hits")).withColumn("tp", F.col("t.pos"))
+    by_target = by_target.repartition(parts, "symbol", "tp")
+    settings = by_target.withColumn("s", F.explode("dn_hits"))
     ti, si = F.col("t.exit_idx"), F.col("s.exit_idx")
     win = ti.isNotNull() & (si.isNull() | (ti <= si))
     loss = si.isNotNull() & ~win
@@ -75,26 +84,31 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
            .when(loss, F.try_divide(F.col("s.level") - e, e))
            .otherwise(F.try_divide(F.col("last_close") - e, e)))
     exit_idx = F.when(win, ti).when(loss, si).otherwise(F.col("n"))
-    trades = settings.select("symbol", F.col("t.tm").alias("tm"), F.col("s.sm").alias("sm"),
+    trades = settings.select("symbol", "tp", F.col("s.pos").alias("sp"),
                              "entry_idx", exit_idx.alias("exit_idx"), outcome.alias("outcome"),
                              ret.alias("trade_return"))
-    kept = trades.groupBy("symbol", "tm", "sm", "exit_idx").agg(
+    kept = trades.groupBy("symbol", "tp", "sp", "exit_idx").agg(
         F.max_by("outcome", "entry_idx").alias("outcome"),
         F.max_by("trade_return", "entry_idx").alias("trade_return"))
-    per_setting = kept.groupBy("symbol", "tm", "sm").agg(
+    per_setting = kept.groupBy("symbol", "tp", "sp").agg(
         F.sum(F.abs("outcome")).alias("total_trades"),
         F.count_if(F.col("outcome") == 1).alias("wins"),
         F.coalesce(F.sum("trade_return"), F.lit(0.0)).alias("total_return"))
     per_setting = per_setting.withColumn("win_rate", F.coalesce(
         F.try_divide(F.col("wins").cast("double"), F.col("total_trades")) * F.lit(100.0), F.lit(0.0)))
+    # Grids are in increasing order, so a smaller position is a smaller multiplier.
     best = per_setting.groupBy("symbol").agg(F.max_by(
-        F.struct("tm", "sm", "total_return", "win_rate"),
-        F.struct(F.col("total_return"), -F.col("tm"), -F.col("sm"))).alias("b"))
+        F.struct("tp", "sp", "total_return", "win_rate"),
+        F.struct(F.col("total_return"), -F.col("tp"), -F.col("sp"))).alias("b")).select(
+        "symbol", F.struct(F.element_at(target_grid, F.col("b.tp") + 1).alias("tm"),
+                           F.element_at(stop_grid, F.col("b.sp") + 1).alias("sm"),
+                           F.col("b.total_return").alias("total_return"),
+                           F.col("b.win_rate").alias("win_rate")).alias("b"))
     symbols = rows.select("symbol").distinct()
     return symbols.join(best, "symbol", "left").select(
         "symbol",
-        F.coalesce(F.col("b.tm"), F.lit(1.0)).alias("best_target_mult"),
-        F.coalesce(F.col("b.sm"), F.lit(0.5)).alias("best_stop_mult"),
+        F.coalesce(F.col("b.tm"), F.element_at(target_grid, 1)).alias("best_target_mult"),
+        F.coalesce(F.col("b.sm"), F.element_at(stop_grid, 1)).alias("best_stop_mult"),
         F.coalesce(F.col("b.total_return"), F.lit(0.0)).alias("total_return"),
         F.coalesce(F.col("b.win_rate"), F.lit(0.0)).alias("win_rate"))
 

@@ -564,3 +564,7 @@ SELECT symbol, trade_date, low, high, open, close, sma_21, sma_80, signal, daily
 
 STREAM_BUY_ALERTS_SQL = "WITH " + ANALYSIS_CTE + """
 SELECT symbol, trade_date, close, atr, target, stop_loss FROM analysis WHERE signal = 'Buy'"""
+
+SIGNAL_POINTS_SQL = "WITH " + ANALYSIS_CTE + """
+SELECT symbol, trade_date, close, signal FROM analysis WHERE signal IN ('Buy', 'Sell')
+ORDER BY symbol, trade_date DESC"""
