@@ -12,20 +12,35 @@ After each bar batch the analysis rows the changes affect are recomputed: a
 changed bar moves its own row and later rows of its symbol (windows reach 80
 rows forward), so every row of an affected symbol from its earliest changed
 session on is rewritten, and Buy alerts are raised or retracted from those
-rows.
+rows. The recomputation reads a bounded window of recent sessions, not whole
+histories: a row needs at most 80 earlier rows (plus the previous row's
+signal), so a symbol with at least ``CONTEXT_ROWS`` rows in the window before
+its first changed session, or whose whole history lies in the window, is
+recomputed exactly from the window. Only the rare symbol with neither (a long
+gap in its bars) is read in full. A small per-symbol catalog of first session
+dates, republished each batch, tells the two apart.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions import nan_to_null
 from barflow.operators.signals import ANALYSIS_COLUMNS, analyze
 from barflow.sources import payloads as pl
+from barflow.sources.storage import current_version, publish, read_published
 from barflow.sources.tables import DAILY_BARS_SCHEMA, QUOTE_PAYLOADS_SCHEMA
 
 KEY = ["symbol", "trade_date"]
+
+# Rows of context kept before a symbol's first changed session: more than the
+# 80 rows of the longest window plus the previous row the signal compares to.
+CONTEXT_ROWS = 100
+# Calendar days read before the earliest changed session of a batch.
+HORIZON_DAYS = 200
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 ALERT_COLUMNS = ["symbol", "trade_date", "close", "atr", "target", "stop_loss"]
 
@@ -42,9 +57,13 @@ BAR_CHANGE_SCHEMA = ("symbol STRING, trade_date DATE, open DOUBLE, high DOUBLE,
                      "close DOUBLE, volume BIGINT, fetched_at TIMESTAMP, source STRING")
 
 
-def current_bars(spark: SparkSession, changes_root: str) -> DataFrame:
-    """The canonical bar table: the latest change per session."""
+def current_bars(spark: SparkSession, changes_root: str, since=None) -> DataFrame:
+    """The canonical bar table: the latest change per session; with ``since``,
+    only sessions on or after that date (the filter reaches the Parquet scan,
+    so change files holding only older sessions are skipped)."""
     ch = _read_changes(spark, changes_root, BAR_CHANGE_SCHEMA)
+    if since is not None:
+        ch = ch.where(F.col("trade_date") >= F.lit(since))
     latest = F.max_by(F.struct(*BAR_VALUES, "fetched_at", "source"), "fetched_at")
     return ch.groupBy(*KEY).agg(latest.alias("b")).select(
         *KEY, *[nan_to_null(F.col(f"b.{c}")).alias(c) for c in ["open", "high", "low", "close"]],
@@ -101,6 +120,7 @@ def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str =
     (``analysis``) and the Buy alerts (``alerts``).
     """
     bars_root, analysis_root, alerts_root = f"{root}/bars", f"{root}/analysis", f"{root}/alerts"
+    catalog_root = f"{root}/first_dates"
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(_batch_dir(bars_root, batch_id))
@@ -109,7 +129,29 @@ def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str =
         session = changes.sparkSession
         first = (session.read.parquet(_batch_dir(bars_root, batch_id))
                  .groupBy("symbol").agg(F.min("trade_date").alias("first_changed")))
-        bars = current_bars(session, bars_root).join(first.select("symbol"), "symbol", "left_semi")
+        earliest = first.agg(F.min("first_changed")).first()[0]
+        if earliest is None:
+            return
+        catalog = first.select("symbol", F.col("first_changed").alias("first_date"))
+        if current_version(session, catalog_root) is not None:
+            catalog = catalog.unionByName(read_published(session, catalog_root))
+        publish(catalog.groupBy("symbol").agg(F.min("first_date").alias("first_date")),
+                catalog_root, f"batch{batch_id}")
+        catalog = read_published(session, catalog_root)
+
+        horizon = earliest - dt.timedelta(days=HORIZON_DAYS)
+        recent = current_bars(session, bars_root, since=horizon).join(
+            first.select("symbol"), "symbol", "left_semi")
+        context = recent.join(first, "symbol").groupBy("symbol", "first_changed").agg(
+            F.count_if(F.col("trade_date") < F.col("first_changed")).alias("before"))
+        short = context.join(catalog, "symbol").where(
+            (F.col("before") < CONTEXT_ROWS) & (F.col("first_date") < F.lit(horizon)))
+        if short.isEmpty():
+            bars = recent
+        else:
+            need = short.select("symbol")
+            bars = recent.join(need, "symbol", "left_anti").unionByName(
+                current_bars(session, bars_root).join(need, "symbol", "left_semi"))
         rows = analyze(bars).join(first, "symbol").where(
             F.col("trade_date") >= F.col("first_changed")).select(*ANALYSIS_COLUMNS)
         rows.write.mode("overwrite").parquet(_batch_dir(analysis_root, batch_id))

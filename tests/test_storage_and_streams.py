@@ -63,7 +63,7 @@ def test_dataset_size_counts_data_files_only(spark, scratch):
     assert abs(row.size_mib - expected / 2**20) < 1e-12
 
 
-def land_in_order(spark, folder, target, pieces=4):
+def land_in_order(spark, folder, target, pieces=8):
     """Split the landed feed into files by landing time, oldest first."""
     feed = read_daily_bars(spark, folder).toPandas()
     feed = feed.sort_values("fetched_at", kind="stable")
@@ -81,7 +81,10 @@ def write_chunk(chunk, target, i):
     chunk.to_parquet(f"{target}/feed-{i:03d}.parquet", index=False, coerce_timestamps="us")
 
 
-def test_stream_restart_matches_batch(spark, scratch):
+@pytest.mark.parametrize("horizon_days", [200, 1])
+def test_stream_restart_matches_batch(spark, scratch, monkeypatch, horizon_days):
+    # A one-day window sends almost every symbol down the full-history path.
+    monkeypatch.setattr(up, "HORIZON_DAYS", horizon_days)
     folder = data_dir("odd")
     src, root = f"{scratch}/landing", f"{scratch}/stream"
     chunks = land_in_order(spark, folder, src)
@@ -101,4 +104,4 @@ def test_stream_restart_matches_batch(spark, scratch):
         "symbol", "trade_date", "close", "atr", "target", "stop_loss")
     assert not diff_rows(up.current_alerts(spark, f"{root}/alerts").collect(), buys.collect())
     batches = [d for d in os.listdir(f"{root}/bars") if d.startswith("batch=")]
-    assert len(batches) == 4
+    assert len(batches) == 8
