@@ -10,13 +10,13 @@ trades stay open and are marked at the last close in range.
 The first-touch search is exact and never pairs an entry with every later
 bar. The first bar whose high reaches a level is always a record: a bar
 higher than every bar between the entry and it. Bars are grouped into blocks
-of ``block_size`` rows; per entry only the record blocks after its own block
-are kept (a block whose maximum beats all earlier blocks after the entry),
-and per block only its in-block record bars, which do not depend on the
-entry. A level then resolves with equi-joins on (series, entry) and (series,
+of ``block_size`` rows; for each block holding entries only the record
+blocks after it are kept (a block whose maximum beats all earlier blocks
+after it), and per block only its in-block record bars; neither depends on
+the entry, so entries share them. A level then resolves with equi-joins on (series, entry) and (series,
 block) plus a range predicate that matches exactly one record. Work per
-series is about entries x (blocks + block_size) plus levels x (records per
-entry + records per block). The stop side is the same search on the negated
+series is about (blocks holding entries) x blocks + entries x block_size for
+the structures, plus levels x (records per block chain + records per block). The stop side is the same search on the negated
 low.
 
 Every function takes ``keys``, the columns naming one series (by default
@@ -26,6 +26,8 @@ and target/stop multipliers as numbers or per-row columns.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,15 @@ def _at_least(v: Column, prev: Column, level: Column) -> Column:
     return (v >= level) & (prev.isNull() | (prev < level))
 
 
+class SearchStructures(NamedTuple):
+    within: DataFrame
+    own: DataFrame
+    later: DataFrame
+    block_size: int
+
+
 def _search_structures(bars: DataFrame, entry_rows: DataFrame, keys: list[str],
-                       block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+                       block_size: int) -> SearchStructures:
     """Record bars and record blocks for the two one-sided searches.
 
     ``up`` is the high and ``dn`` the negated low, so reaching a target is
@@ -109,8 +118,8 @@ def _search_structures(bars: DataFrame, entry_rows: DataFrame, keys: list[str],
       of ``up`` or ``dn`` (independent of any entry);
     * ``own``: per entry, the bars after it in its own block that raise the
       running maximum counted from the entry;
-    * ``later``: per entry, the later blocks whose maximum raises the running
-      maximum over the blocks after the entry's block.
+    * ``later``: per block holding entries, the later blocks whose maximum
+      raises the running maximum over the blocks after it.
     """
     unb = Window.unboundedPreceding
     block = F.floor((F.col("idx") - F.lit(1)) / F.lit(block_size)).cast("long")
@@ -138,18 +147,26 @@ def _search_structures(bars: DataFrame, entry_rows: DataFrame, keys: list[str],
         (F.col("up") > F.coalesce(F.col("prev_up"), F.lit(float("-inf"))))
         | (F.col("dn") > F.coalesce(F.col("prev_dn"), F.lit(float("-inf")))))
 
+    # Record blocks depend only on the block an entry sits in, so they are
+    # built once per (series, block holding entries) and shared by its entries.
     stats = b.groupBy(*keys, "block").agg(F.max("up").alias("up"), F.max("dn").alias("dn"))
     so = stats.alias("s")
+    starts = ent.select(*keys, "entry_block").distinct().alias("e")
     cond = [F.col(f"e.{k}") == F.col(f"s.{k}") for k in keys]
     cond.append(F.col("s.block") > F.col("e.entry_block"))
-    later = eo.join(so, cond, "inner").select(
-        *[F.col(f"e.{k}").alias(k) for k in keys], "e.entry_idx", "s.block", "s.up", "s.dn")
-    wl = Window.partitionBy(*keys, "entry_idx").orderBy("block").rowsBetween(unb, -1)
+    later = starts.join(so, cond, "inner").select(
+        *[F.col(f"e.{k}").alias(k) for k in keys], "e.entry_block", "s.block", "s.up", "s.dn")
+    wl = Window.partitionBy(*keys, "entry_block").orderBy("block").rowsBetween(unb, -1)
     later = later.withColumns({"prev_up": F.max("up").over(wl), "prev_dn": F.max("dn").over(wl)})
     later = later.where(
         (F.col("up") > F.coalesce(F.col("prev_up"), F.lit(float("-inf"))))
         | (F.col("dn") > F.coalesce(F.col("prev_dn"), F.lit(float("-inf")))))
-    return within, own, later
+    return SearchStructures(within, own, later, block_size)
+
+
+def _entry_block(block_size: int) -> Column:
+    return F.floor((F.col("entry_idx") - F.lit(1)) / F.lit(block_size)).cast("long").alias(
+        "entry_block")
 
 
 def _first_reach(probes: DataFrame, structures, keys: list[str], ids: list[str], side: str,
@@ -157,8 +174,9 @@ def _first_reach(probes: DataFrame, structures, keys: list[str], ids: list[str],
     """First bar after each probe's entry whose ``side`` value reaches
     ``level``: its own-block record if any, else the record inside the first
     later record block that reaches the level."""
-    within, own, later = structures
-    p = probes.select(*ids, level.alias("level")).where(F.col("level").isNotNull()).alias("p")
+    within, own, later, block_size = structures
+    p = probes.select(*ids, level.alias("level"), _entry_block(block_size)).where(
+        F.col("level").isNotNull()).alias("p")
 
     o = own.alias("o")
     cond = [F.col(f"p.{k}") == F.col(f"o.{k}") for k in keys + ["entry_idx"]]
@@ -168,7 +186,7 @@ def _first_reach(probes: DataFrame, structures, keys: list[str], ids: list[str],
         F.col("o.trade_date").alias("own_date"))
 
     lb = later.alias("l")
-    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_idx"]]
+    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_block"]]
     cond.append(_at_least(F.col(f"l.{side}"), F.col(f"l.prev_{side}"), F.col("p.level")))
     blk = p.join(lb, cond, "inner").select(*[F.col(f"p.{c}").alias(c) for c in ids],
                                            "p.level", F.col("l.block").alias("block")).alias("q")
@@ -207,14 +225,16 @@ def first_touch(probes: DataFrame, bars: DataFrame, keys: list[str] | None = Non
     """
     keys = keys or DEFAULT_KEYS
     ids = [*keys, *probe_cols]
-    within, own, later = _search_structures(bars, probes, keys, block_size)
+    structures = _search_structures(bars, probes, keys, block_size)
+    within, own, later, _ = structures
     if tuple(sides) != ("target", "stop"):
         side = "up" if "target" in sides else "dn"
         level = F.col("target") if side == "up" else -F.col("stop")
-        one = _first_reach(probes, (within, own, later), keys, ids, side, level)
+        one = _first_reach(probes, structures, keys, ids, side, level)
         return one.where(F.col("exit_idx").isNotNull()).withColumn("win", F.lit(side == "up"))
 
-    p = probes.select(*ids, F.col("target").alias("lt"), (-F.col("stop")).alias("ls")).alias("p")
+    p = probes.select(*ids, F.col("target").alias("lt"), (-F.col("stop")).alias("ls"),
+                      _entry_block(block_size)).alias("p")
 
     def reach(alias: str, side: str, level: str) -> Column:
         return _at_least(F.col(f"{alias}.{side}"), F.col(f"{alias}.prev_{side}"), F.col(level))
@@ -233,7 +253,7 @@ def first_touch(probes: DataFrame, bars: DataFrame, keys: list[str] | None = Non
     # Later blocks: the first record block reaching each level, then the
     # record bar inside it; again one join per step for both sides.
     lb = later.alias("l")
-    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_idx"]]
+    cond = [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys + ["entry_block"]]
     up_l, dn_l = reach("l", "up", "p.lt"), reach("l", "dn", "p.ls")
     cond.append(up_l | dn_l)
     blocks = p.join(lb, cond, "inner").select(
