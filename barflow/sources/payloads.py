@@ -58,7 +58,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.lit("http_error"))
-        .when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), F.lit("empty"))
+        .when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), F.lit("empty"))
         .when(F.col("_body").isNull(), F.lit("invalid_json"))
         .when(has_series, F.lit(None).cast("string"))
         .when(has_message, F.lit("provider_message"))

@@ -170,14 +170,16 @@ def test_bad_payloads_give_no_bars_and_keep_the_table(spark, scratch):
          (3, "abc", dt.datetime(2024, 1, 1), "compact", 1, 200, "{"),
          (4, "abc", dt.datetime(2024, 1, 1), "compact", 1, 200, '{"Note": "x"}'),
          (5, "abc", dt.datetime(2024, 1, 1), "compact", 2, None, None),
-         (6, "abc", dt.datetime(2024, 1, 1), "compact", 3, 503, None)],
+         (6, "abc", dt.datetime(2024, 1, 1), "compact", 3, 503, None),
+         (7, "abc", dt.datetime(2024, 1, 1), "compact", 1, 200, " \n\t "),
+         (8, "abc", dt.datetime(2024, 1, 1), "compact", 1, 200, "[1, 2]")],
         "payload_id long, symbol string, requested_at timestamp, output_size string, "
         "attempt int, http_status int, payload string")
     bars = ingest_payloads(payloads)
     assert bars.count() == 0
     reasons = {r.payload_id: r.reason for r in payload_failures(payloads).collect()}
     assert reasons == {1: "empty", 2: "no_series", 3: "invalid_json", 4: "provider_message",
-                       5: "no_response", 6: "http_error"}
+                       5: "no_response", 6: "http_error", 7: "empty", 8: "no_series"}
     root = f"{scratch}/bars"
     publish(spark.createDataFrame([("ABC", day(0))], "symbol string, trade_date date"), root, "old")
     assert not write_bars(bars, root, "new")
