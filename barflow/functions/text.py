@@ -1,6 +1,6 @@
 """Display formatting.
 
-``fixed4`` renders a price the way the original text columns stored it.
+``fixed4`` renders a price the way prices stored as text are written.
 Percentages use Python's float formatting inside an Arrow-batched pandas UDF
 because it rounds from the exact binary value with ties to even, which the
 JVM formatters do not guarantee; it only ever runs on small report rows.

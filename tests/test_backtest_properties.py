@@ -36,7 +36,7 @@ def random_series(seed, symbols=3, bars=150):
 
 
 def brute_force_exits(rows, tm, sm):
-    """Scan every later bar, the way the original report loop does."""
+    """Scan every later bar with a plain loop."""
     out = {}
     by_symbol = {}
     for r in rows:
