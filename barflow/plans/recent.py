@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barflow.functions import date_epoch_micros
 from barflow.operators import backtest as bt
 from barflow.plans.analysis import analysis_from, canonical_from
-from barflow.plans.history import rows_for_requests
+from barflow.plans.history import rows_for_requests, same_params
 from barflow.sources.payloads import requested_symbol
 from barflow.sources.tables import read_report_requests
 
@@ -84,12 +84,23 @@ def backtest_requests(requests: DataFrame) -> DataFrame:
 
 
 def serve_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored backtest request run in one batch: each request is its own
-    series (request_id, symbol) with its own range and multipliers."""
+    """Every stored backtest request run in one batch.
+
+    Identical requests (same symbol, range and multipliers) run once: each
+    distinct parameter set is its own series (param_id, symbol) with its own
+    range and multipliers, and the request ids are joined back at the end.
+    """
     reqs = backtest_requests(read_report_requests(spark, data_dir))
-    rows = rows_for_requests(reqs, analysis_from(spark, data_dir), ["tm", "sm"])
+    params = ["symbol", "start_date", "end_date", "tm", "sm"]
+    distinct = reqs.select(*params).distinct().withColumn(
+        "param_id", F.xxhash64(*params))
+    series = distinct.withColumnRenamed("param_id", "request_id")
+    rows = rows_for_requests(series, analysis_from(spark, data_dir), ["tm", "sm"])
     keys = ["request_id", "symbol"]
-    result = bt.backtest(rows, F.col("tm"), F.col("sm"), keys=keys)
-    return result["metrics"].select(
+    result = bt.backtest(rows, F.col("tm"), F.col("sm"), keys=keys)["metrics"]
+    result = result.withColumnRenamed("request_id", "param_id")
+    ids = reqs.alias("r").join(distinct.alias("d"), same_params(params)).select(
+        "r.request_id", "d.param_id")
+    return ids.join(result, "param_id").select(
         "request_id", "symbol", "total_trades", "win_trades", "loss_trades", "win_rate",
         "avg_win", "avg_loss", "profit_factor", "total_return", "avg_trade_return")
