@@ -10,7 +10,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import date_epoch_micros, nan_to_null
@@ -67,18 +67,16 @@ def bar_revisions(feed: DataFrame) -> DataFrame:
 def late_bars(feed: DataFrame, threshold_days: float = 3.0, close_hour_utc: int = 21) -> DataFrame:
     """Deliveries that landed more than ``threshold_days`` after their session
     closed (``close_hour_utc`` on trade_date), once per distinct delivery, with
-    whether each is the current version of its session."""
+    whether each is the current version of its session. One pass: copies
+    collapse map-side, then a window over each session marks the latest."""
     close_micros = date_epoch_micros("trade_date") + F.lit(close_hour_utc * 3_600_000_000)
     lateness = (F.unix_micros("fetched_at") - close_micros) / F.lit(86_400_000_000.0)
     deliveries = feed.groupBy(*KEY, "fetched_at").agg(F.first("source").alias("source"))
-    latest = deliveries.groupBy(*KEY).agg(F.max("fetched_at").alias("latest_at"))
-    late = deliveries.withColumn("lateness_days", lateness).where(
-        F.col("lateness_days") > F.lit(threshold_days)
-    )
-    return late.join(latest, KEY, "left").select(
-        *KEY, "fetched_at", "source", "lateness_days",
-        (F.col("fetched_at") == F.col("latest_at")).alias("current"),
-    )
+    latest = F.max("fetched_at").over(Window.partitionBy(*KEY))
+    flagged = deliveries.withColumn("current", F.col("fetched_at") == latest)
+    return flagged.withColumn("lateness_days", lateness).where(
+        F.col("lateness_days") > F.lit(threshold_days)).select(
+        *KEY, "fetched_at", "source", "lateness_days", "current")
 
 
 def merge_payload_bars(feed: DataFrame, parsed: DataFrame) -> DataFrame:
