@@ -10,7 +10,13 @@ from barflow.operators import quality as q
 from barflow.operators.blocks import signal_blocks as add_blocks, signal_run_lengths as run_lengths
 from barflow.operators.blocks import signal_share as share, signal_transitions as transitions
 from barflow.plans.analysis import analysis_from, canonical_from
-from barflow.sources.storage import file_fingerprint, publish, read_published, shared_dir
+from barflow.sources.storage import (
+    cut_lineage,
+    file_fingerprint,
+    publish,
+    read_published,
+    shared_dir,
+)
 from barflow.sources.tables import read_daily_bars, read_tickers, table_path
 
 
@@ -28,7 +34,8 @@ def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     (both tables are published); returns the quarantined rows."""
     root = f"{shared_dir(spark)}/barflow/validated_bars"
     tag = file_fingerprint(spark, table_path(data_dir, "daily_bars"))
-    checked = q.validate(canonical_from(spark, data_dir))
+    # Validated once into a stage table; both published tables read from it.
+    checked = cut_lineage(q.validate(canonical_from(spark, data_dir)))
     publish(checked.where(F.col("rule").isNotNull()).select("symbol", "trade_date", "rule"),
             f"{root}/quarantine", tag)
     publish(checked.where(F.col("rule").isNull()).drop("rule"), f"{root}/clean", tag)
