@@ -105,3 +105,31 @@ def test_stream_restart_matches_batch(spark, scratch, monkeypatch, horizon_days)
     assert not diff_rows(up.current_alerts(spark, f"{root}/alerts").collect(), buys.collect())
     batches = [d for d in os.listdir(f"{root}/bars") if d.startswith("batch=")]
     assert len(batches) == 8
+
+
+def test_payload_stream_restart_matches_batch(spark, scratch):
+    from barflow.sources.payloads import ingest_payloads, payload_failures
+    from barflow.sources.tables import read_quote_payloads
+
+    folder = data_dir("odd")
+    src, root = f"{scratch}/responses", f"{scratch}/payload_stream"
+    responses = read_quote_payloads(spark, folder).toPandas().sort_values(
+        "requested_at", kind="stable")
+    responses["requested_at"] = pd.to_datetime(responses["requested_at"], utc=True)
+    for c in ["attempt", "http_status"]:
+        responses[c] = responses[c].astype("Int32")
+    os.makedirs(src)
+    pieces = 3
+    chunks = [responses.iloc[i * len(responses) // pieces:(i + 1) * len(responses) // pieces]
+              for i in range(pieces)]
+    chunks[0].to_parquet(f"{src}/responses-000.parquet", index=False, coerce_timestamps="us")
+    up.run_payload_stream(spark, src, root)
+    for i, c in enumerate(chunks[1:], start=1):
+        c.to_parquet(f"{src}/responses-{i:03d}.parquet", index=False, coerce_timestamps="us")
+    up.run_payload_stream(spark, src, root)
+    up.run_payload_stream(spark, src, root)
+    batch = read_quote_payloads(spark, folder)
+    assert not diff_rows(up.current_payload_bars(spark, root).collect(),
+                         ingest_payloads(batch).collect())
+    assert not diff_rows(up.payload_quarantine(spark, root).collect(),
+                         payload_failures(batch).collect())
