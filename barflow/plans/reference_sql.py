@@ -333,7 +333,7 @@ classified AS (
   SELECT *, upper(trim(symbol)) AS sym,
     CASE WHEN http_status IS NULL THEN 'no_response'
          WHEN http_status <> 200 THEN 'http_error'
-         WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty'
+         WHEN payload IS NULL OR regexp_full_match(payload, '\\s*') THEN 'empty'
          WHEN NOT json_valid(payload) THEN 'invalid_json'
          WHEN json_type(payload) = 'OBJECT'
               AND json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
