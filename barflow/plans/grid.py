@@ -60,7 +60,10 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
     base = numbered.where((F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))).select(
         "symbol", F.col("idx").alias("entry_idx"), F.col("close").alias("e"), "atr", "n",
         "last_close")
-    structures = bt._search_structures(numbered, base, ["symbol"], bt.DEFAULT_BLOCK)
+    # Both sides search the same record structures: write them once.
+    found = bt._search_structures(numbered, base, ["symbol"], bt.DEFAULT_BLOCK)
+    structures = found._replace(within=cut_lineage(found.within), own=cut_lineage(found.own),
+                                later=cut_lineage(found.later))
     t = _touches(base, structures, "tm", target_grid, "up")
     s = _touches(base, structures, "sm", stop_grid, "dn")
     per_entry = base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
