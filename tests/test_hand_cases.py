@@ -232,3 +232,20 @@ def test_one_bar_symbol(spark):
 def test_percent_text(spark, value, text):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(percent_text("v")).collect()[0][0] == text
+
+
+def test_value_errors_list_each_bad_field(spark):
+    from barflow.sources.payloads import quote_value_errors
+
+    # Made-up response body with bad values of every kind for the test.
+    body = ('{"Time Series (Daily)": {"2024-01-03": {"1. open": "n/a", "2. high": null, '
+            '"4. close": "NaN", "5. volume": "12.5"}, "2024-02-30": {"1. open": "1", '
+            '"2. high": "2", "3. low": "0.5", "4. close": "1.5", "5. volume": 100}}}')
+    payloads = spark.createDataFrame(
+        [(9, "abc", dt.datetime(2024, 1, 4), "compact", 1, 200, body)],
+        "payload_id long, symbol string, requested_at timestamp, output_size string, "
+        "attempt int, http_status int, payload string")
+    got = sorted((r.date_key, r.field, r.raw_value) for r in quote_value_errors(payloads).collect())
+    assert got == [("2024-01-03", "close", "NaN"), ("2024-01-03", "high", None),
+                   ("2024-01-03", "low", None), ("2024-01-03", "open", "n/a"),
+                   ("2024-01-03", "volume", "12.5"), ("2024-02-30", "date", "2024-02-30")]
