@@ -43,3 +43,16 @@ def test_backtest_has_no_all_pairs_join(spark):
         plan = plan_text(df)
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_grid_expansion_is_aggregated_before_any_shuffle(spark):
+    from barflow.plans import grid
+
+    lines = plan_text(grid.multiplier_grid_search(spark, data_dir("sf0.001"))).splitlines()
+    at = next(i for i, x in enumerate(lines) if "Generate explode(dn_hits" in x)
+    above = []
+    for line in reversed(lines[:at]):
+        if "Exchange" in line:
+            break
+        above.append(line)
+    assert sum("HashAggregate" in x for x in above) >= 4
