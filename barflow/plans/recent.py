@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions import date_epoch_micros
 from barflow.operators import backtest as bt
-from barflow.plans.analysis import analysis_from, canonical_from
+from barflow.plans.analysis import analysis_from
 from barflow.plans.history import rows_for_requests, same_params
 from barflow.sources.payloads import requested_symbol
-from barflow.sources.tables import read_report_requests
+from barflow.sources.tables import read_daily_bars, read_report_requests
 
 def recent_order() -> list[Column]:
     """Newest first, then symbol."""
@@ -40,8 +40,9 @@ def recent_buys(analysis: DataFrame, as_of: Column, days: int | Column = 15,
 
 def default_as_of(spark: SparkSession, data_dir: str) -> Column:
     """12:00 UTC on the day after the newest canonical session, as a scalar
-    subquery over the bars."""
-    newest = canonical_from(spark, data_dir).agg(F.max("trade_date").alias("d"))
+    subquery. Canonical sessions are exactly the feed's distinct sessions, so
+    the newest one comes from a one-column scan of the feed, no shuffle."""
+    newest = read_daily_bars(spark, data_dir).agg(F.max("trade_date").alias("d"))
     micros = date_epoch_micros(F.date_add("d", 1)) + F.lit(12 * 3_600_000_000)
     return newest.select(F.timestamp_micros(micros)).scalar()
 
