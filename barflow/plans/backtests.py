@@ -21,18 +21,21 @@ TRADE_COLUMNS = ["symbol", "entry_date", "entry_price", "target", "stop", "exit_
 def run_backtest(spark: SparkSession, data_dir: str, tm: float = 10.0, sm: float = 5.0,
                  symbol: str | None = None, start=None, end=None,
                  basis: str = "ledger") -> dict[str, DataFrame]:
+    """The backtest of one symbol (or all) over [start, end] with target and
+    stop multipliers ``tm`` and ``sm``; the jobs below accept the same
+    keyword parameters."""
     rows = bt.in_range(analysis_from(spark, data_dir), start, end, symbol)
     return bt.backtest(rows, tm, sm, basis=basis)
 
 
-def backtest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    ent = run_backtest(spark, data_dir)["entries"]
+def backtest_entries(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    ent = run_backtest(spark, data_dir, **params)["entries"]
     return ent.select("symbol", F.col("trade_date").alias("entry_date"), "entry_price",
                       "target", "stop")
 
 
-def first_touch_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = run_backtest(spark, data_dir)
+def first_touch_exits(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    r = run_backtest(spark, data_dir, **params)
     exits = bt.first_touch_exits(r["numbered"], r["entries"])
     ent = r["entries"].select("symbol", F.col("idx").alias("entry_idx"),
                               F.col("trade_date").alias("entry_date"))
@@ -40,8 +43,8 @@ def first_touch_exits(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "entry_date", "exit_date", F.col("outcome").cast("int").alias("outcome"))
 
 
-def backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_backtest(spark, data_dir)["trades"].select(*TRADE_COLUMNS)
+def backtest_trades(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return run_backtest(spark, data_dir, **params)["trades"].select(*TRADE_COLUMNS)
 
 
 def backtest_trades_tight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +53,12 @@ def backtest_trades_tight(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backtest(spark, data_dir, tm=1.0, sm=0.5)["trades"].select(*TRADE_COLUMNS)
 
 
-def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_backtest(spark, data_dir)["ledger"]
+def backtest_ledger(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return run_backtest(spark, data_dir, **params)["ledger"]
 
 
-def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_backtest(spark, data_dir)["metrics"]
+def backtest_metrics(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return run_backtest(spark, data_dir, **params)["metrics"]
 
 
 def backtest_metrics_by_trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import canonical as cn
 from barflow.operators import quality as q
+from barflow.operators.backtest import in_range
 from barflow.operators.blocks import signal_blocks as add_blocks, signal_run_lengths as run_lengths
 from barflow.operators.blocks import signal_share as share, signal_transitions as transitions
 from barflow.plans.analysis import analysis_from, canonical_from
@@ -58,14 +59,19 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.bar_gaps(canonical_from(spark, data_dir))
 
 
-def signal_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = add_blocks(analysis_from(spark, data_dir))
+def signal_blocks(spark: SparkSession, data_dir: str, symbol: str | None = None, start=None,
+                  end=None) -> DataFrame:
+    """Runs of equal signal among the rows in range; indicators come from
+    whole histories."""
+    out = add_blocks(in_range(analysis_from(spark, data_dir), start, end, symbol))
     return out.select("symbol", "trade_date", "signal", "signal_change", "block_num",
                       "buy_price", "sell_price")
 
 
-def signal_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return share(analysis_from(spark, data_dir))
+def signal_share(spark: SparkSession, data_dir: str, symbol: str | None = None, start=None,
+                 end=None) -> DataFrame:
+    """Percentage of each signal among a symbol's rows in range."""
+    return share(in_range(analysis_from(spark, data_dir), start, end, symbol))
 
 
 def signal_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,14 @@ def test_symbols_per_day_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert math.fabs(approx[d] - n) <= 0.05 * n, d
+
+
+def test_signal_share_in_a_range(spark):
+    import datetime as dt
+
+    from barflow.plans import quality
+
+    rows = quality.signal_share(spark, data_dir("sf0.01"), symbol="QVXT",
+                                start=dt.date(2023, 1, 1), end=dt.date(2024, 6, 30)).collect()
+    assert rows and {r.symbol for r in rows} == {"QVXT"}
+    assert abs(sum(r.share_pct for r in rows) - 100.0) < 1e-9
