@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, mixing, quality_model, rules, simhash, vectors
+from barflow.llm import bpe, fuzzy_lines, mixing, quality_model, rules, simhash, vectors
 from barflow.llm.common import fold, table
 
 #: Sources in code-point order weigh these in turn.
@@ -43,6 +43,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that nearly repeat another line."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return fuzzy_lines.drop_similar_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most two bits."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
