@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, fuzzy_lines, mixing, quality_model, rules, simhash, vectors
+from barflow.llm import bpe, fuzzy_lines, lm, mixing, quality_model, rules, simhash, vectors
 from barflow.llm.common import fold, table
 
 #: Sources in code-point order weigh these in turn.
@@ -24,6 +24,12 @@ def _held_out(folds: int) -> Column:
     return (fold(F.col("doc_id"), folds) == 0).alias("held_out")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a recurrent language model finds every document, next to a
+    unigram model of the same training documents."""
+    return lm.score_documents(table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being of good quality, from a model that
     has seen no label of the held-out fifth."""
