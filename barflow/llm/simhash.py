@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-Each fingerprint is placed by the bit counts of its sixteen 4-bit segments.
+Each fingerprint is placed by the bit counts of its thirty-two 2-bit segments.
 The Manhattan distance of two placements never exceeds the number of differing
 bits, so a range join on the grid of placements drops every fingerprint that
 has no neighbour. Survivors are then verified exactly: two fingerprints differ
@@ -14,13 +14,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import components
 from barflow.sources.storage import cut_lineage
 
-SEGMENTS = 16
+SEGMENTS = 32
 MAX_BITS = 2
 
 
@@ -55,9 +55,9 @@ def fingerprint(text: Column, width: int = 3) -> Column:
 
 
 def _segment_counts(x: Column) -> Column:
-    """The bit count of each 4-bit segment, in that segment's four bits."""
-    lowest = [F.shiftrightunsigned(x, i).bitwiseAND(F.lit(0x1111111111111111)) for i in range(4)]
-    return lowest[0] + lowest[1] + lowest[2] + lowest[3]
+    """The bit count of each 2-bit segment, in that segment's two bits."""
+    low, high = (F.shiftrightunsigned(x, i).bitwiseAND(F.lit(0x5555555555555555)) for i in (0, 1))
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
 def _cells(counts: Column) -> Column:
@@ -65,9 +65,9 @@ def _cells(counts: Column) -> Column:
     distance two of each other share at least one of these cells."""
     cells = [counts]
     for i in range(SEGMENTS):
-        here = F.shiftrightunsigned(counts, 4 * i).bitwiseAND(F.lit(15))
-        step = F.shiftleft(F.lit(1).cast("long"), 4 * i)
-        cells += [F.when(here < 4, counts + step), F.when(here > 0, counts - step)]
+        here = F.shiftrightunsigned(counts, 2 * i).bitwiseAND(F.lit(3))
+        one, three = (F.shiftleft(F.lit(n).cast("long"), 2 * i) for n in (1, 3))
+        cells += [F.when(here != 2, counts.bitwiseXOR(one)), F.when(here != 0, counts.bitwiseXOR(three))]
     return F.array_compact(F.array(*cells))
 
 
@@ -78,13 +78,13 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     that stands for it. Fingerprints sharing a one-flip neighbour are all linked
     to the smallest node among them, which is within two bits of each.
     """
-    placed = prints.select("fp", "node", F.explode(_cells(_segment_counts(F.col("fp")))).alias("cell"))
-    shared = placed.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo <> hi")
-    near = placed.join(shared.select("cell"), "cell", "left_semi").select("fp", "node").distinct()
+    placed = prints.select("fp", F.explode(_cells(_segment_counts(F.col("fp")))).alias("cell"))
+    met = F.count(F.lit(1)).over(Window.partitionBy("cell"))
+    near = placed.withColumn("n", met).where("n > 1").select("fp").distinct()
     flips = F.array(
         F.lit(0).cast("long"), *[F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)]
     )
-    spread = cut_lineage(near).select(
+    spread = cut_lineage(near.join(prints, "fp")).select(
         "fp", "node", F.explode(flips).alias("flip")
     ).select("node", "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("mid"))
     hubs = spread.groupBy("mid").agg(
