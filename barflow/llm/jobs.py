@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, fuzzy_lines, lm, mixing, quality_model, rules, simhash, vectors
+from barflow.llm import bpe, fuzzy_lines, lm, mixing, quality_model, repeats, rules, simhash, vectors
 from barflow.llm.common import fold, table
 
 #: Sources in code-point order weigh these in turn.
@@ -49,6 +49,14 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is removed from every document when passages of 200 bytes or more
+    that occur twice in the corpus go, and a digest of what is left."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that nearly repeat another line."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
