@@ -23,8 +23,8 @@ from barflow.sources.storage import cut_lineage
 WINDOW, GRAM = 200, 32
 #: Texts hashed together; a longer text is hashed alone.
 CHUNK = 1 << 19
-#: Runs of one anchor that one task takes apart; larger groups are spread by window.
-GROUP_RUNS = 256
+#: The windows of an anchor's runs are dealt by their hash into this many groups.
+PARTS = 16
 #: The filter for anchors seen twice has this many bits at any corpus size. When
 #: it fills up, more single anchors get through, which costs time, not results.
 FILTER_BITS = 26
@@ -147,40 +147,52 @@ def _candidates(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.mapInArrow(find, "key long, start long, n long, anchor long, run long, times long, content binary")
 
 
-def _spans(places: np.ndarray) -> list[int]:
-    """Ascending window starts as a flat list of first and last ones."""
-    cut = np.flatnonzero(np.diff(places) > 1)
-    return np.stack([places[np.r_[0, cut + 1]], places[np.r_[cut, len(places) - 1]]], 1).ravel().tolist()
-
-
-def _windows(contents: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all windows of some runs: the run's number, place in it, and hash."""
-    texts = contents.to_pylist()
-    sizes = np.array([len(t) for t in texts])
-    at = _window_starts(sizes)
-    hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8)).all(WINDOW)[at]
-    run = np.repeat(np.arange(len(texts)), sizes - WINDOW + 1)
-    return run, at - (np.cumsum(sizes) - sizes)[run], hashes
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each run, dealt into groups by their hash."""
+    for batch in batches:
+        for i in range(0, len(batch), 1000):
+            part = batch.slice(i, 1000)
+            texts = part["content"].to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            at = _window_starts(sizes)
+            hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8)).all(WINDOW)[at]
+            run = np.repeat(np.arange(len(texts)), sizes - WINDOW + 1)
+            dealt = run * PARTS + (hashes % _U(PARTS)).astype(np.int64)
+            order = np.argsort(dealt, kind="stable")
+            dealt, place = dealt[order], (at - (np.cumsum(sizes) - sizes)[run])[order]
+            first = np.flatnonzero(np.r_[True, dealt[1:] != dealt[:-1]])
+            ends, of = pa.array(np.r_[first, len(dealt)].astype(np.int32)), dealt[first] // PARTS
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part["anchor"].to_numpy()[of]), pa.array((dealt[first] % PARTS).astype(np.int32)), pa.array(part["run"].to_numpy()[of]),
+                 pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(hashes[order].view(np.int64)))],
+                names=["anchor", "part", "run", "places", "hashes"],
+            )
 
 
 def _compare(group: pa.Table) -> pa.Table:
-    """Within one anchor's runs, the windows that are there twice."""
-    run, place, hashes = _windows(group["content"].combine_chunks())
-    _, at, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    """The places of windows that a group has twice, by run."""
+    places = group["places"].combine_chunks()
+    _, at, count = np.unique(group["hashes"].combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
     twice = count[at] > 1
-    run, place = run[twice], place[twice]
-    found = np.unique(run)
-    cuts = np.searchsorted(run, np.r_[found, len(group)])
-    spans = [_spans(place[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-    return pa.table({"run": group["run"].to_numpy()[found], "spans": pa.array(spans, pa.list_(pa.int64()))})
+    row = np.repeat(np.arange(len(group)), places.value_lengths().to_numpy())[twice]
+    found = np.unique(row)
+    ends = np.searchsorted(row, np.r_[found, len(group)]).astype(np.int32)
+    return pa.table({"run": group["run"].to_numpy()[found], "places": pa.ListArray.from_arrays(pa.array(ends), pa.array(places.flatten().to_numpy()[twice]))})
 
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, len(batch), 1000):
-            part = batch.slice(i, 1000)
-            run, place, hashes = _windows(part["content"])
-            yield pa.RecordBatch.from_pydict({"run": part["run"].to_numpy()[run], "place": place, "hash": hashes.view(np.int64)})
+def _as_spans(places: Column) -> Column:
+    """Window starts as a flat list of first and last ones."""
+
+    @F.arrow_udf("array<long>")
+    def run(rows: pa.Array) -> pa.Array:
+        spans = []
+        for row in rows:
+            at = np.sort(np.asarray(row.values, np.int64))
+            cut = np.flatnonzero(np.diff(at) > 1)
+            spans.append(np.stack([at[np.r_[0, cut + 1]], at[np.r_[cut, len(at) - 1]]], 1).ravel())
+        return pa.array(spans, pa.list_(pa.int64()))
+
+    return run(places)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -193,16 +205,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         found.where("content is not null").join(cut_lineage(mixed.select("anchor")), "anchor", "left_semi")
         .groupBy("anchor", "run").agg(F.first("content").alias("content"))
     )
-    sizes = cut_lineage(apart.groupBy("anchor").count().where(F.col("count") > GROUP_RUNS).select("anchor"))
-    small = apart.join(sizes, "anchor", "left_anti").groupBy("anchor").applyInArrow(
-        lambda group: _compare(group), "run long, spans array<long>"
-    )
-    windows = apart.join(sizes, "anchor", "left_semi").select("run", "content").mapInArrow(_spread, "run long, place long, hash long")
-    twice = windows.groupBy("hash").agg(F.min(F.struct("run", "place")).alias("a"), F.max(F.struct("run", "place")).alias("b")).where("a <> b")
-    large = windows.join(cut_lineage(twice.select("hash")), "hash", "left_semi").groupBy("run").agg(
-        F.flatten(F.collect_list(F.array("place", "place"))).alias("spans")
+    twice = apart.mapInArrow(
+        _take_apart, "anchor long, part int, run long, places array<int>, hashes array<long>"
+    ).groupBy("anchor", "part").applyInArrow(lambda group: _compare(group), "run long, places array<int>")
+    partly = cut_lineage(
+        twice.groupBy("run").agg(F.flatten(F.collect_list("places")).alias("places")).select("run", _as_spans(F.col("places")).alias("spans"))
     )
-    partly = cut_lineage(small.unionByName(large))
     known = cut_lineage(copies.join(partly, "run", "left").where("copies > 1 or spans is not null"))
     inside = F.transform("spans", lambda x: x + F.col("start"))
     return (
