@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 _INF = float("inf")
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -26,8 +27,9 @@ def nan_to_null(c: ColumnOrName) -> Column:
 
 def finite_double(text: ColumnOrName) -> Column:
     """Lenient parse of text to DOUBLE: NULL unless the text is a finite number."""
+    plain = _col(text).rlike(_NUMBER)  # the cast alone also takes "12.5d"
     v = _col(text).try_cast("double")
-    return F.when(F.abs(v) < F.lit(_INF), v)
+    return F.when(plain & (F.abs(v) < F.lit(_INF)), v)
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -61,8 +61,8 @@ def backtest_metrics(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return run_backtest(spark, data_dir, **params)["metrics"]
 
 
-def backtest_metrics_by_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_backtest(spark, data_dir, basis="trades")["metrics"]
+def backtest_metrics_by_trade(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return run_backtest(spark, data_dir, basis="trades", **params)["metrics"]
 
 
 def report_text(metrics: DataFrame) -> DataFrame:
@@ -79,12 +79,12 @@ def report_text(metrics: DataFrame) -> DataFrame:
     )
 
 
-def backtest_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_text(backtest_metrics(spark, data_dir))
+def backtest_report_text(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return report_text(backtest_metrics(spark, data_dir, **params))
 
 
-def backtest_universe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_universe_metrics(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Metrics pooled over every symbol's ledger rows."""
-    led = backtest_ledger(spark, data_dir)
+    led = backtest_ledger(spark, data_dir, **params)
     agg = led.agg(F.count_distinct("symbol").alias("symbols"), *bt.metric_aggs())
     return bt.finish_metrics(agg, ["symbols"])

@@ -102,7 +102,9 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
     # Grids are in increasing order, so a smaller position is a smaller multiplier.
     best = per_setting.groupBy("symbol").agg(F.max_by(
         F.struct("tp", "sp", "total_return", "win_rate"),
-        F.struct(F.col("total_return"), -F.col("tp"), -F.col("sp"))).alias("b")).select(
+        # Sums of the same trades differ in their last bits with the order of
+        # adding, so totals are compared rounded.
+        F.struct(F.round("total_return", 10), -F.col("tp"), -F.col("sp"))).alias("b")).select(
         "symbol", F.struct(F.element_at(target_grid, F.col("b.tp") + 1).alias("tm"),
                            F.element_at(stop_grid, F.col("b.sp") + 1).alias("sm"),
                            F.col("b.total_return").alias("total_return"),

@@ -17,6 +17,8 @@ from barflow.sources import payloads as pl
 from barflow.sources.storage import (
     cut_lineage,
     file_fingerprint,
+    fingerprint,
+    has_version,
     publish,
     read_published,
     shared_dir,
@@ -24,8 +26,8 @@ from barflow.sources.storage import (
 from barflow.sources.tables import BARS_SCHEMA, read_daily_bars, read_quote_payloads, table_path
 
 
-def _work_root(spark: SparkSession, job: str) -> str:
-    return f"{shared_dir(spark)}/barflow/{job}"
+def _work_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    return f"{shared_dir(spark)}/barflow/{job}/{fingerprint(data_dir)}"
 
 
 def parse_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +48,21 @@ def write_bars(bars: DataFrame, root: str, tag: str) -> bool:
     return True
 
 
-def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bar table from the landed responses. Failed attempts go to their
-    own quarantine table; the bar table is published only when it has rows."""
+def ingest_payloads(spark: SparkSession, data_dir: str,
+                    symbols: list[str] | None = None) -> DataFrame:
+    """Typed bar table from the landed responses, of all symbols or of those
+    given. Failed attempts go to their own quarantine table; the bar table is
+    published only when it has rows."""
     source = table_path(data_dir, "quote_payloads")
     tag = file_fingerprint(spark, source)
     payloads = read_quote_payloads(spark, data_dir)
-    root = _work_root(spark, "ingest")
+    root = _work_root(spark, "ingest", data_dir)
+    if symbols is not None:
+        wanted = sorted({s.strip().upper() for s in symbols})
+        payloads = payloads.where(pl.requested_symbol("symbol").isin(wanted))
+        root, tag = f"{root}/{fingerprint(*wanted)}", fingerprint(tag, *wanted)
+    if has_version(spark, f"{root}/bars", tag):
+        return read_published(spark, f"{root}/bars", BARS_SCHEMA)
     publish(pl.payload_failures(payloads), f"{root}/failures", tag)
     bars = pl.ingest_payloads(payloads)
     if not write_bars(bars, f"{root}/bars", tag):
@@ -63,7 +73,7 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of fetch attempts that yield no bars, stored apart from bars."""
     source = table_path(data_dir, "quote_payloads")
-    root = f"{_work_root(spark, 'ingest')}/failures"
+    root = f"{_work_root(spark, 'ingest', data_dir)}/failures"
     publish(pl.payload_failures(read_quote_payloads(spark, data_dir)), root,
             file_fingerprint(spark, source))
     return read_published(spark, root)
@@ -72,7 +82,7 @@ def payload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable values inside good responses, stored apart from the bar table."""
     source = table_path(data_dir, "quote_payloads")
-    root = f"{_work_root(spark, 'ingest')}/value_errors"
+    root = f"{_work_root(spark, 'ingest', data_dir)}/value_errors"
     publish(pl.quote_value_errors(read_quote_payloads(spark, data_dir)), root,
             file_fingerprint(spark, source))
     return read_published(spark, root)

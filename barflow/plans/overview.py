@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barflow.operators import rankings as rk
 from barflow.operators.indicators import pct_return as add_pct_return
 from barflow.plans.analysis import analysis_from, canonical_from
-from barflow.sources.storage import dataset_size as stored_size, publish, shared_dir, fingerprint
-from barflow.sources.tables import read_tickers, table_path
+from barflow.plans.refresh import store_analysis
+from barflow.sources.storage import dataset_size as stored_size
+from barflow.sources.tables import read_tickers
 
 
 def per_symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +100,9 @@ def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored size of the analysis table's data files, in MiB: the table is
-    written to the shared folder and its data files are measured."""
-    root = f"{shared_dir(spark)}/barflow/analysis_size"
-    tag = fingerprint(table_path(data_dir, "daily_bars"))
-    path = publish(analysis_from(spark, data_dir), root, tag)
-    return stored_size(spark, path)
+    """Stored size of the analysis table's data files, in MiB, after bringing
+    the table up to date with the feed."""
+    return stored_size(spark, store_analysis(spark, data_dir))
 
 
 # Percentiles reported for risk summaries.

@@ -14,6 +14,8 @@ from barflow.plans.analysis import analysis_from, canonical_from
 from barflow.sources.storage import (
     cut_lineage,
     file_fingerprint,
+    fingerprint,
+    has_version,
     publish,
     read_published,
     shared_dir,
@@ -24,22 +26,22 @@ from barflow.sources.tables import read_daily_bars, read_tickers, table_path
 def merge_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical bar table, published in the shared folder. Merging the same
     feed again finds the version for that input complete and writes nothing."""
-    root = f"{shared_dir(spark)}/barflow/canonical_bars"
+    root = f"{shared_dir(spark)}/barflow/canonical_bars/{fingerprint(data_dir)}"
     tag = file_fingerprint(spark, table_path(data_dir, "daily_bars"))
-    publish(canonical_from(spark, data_dir), root, tag)
-    return read_published(spark, root)
+    return spark.read.parquet(publish(canonical_from(spark, data_dir), root, tag))
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical bars breaking a price rule, stored apart from the clean bars
     (both tables are published); returns the quarantined rows."""
-    root = f"{shared_dir(spark)}/barflow/validated_bars"
+    root = f"{shared_dir(spark)}/barflow/validated_bars/{fingerprint(data_dir)}"
     tag = file_fingerprint(spark, table_path(data_dir, "daily_bars"))
-    # Validated once into a stage table; both published tables read from it.
-    checked = cut_lineage(q.validate(canonical_from(spark, data_dir)))
-    publish(checked.where(F.col("rule").isNotNull()).select("symbol", "trade_date", "rule"),
-            f"{root}/quarantine", tag)
-    publish(checked.where(F.col("rule").isNull()).drop("rule"), f"{root}/clean", tag)
+    if not (has_version(spark, f"{root}/quarantine", tag) and has_version(spark, f"{root}/clean", tag)):
+        # Validated once into a stage table; both published tables read from it.
+        checked = cut_lineage(q.validate(canonical_from(spark, data_dir)))
+        publish(checked.where(F.col("rule").isNotNull()).select("symbol", "trade_date", "rule"),
+                f"{root}/quarantine", tag)
+        publish(checked.where(F.col("rule").isNull()).drop("rule"), f"{root}/clean", tag)
     return read_published(spark, f"{root}/quarantine")
 
 

@@ -8,6 +8,8 @@ session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +49,16 @@ def default_as_of(spark: SparkSession, data_dir: str) -> Column:
     return newest.select(F.timestamp_micros(micros)).scalar()
 
 
-def recent_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent_buys(analysis_from(spark, data_dir), default_as_of(spark, data_dir))
+def recent_entries(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                   days: int = 15, k: int | None = 10) -> DataFrame:
+    """The newest ``k`` Buy rows of the ``days`` before ``as_of``."""
+    moment = F.lit(as_of) if as_of is not None else default_as_of(spark, data_dir)
+    return recent_buys(analysis_from(spark, data_dir), moment, days, k)
 
 
-def recent_entries_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent_buys(analysis_from(spark, data_dir), default_as_of(spark, data_dir), k=None)
+def recent_entries_all(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
+                       days: int = 15) -> DataFrame:
+    return recent_entries(spark, data_dir, as_of, days, k=None)
 
 
 def serve_recent_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -93,8 +99,7 @@ def serve_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reqs = backtest_requests(read_report_requests(spark, data_dir))
     params = ["symbol", "start_date", "end_date", "tm", "sm"]
-    distinct = reqs.select(*params).distinct().withColumn(
-        "param_id", F.xxhash64(*params))
+    distinct = reqs.groupBy(*params).agg(F.min("request_id").alias("param_id"))
     series = distinct.withColumnRenamed("param_id", "request_id")
     rows = rows_for_requests(series, analysis_from(spark, data_dir), ["tm", "sm"])
     keys = ["request_id", "symbol"]

@@ -566,5 +566,5 @@ STREAM_BUY_ALERTS_SQL = "WITH " + ANALYSIS_CTE + """
 SELECT symbol, trade_date, close, atr, target, stop_loss FROM analysis WHERE signal = 'Buy'"""
 
 SIGNAL_POINTS_SQL = "WITH " + ANALYSIS_CTE + """
-SELECT symbol, trade_date, close, signal FROM analysis WHERE signal IN ('Buy', 'Sell')
+SELECT symbol, trade_date, close, signal FROM analysis
 ORDER BY symbol, trade_date DESC"""

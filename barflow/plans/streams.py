@@ -18,25 +18,25 @@ def _root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_dir(spark)}/barflow/streams/{job}/{fingerprint(data_dir)}"
 
 
-def stream_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bars_upsert(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     root = _root(spark, "bars_upsert", data_dir)
-    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet", with_analysis=False)
+    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet", files_per_batch=files_per_batch, with_analysis=False)
     return up.current_bars(spark, f"{root}/bars")
 
 
-def stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_analysis(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     root = _root(spark, "analysis", data_dir)
-    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet")
+    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet", files_per_batch=files_per_batch)
     return up.current_analysis(spark, f"{root}/analysis")
 
 
-def stream_buy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buy_alerts(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     root = _root(spark, "analysis", data_dir)
-    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet")
+    up.run_bar_stream(spark, data_dir, root, glob="daily_bars*.parquet", files_per_batch=files_per_batch)
     return up.current_alerts(spark, f"{root}/alerts")
 
 
-def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payload_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     root = _root(spark, "payload_ingest", data_dir)
-    up.run_payload_stream(spark, data_dir, root, glob="quote_payloads*.parquet")
+    up.run_payload_stream(spark, data_dir, root, glob="quote_payloads*.parquet", files_per_batch=files_per_batch)
     return up.current_payload_bars(spark, root)

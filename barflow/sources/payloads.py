@@ -45,10 +45,12 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     # The parsed body comes out of a one-row generator: Catalyst never inlines
     # a generator's output into later filters, so each body is parsed once
     # (a pushed-down filter would otherwise re-parse it once per reference).
-    body = F.struct(F.try_parse_json(F.col("payload")).alias("_body"))
+    # The body is parsed as the only element of an array, because the parser
+    # ignores whatever follows the end of a value.
+    body = F.struct(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).alias("_body"))
     parsed = payloads.select("*", F.inline(F.array(body)))
-    series = F.expr(f"try_variant_get(_body, \"{_path(SERIES_KEY)}\", 'map<string,variant>')")
-    top = F.expr("try_variant_get(_body, '$', 'map<string,variant>')")
+    series = F.expr(f"try_variant_get(_body, \"{_path(SERIES_KEY).replace('$', '$[0]', 1)}\", 'map<string,variant>')")
+    top = F.expr("try_variant_get(_body, '$[0]', 'map<string,variant>')")
     parsed = parsed.withColumn("series", series).withColumn("_top", top)
     has_series = F.col("series").isNotNull() & (F.size("series") > 0)
     has_message = F.col("_top").isNotNull() & F.exists(
@@ -59,7 +61,8 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.lit("http_error"))
         .when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.col("_body").isNull(), F.lit("invalid_json"))
+        .when(F.col("_body").isNull() | F.expr("try_variant_get(_body, '$[1]', 'variant') is not null"),
+              F.lit("invalid_json"))
         .when(has_series, F.lit(None).cast("string"))
         .when(has_message, F.lit("provider_message"))
         .otherwise(F.lit("no_series"))

@@ -90,6 +90,12 @@ def publish(df: DataFrame, root: str, tag: str) -> str:
     return path
 
 
+def has_version(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether the current version of the table at ``root`` carries ``tag``."""
+    cur = current_version(spark, root)
+    return cur is not None and cur[1] == tag
+
+
 def read_published(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The current complete version of a published table."""
     cur = current_version(spark, root)
@@ -107,14 +113,12 @@ def fingerprint(*parts: str) -> str:
 
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Tag of a file or folder from its listing: names, sizes and modification
-    times, so a changed input gives a new tag."""
-    fs, p = _fs(spark, path)
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return fingerprint(*sorted(parts))
+    times, so a changed input gives a new tag. The listing is a DataFrame,
+    reduced on the executors; file contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h"), "length").agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor("h")).first()
+    return fingerprint(*map(str, seen))
 
 
 def dataset_size(spark: SparkSession, path: str) -> DataFrame:

@@ -100,9 +100,8 @@ def current_alerts(spark: SparkSession, changes_root: str) -> DataFrame:
 def bar_feed_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                     files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(DAILY_BARS_SCHEMA)
-            .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(f"{source_dir}/{glob}"))
 
 
 def latest_per_session(feed: DataFrame) -> DataFrame:
@@ -113,7 +112,8 @@ def latest_per_session(feed: DataFrame) -> DataFrame:
 
 def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str = "*.parquet",
                    files_per_batch: int = 1, with_analysis: bool = True) -> None:
-    """Process every landed file under ``source_dir`` and stop.
+    """Process every landed file that matches ``glob`` under ``source_dir``, or
+    lies in a folder that does, and stop.
 
     ``root`` holds the checkpoint and the change folders of the bar table
     (``bars``), and with ``with_analysis`` of the analysis table
@@ -178,9 +178,8 @@ def run_payload_stream(spark: SparkSession, source_dir: str, root: str,
     store and write their changes per batch.
     """
     source = (spark.readStream.schema(QUOTE_PAYLOADS_SCHEMA)
-              .option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+                .option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{source_dir}/{glob}"))
     failures = (pl.payload_failures(source).writeStream.format("parquet")
                 .option("checkpointLocation", f"{root}/checkpoint_quarantine")
                 .option("path", f"{root}/quarantine")
