@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barflow.functions import percent_text
 from barflow.operators import backtest as bt
 from barflow.plans.analysis import analysis_from
+from barflow.sources.tables import read_tickers
 
 TRADE_COLUMNS = ["symbol", "entry_date", "entry_price", "target", "stop", "exit_date",
                  "outcome", "trade_return"]
@@ -88,3 +89,12 @@ def backtest_universe_metrics(spark: SparkSession, data_dir: str, **params) -> D
     led = backtest_ledger(spark, data_dir, **params)
     agg = led.agg(F.count_distinct("symbol").alias("symbols"), *bt.metric_aggs())
     return bt.finish_metrics(agg, ["symbols"])
+
+
+def backtest_by_sector(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Metrics pooled over the ledger rows of each sector's symbols; symbols
+    without a known sector form a group of their own."""
+    sectors = read_tickers(spark, data_dir).select("symbol", "sector")
+    led = backtest_ledger(spark, data_dir, **params).join(sectors, "symbol", "left")
+    agg = led.groupBy("sector").agg(F.count_distinct("symbol").alias("symbols"), *bt.metric_aggs())
+    return bt.finish_metrics(agg, ["sector", "symbols"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barflow.functions import date_epoch_micros
 from barflow.operators import backtest as bt
 from barflow.plans.analysis import analysis_from
-from barflow.plans.history import rows_for_requests, same_params
+from barflow.plans.history import TIMEFRAMES, rows_for_requests, same_params
 from barflow.sources.payloads import requested_symbol
 from barflow.sources.tables import read_daily_bars, read_report_requests
 
@@ -110,3 +110,32 @@ def serve_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.join(result, "param_id").select(
         "request_id", "symbol", "total_trades", "win_trades", "loss_trades", "win_rate",
         "avg_win", "avg_loss", "profit_factor", "total_return", "avg_trade_return")
+
+
+def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history and backtest requests that give no rows, with the first
+    reason that applies.
+
+    Whether a range holds a bar is answered by the first session at or after its
+    start. That session is looked up once per symbol and start date, whose number
+    the calendar bounds, so a popular symbol never meets all of its requests.
+    """
+    start = F.coalesce("start_date", F.lit("0001-01-01").cast("date"))
+    reqs = read_report_requests(spark, data_dir).where(F.col("section").isin("history", "backtest")).select(
+        "request_id", "section", requested_symbol("symbol").alias("symbol"), start.alias("start"),
+        "start_date", "end_date", F.coalesce(F.lower("timeframe"), F.lit("daily")).alias("timeframe"))
+    bars = read_daily_bars(spark, data_dir).select("symbol", F.col("trade_date").alias("start"), F.lit(1).alias("bar")).distinct()
+    asked = reqs.where(F.col("symbol").isNotNull()).select("symbol", "start", F.lit(0).alias("bar")).distinct()
+    ahead = Window.partitionBy("symbol").orderBy("start", "bar").rowsBetween(0, Window.unboundedFollowing)
+    whole = Window.partitionBy("symbol")
+    first = bars.unionByName(asked).select(
+        "symbol", "start", "bar", F.min(F.when(F.col("bar") == 1, F.col("start"))).over(ahead).alias("next"),
+        F.max("bar").over(whole).alias("known")).where("bar = 0").drop("bar")
+    reason = (
+        F.when(F.coalesce("known", F.lit(0)) == 0, "unknown_symbol")
+        .when(F.col("start_date") > F.col("end_date"), "start_after_end")
+        .when((F.col("section") == "history") & ~F.col("timeframe").isin(*TIMEFRAMES), "unknown_timeframe")
+        .when(F.col("next").isNull() | (F.col("next") > F.col("end_date")), "no_bars_in_range")
+    )
+    return reqs.join(first, ["symbol", "start"], "left").select(
+        "request_id", "section", "symbol", reason.alias("reason")).where("reason is not null")

@@ -9,7 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import finite_double
-from barflow.plans import history, overview, quality, recent, streams
+from barflow.plans import backtests, history, overview, quality, recent, streams
 from barflow.sources import payloads
 from barflow.sources.tables import QUOTE_PAYLOADS_SCHEMA
 
@@ -62,3 +62,21 @@ def test_only_plain_numbers_are_numbers(spark, text, value):
 def test_text_after_the_json_is_invalid(spark, body, reason):
     row = (1, "QVXT", dt.datetime(2024, 1, 1), "full", 1, 200, body)
     assert payloads.classify_payloads(spark.createDataFrame([row], QUOTE_PAYLOADS_SCHEMA)).first().reason == reason
+
+
+def test_every_request_is_served_or_rejected(spark):
+    folder = data_dir("sf0.01")
+    asked = spark.read.parquet(f"{folder}/report_requests.parquet").where("section in ('history', 'backtest')")
+    rejected = {r.request_id for r in recent.request_rejections(spark, folder).collect()}
+    served = {r.request_id for f in (history.serve_history_requests, recent.serve_backtest_requests) for r in f(spark, folder).select("request_id").distinct().collect()}
+    assert rejected and not rejected & served
+    assert rejected | served == {r.request_id for r in asked.collect()}
+
+
+def test_sectors_add_up_to_the_universe(spark):
+    names = ["symbols", "total_trades", "win_trades", "loss_trades"]
+    folder = data_dir("sf0.001")
+    whole = backtests.backtest_universe_metrics(spark, folder).first()
+    parts = backtests.backtest_by_sector(spark, folder).collect()
+    assert len(parts) > 1 and all(sum(p[n] for p in parts) == whole[n] for n in names)
+    assert sum(p.total_return for p in parts) == pytest.approx(whole.total_return)
