@@ -6,9 +6,11 @@ lines that share any two of the four are candidates, which finds almost every
 pair as similar as ``SIMILARITY``. Candidates are verified by their exact
 Jaccard similarity, linked, and of each connected component one line stays.
 
-Equal lines are one line from the start. Within a bucket every line is compared
-with the bucket's first; only lines unlike it are compared with all the others,
-so a large bucket of similar lines never becomes all of its pairs.
+Equal lines are one line from the start. Within a bucket every line is first
+compared with one head, and the links found are joined to groups. Only lines still
+apart from their head's group are then held against the rest of the bucket, and
+only pairs pass whose shingle counts and marks allow the similarity, so a large
+bucket of similar lines never becomes all of its pairs.
 """
 
 from __future__ import annotations
@@ -47,31 +49,65 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.withColumn("near", common >= similarity * (F.size("x") + F.size("y") - common)).drop("x", "y")
 
 
-def similar_lines(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between different lines.
+def _marks(grams: Column) -> list[Column]:
+    """256 bits, each telling whether an odd number of shingles falls on it.
+    Two sets differ in at least as many shingles as their marks differ in bits."""
+    bit = lambda found, h: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))
+    part = lambda i: F.filter(grams, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == i)
+    return [F.aggregate(part(i), F.lit(0).cast("long"), bit).alias(f"m{i}") for i in range(4)]
+
+
+def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``line, root`` for the lines that are linked to others, where ``root``
+    stands for all lines that links reach.
 
     ``lines`` has each distinct line's hash and sketch, ``texts`` hash and text
     of every line, repeated or not.
     """
     keyed = cut_lineage(lines.select("line", F.explode(_buckets(F.col("sketch"))).alias("key")))
-    heads = keyed.groupBy("key").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = cut_lineage(keyed.join(cut_lineage(heads.select("key", "head")), "key"))
+    # The head is as good as random for each key, so a line meets several heads.
+    mixed = F.col("line").bitwiseXOR(F.col("key"))
+    heads = keyed.groupBy("key").agg(F.min(mixed).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    heads = cut_lineage(heads.select("key", F.col("least").bitwiseXOR(F.col("key")).alias("head")))
+    met = cut_lineage(keyed.join(heads, "key"))
     sets = cut_lineage(
         texts.join(met.select("line").distinct(), "line", "left_semi")
         .groupBy("line").agg(F.first("text").alias("text"))
         .select("line", shingles(F.col("text")).alias("grams"))
     )
-    to_head = met.where("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b")).distinct()
-    checked = cut_lineage(_similar(to_head, sets, similarity))
-    unlike = cut_lineage(
-        met.join(checked.where("not near").select(F.col("a").alias("head"), F.col("b").alias("line")), ["head", "line"])
-        .select("key", F.col("line").alias("a"))
+    to_head = met.where("line <> head").select(F.least("head", "line").alias("a"), F.greatest("head", "line").alias("b")).distinct()
+    near = cut_lineage(components(_similar(to_head, sets, similarity).where("near")))
+
+    # Whatever a bucket still holds apart from its head's group is compared with
+    # all other groups of the bucket.
+    root = lambda name: near.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    placed = cut_lineage(
+        met.join(root("line"), "line", "left").join(root("head"), "head", "left")
+        .select("key", "head", "line", F.coalesce("line_root", "line").alias("root"), F.coalesce("head_root", "head").alias("head_root"))
+    )
+    apart = placed.where("root <> head_root")
+    open_keys = cut_lineage(apart.select("key").distinct())
+    marked = cut_lineage(
+        placed.join(open_keys, "key", "left_semi").join(sets.select("line", F.size("grams").alias("n"), *_marks(F.col("grams"))), "line")
     )
-    rest = (
-        unlike.join(met.select("key", "head", F.col("line").alias("b")), "key").where("a <> b and b <> head")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    one, other = marked.where("root <> head_root").alias("x"), marked.where("line <> head").alias("y")
+    differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(4)), F.lit(0))
+    most = (1 - similarity) / (1 + similarity) * (F.col("x.n") + F.col("y.n"))
+    possible = (
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (differ <= most + 1e-6)
+        & ((F.col("y.root") == F.col("y.head_root")) | (F.col("x.line") < F.col("y.line")))
+    )
+    rest = one.join(other, possible).select(
+        F.col("x.line").alias("a"), F.col("y.line").alias("b"), F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root")
+    ).distinct()
+    joined = components(_similar(rest, sets, similarity).where("near"), "a_root", "b_root")
+    joined = cut_lineage(joined)
+    nodes = near.select(F.col("node").alias("line"), F.col("root").alias("near_root"))
+    return (
+        nodes.unionByName(joined.select(F.col("node").alias("line"), F.col("node").alias("near_root")))
+        .join(joined.select(F.col("node").alias("near_root"), "root"), "near_root", "left")
+        .select("line", F.coalesce("root", "near_root").alias("root"))
     )
-    return checked.where("near").select("a", "b").unionByName(_similar(rest, sets, similarity).where("near").select("a", "b"))
 
 
 def drop_similar_lines(
@@ -94,10 +130,8 @@ def drop_similar_lines(
     )
     # Equal lines have equal sketches, so any of them will do.
     distinct = cut_lineage(seen.groupBy("line").agg(F.first("sketch").alias("sketch"), F.min(F.struct(key, "place")).alias("at"), F.count(F.lit(1)).alias("n")))
-    links = similar_lines(distinct.select("line", "sketch"), lines.select("line", "text"), similarity)
-    roots = distinct.join(components(links), distinct.line == F.col("node"), "left").select(
-        "line", "at", "n", F.coalesce("root", "line").alias("root")
-    )
+    linked = similar_groups(distinct.select("line", "sketch"), lines.select("line", "text"), similarity)
+    roots = distinct.join(linked, "line", "left").select("line", "at", "n", F.coalesce("root", "line").alias("root"))
     roots = cut_lineage(roots)
     first = roots.groupBy("root").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = cut_lineage(roots.join(first.select("root", "first"), "root").select("line", "first"))

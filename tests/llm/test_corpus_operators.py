@@ -127,6 +127,19 @@ def test_one_of_each_group_of_similar_lines_stays(spark, empty):
     assert fuzzy_lines.drop_similar_lines(empty).count() == 0
 
 
+def test_lines_of_a_large_group_are_linked_as_all_pairs_are(spark):
+    base, rnd = prose(5, 60).split(), random.Random(4)
+    edited = lambda k: " ".join("new" + str(rnd.random())[2:8] if i in at else w for at in [rnd.sample(range(60), k)] for i, w in enumerate(base))
+    lines = sorted({edited(i % 7) for i in range(240)})
+    sets = [set(re.findall(fuzzy_lines.SHINGLE, x)) for x in lines]
+    near = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    want = groups(range(len(lines)), near)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {i for i, r in by_id(fuzzy_lines.drop_similar_lines(rows)).items() if not r.n_removed}
+    first = {i for i in want if want[i] == i}
+    assert first <= kept and len(kept - first) <= 0.05 * len(first) and len(first) < len(lines) / 2
+
+
 def test_vectors_link_exactly_as_all_pairs_do(spark):
     rnd = np.random.default_rng(2)
     base = rnd.normal(size=(1500, 16))
