@@ -23,7 +23,13 @@ from barflow.sources.storage import (
     read_published,
     shared_dir,
 )
-from barflow.sources.tables import BARS_SCHEMA, read_daily_bars, read_quote_payloads, table_path
+from barflow.sources.tables import (
+    BARS_SCHEMA,
+    read_daily_bars,
+    read_quote_payloads,
+    read_tickers,
+    table_path,
+)
 
 
 def _work_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -116,3 +122,30 @@ def payload_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     volume_differs = ~F.col("payload_volume").eqNullSafe(F.col("feed_volume"))
     return both.where(relative_differs("payload_close", "feed_close") | volume_differs).select(
         "symbol", "trade_date", "payload_close", "feed_close", "payload_volume", "feed_volume")
+
+
+#: A compact response covers this many sessions.
+COMPACT_SESSIONS = 100
+
+
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next ingest should ask for each tracked symbol: its full history,
+    a compact response or nothing, by the sessions missing since its last bar.
+
+    The calendar bounds the number of sessions, so they are broadcast.
+    """
+    held = ingest_payloads(spark, data_dir).groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
+    sessions = read_daily_bars(spark, data_dir).where(F.weekday("trade_date") < 5).select(
+        F.col("trade_date").alias("session")).distinct()
+    missing = (
+        F.when(F.col("last_date").isNull(), F.col("session") >= F.col("listed_on"))
+        .otherwise(F.col("session") > F.col("last_date"))
+        & (F.col("delisted_on").isNull() | (F.col("session") <= F.col("delisted_on"))))
+    tracked = read_tickers(spark, data_dir).where("tracked").select("symbol", "listed_on", "delisted_on")
+    behind = tracked.join(held, "symbol", "left").join(F.broadcast(sessions), missing, "left").groupBy(
+        "symbol", "last_date").agg(F.count("session").alias("sessions_behind"))
+    size = (
+        F.when(F.col("sessions_behind") == 0, "none")
+        .when(F.col("last_date").isNotNull() & (F.col("sessions_behind") <= COMPACT_SESSIONS), "compact")
+        .otherwise("full"))
+    return behind.withColumn("output_size", size)

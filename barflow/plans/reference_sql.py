@@ -21,7 +21,7 @@ canonical AS (
 )"""
 
 # Indicators over canonical bars, then signal, levels and setup return.
-ANALYSIS_CTE = CANONICAL_CTE + """,
+ANALYSIS_STEPS = """,
 l1 AS (
   SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM canonical
 ),
@@ -65,6 +65,8 @@ analysis AS (
   FROM l5
 )"""
 
+ANALYSIS_CTE = CANONICAL_CTE + ANALYSIS_STEPS
+
 # Report return from the forward-filled close, over canonical bars.
 RETURNS_CTE = """,
 filled AS (
@@ -568,3 +570,77 @@ SELECT symbol, trade_date, close, atr, target, stop_loss FROM analysis WHERE sig
 SIGNAL_POINTS_SQL = "WITH " + ANALYSIS_CTE + """
 SELECT symbol, trade_date, close, signal FROM analysis
 ORDER BY symbol, trade_date DESC"""
+
+# The analysis steps over bars restated for the current split notices.
+ADJUSTED_CTE = "unadjusted AS (WITH " + CANONICAL_CTE + """ SELECT * FROM canonical),
+notices AS (
+  SELECT symbol, ex_date, ratio FROM splits
+  QUALIFY row_number() OVER (PARTITION BY symbol, ex_date ORDER BY announced_at DESC, split_id DESC) = 1
+),
+counted AS (
+  SELECT n.* FROM notices n JOIN (SELECT symbol, max(trade_date) AS last_bar FROM unadjusted GROUP BY symbol) b
+    ON n.symbol = b.symbol AND n.ex_date <= b.last_bar
+  WHERE isfinite(n.ratio) AND n.ratio > 0
+),
+factors AS (
+  SELECT u.symbol, u.trade_date,
+         coalesce(product(c.ratio) FILTER (WHERE c.ex_date > u.trade_date), 1) AS factor,
+         max(c.ratio) FILTER (WHERE c.ex_date = u.trade_date) AS today
+  FROM unadjusted u LEFT JOIN counted c ON c.symbol = u.symbol
+  GROUP BY u.symbol, u.trade_date
+),
+canonical AS (
+  SELECT symbol, trade_date, factor, open / factor / coalesce(today, 1) AS open, low / factor AS low, close / factor AS close,
+         CASE WHEN today IS NULL THEN high / factor
+              WHEN high / today < close THEN close / factor ELSE high / factor / today END AS high,
+         volume * factor AS volume
+  FROM unadjusted JOIN factors USING (symbol, trade_date)
+)""" + ANALYSIS_STEPS + """,
+priced AS (
+  SELECT *, last_value(CASE WHEN close > 0 THEN close END IGNORE NULLS) OVER (
+              PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM analysis
+)"""
+
+SPLIT_ADJUSTED_ANALYSIS_SQL = "WITH " + ADJUSTED_CTE + """
+SELECT symbol, trade_date, low, high, open, close, sma_21, sma_80, signal, daily_return, atr, rsi,
+       target, stop_loss, setup_return, factor FROM analysis"""
+
+SYMBOL_DRAWDOWN_SQL = "WITH " + ADJUSTED_CTE + """,
+pairs AS (
+  SELECT a.symbol, a.trade_date AS peak_date, b.trade_date AS trough_date, 1 - b.price / a.price AS fall
+  FROM priced a JOIN priced b ON a.symbol = b.symbol AND a.trade_date < b.trade_date AND b.price < a.price * (1 - 1e-9)
+),
+deepest AS (SELECT symbol, max(fall) AS fall FROM pairs GROUP BY symbol),
+first_pair AS (
+  SELECT p.symbol, p.peak_date, p.trough_date FROM pairs p JOIN deepest d ON p.symbol = d.symbol AND p.fall >= d.fall * (1 - 1e-9)
+  QUALIFY row_number() OVER (PARTITION BY p.symbol ORDER BY p.trough_date, p.peak_date) = 1
+)
+SELECT s.symbol, CASE WHEN s.prices > 0 THEN 100 * coalesce(d.fall, 0) END AS drawdown_pct, f.peak_date, f.trough_date
+FROM (SELECT symbol, count(price) AS prices FROM priced GROUP BY symbol) s
+LEFT JOIN deepest d USING (symbol) LEFT JOIN first_pair f USING (symbol)"""
+
+SIGNAL_FORWARD_RETURNS_SQL = "WITH " + ADJUSTED_CTE + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n FROM priced),
+changes AS (
+  SELECT a.signal, h.horizon, b.price / a.price - 1 AS change
+  FROM numbered a CROSS JOIN (VALUES (1), (5), (21), (80)) h(horizon)
+  JOIN numbered b ON b.symbol = a.symbol AND b.n = a.n + h.horizon
+  WHERE a.price IS NOT NULL
+)
+SELECT coalesce(signal, 'All') AS signal, horizon, count(*) AS observations, avg(change) AS mean_return,
+       100.0 * count(*) FILTER (WHERE change > 1e-9) / count(*) AS up_pct
+FROM changes GROUP BY GROUPING SETS ((signal, horizon), (horizon))"""
+
+FETCH_PLAN_SQL = "WITH held AS (" + INGEST_PAYLOADS_SQL + """),
+last_held AS (SELECT symbol, max(trade_date) AS last_date FROM held GROUP BY symbol),
+behind AS (
+  SELECT t.symbol, h.last_date,
+         (SELECT count(DISTINCT b.trade_date) FROM daily_bars b
+          WHERE isodow(b.trade_date) <= 5 AND b.trade_date <= coalesce(t.delisted_on, DATE '9999-12-31')
+            AND b.trade_date >= coalesce(h.last_date + 1, t.listed_on)) AS sessions_behind
+  FROM tickers t LEFT JOIN last_held h USING (symbol) WHERE t.tracked
+)
+SELECT *, CASE WHEN sessions_behind = 0 THEN 'none'
+               WHEN last_date IS NOT NULL AND sessions_behind <= 100 THEN 'compact' ELSE 'full' END AS output_size
+FROM behind"""

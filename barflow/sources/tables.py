@@ -45,11 +45,17 @@ BARS_SCHEMA = (
     "volume BIGINT"
 )
 
+# Share split notices: the latest notice per (symbol, ex_date) is current.
+SPLITS_SCHEMA = (
+    "split_id BIGINT, symbol STRING, ex_date DATE, ratio DOUBLE, announced_at TIMESTAMP"
+)
+
 SCHEMAS = {
     "daily_bars": DAILY_BARS_SCHEMA,
     "quote_payloads": QUOTE_PAYLOADS_SCHEMA,
     "tickers": TICKERS_SCHEMA,
     "report_requests": REPORT_REQUESTS_SCHEMA,
+    "splits": SPLITS_SCHEMA,
 }
 
 

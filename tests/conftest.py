@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
-LANDED_TABLES = ["daily_bars", "quote_payloads", "tickers", "report_requests"]
+LANDED_TABLES = ["daily_bars", "quote_payloads", "tickers", "report_requests", "splits"]
 
 
 def data_dir(name: str) -> str:

@@ -13,6 +13,7 @@ from barflow.operators.blocks import signal_blocks
 from barflow.operators.indicators import pct_return
 from barflow.operators.resample import resample
 from barflow.operators.signals import analyze, rising_as_text
+from barflow.operators.splits import adjust_bars
 from barflow.plans.ingest import write_bars
 from barflow.plans.recent import recent_buys
 from barflow.sources.payloads import ingest_payloads, payload_failures
@@ -249,3 +250,27 @@ def test_value_errors_list_each_bad_field(spark):
     assert got == [("2024-01-03", "close", "NaN"), ("2024-01-03", "high", None),
                    ("2024-01-03", "low", None), ("2024-01-03", "open", "n/a"),
                    ("2024-01-03", "volume", "12.5"), ("2024-02-30", "date", "2024-02-30")]
+
+
+def test_bars_are_restated_for_current_splits(spark):
+    days = [dt.date(2024, 1, d) for d in range(1, 6)]
+    bars = spark.createDataFrame(
+        [("A", d, 40.0, 44.0, 36.0, 40.0, 100) for d in days[:2]]
+        + [("A", days[2], 40.0, 41.0, 19.0, 30.0, 200)]
+        + [("A", d, 20.0, 22.0, 18.0, 20.0, 200) for d in days[3:]]
+        + [("B", days[0], 5.0, 6.0, 4.0, None, 10)],
+        "symbol string, trade_date date, open double, high double, low double, close double, volume long")
+    at = lambda n: dt.datetime(2023, 12, n)
+    notices = spark.createDataFrame(
+        [(1, "A", days[2], 3.0, at(1)), (2, "A", days[2], 2.0, at(2)), (2, "A", days[2], 2.0, at(2)),
+         (3, "A", days[4], 5.0, at(1)), (4, "A", days[4], None, at(3)),  # withdrawn
+         (5, "A", dt.date(2025, 1, 1), 7.0, at(1)),  # after the last bar
+         (6, "B", days[0], float("nan"), at(1))],
+        "split_id long, symbol string, ex_date date, ratio double, announced_at timestamp")
+    rows = adjust_bars(bars, notices).orderBy("symbol", "trade_date").select(
+        "factor", "open", "high", "low", "close", "volume").collect()
+    assert [tuple(r) for r in rows] == [
+        (2.0, 20.0, 22.0, 18.0, 20.0, 200.0), (2.0, 20.0, 22.0, 18.0, 20.0, 200.0),
+        (1.0, 20.0, 30.0, 19.0, 30.0, 200.0),
+        (1.0, 20.0, 22.0, 18.0, 20.0, 200.0), (1.0, 20.0, 22.0, 18.0, 20.0, 200.0),
+        (1.0, 5.0, 6.0, 4.0, None, 10.0)]
