@@ -89,6 +89,7 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     open_keys = cut_lineage(apart.select("key").distinct())
     marked = cut_lineage(
         placed.join(open_keys, "key", "left_semi").join(sets.select("line", F.size("grams").alias("n"), *_marks(F.col("grams"))), "line")
+        .join(lines.select("line", _buckets(F.col("sketch")).alias("keys")), "line")
     )
     one, other = marked.where("root <> head_root").alias("x"), marked.where("line <> head").alias("y")
     differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(4)), F.lit(0))
@@ -96,6 +97,8 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     possible = (
         (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (differ <= most + 1e-6)
         & ((F.col("y.root") == F.col("y.head_root")) | (F.col("x.line") < F.col("y.line")))
+        # A pair that shares several buckets comes from one of them.
+        & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
     )
     rest = one.join(other, possible).select(
         F.col("x.line").alias("a"), F.col("y.line").alias("b"), F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root")

@@ -130,7 +130,7 @@ def test_one_of_each_group_of_similar_lines_stays(spark, empty):
 def test_lines_of_a_large_group_are_linked_as_all_pairs_are(spark):
     base, rnd = prose(5, 60).split(), random.Random(4)
     edited = lambda k: " ".join("new" + str(rnd.random())[2:8] if i in at else w for at in [rnd.sample(range(60), k)] for i, w in enumerate(base))
-    lines = sorted({edited(i % 7) for i in range(240)})
+    lines = sorted({edited(i % 5) for i in range(240)})
     sets = [set(re.findall(fuzzy_lines.SHINGLE, x)) for x in lines]
     near = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     want = groups(range(len(lines)), near)
