@@ -71,8 +71,8 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     heads = cut_lineage(heads.select("key", F.col("least").bitwiseXOR(F.col("key")).alias("head")))
     met = cut_lineage(keyed.join(heads, "key"))
     sets = cut_lineage(
-        texts.join(met.select("line").distinct(), "line", "left_semi")
-        .groupBy("line").agg(F.first("text").alias("text"))
+        texts.groupBy("line").agg(F.first("text").alias("text"))  # copies of a common line meet before the shuffle
+        .join(met.select("line").distinct(), "line", "left_semi")
         .select("line", shingles(F.col("text")).alias("grams"))
     )
     to_head = met.where("line <> head").select(F.least("head", "line").alias("a"), F.greatest("head", "line").alias("b")).distinct()
