@@ -23,8 +23,11 @@ from barflow.sources.storage import cut_lineage
 WINDOW, GRAM = 200, 32
 #: Texts hashed together; a longer text is hashed alone.
 CHUNK = 1 << 19
-#: The windows of an anchor's runs are dealt by their hash into this many groups.
-PARTS = 16
+#: The windows of an anchor's runs are dealt by their hash into this many parts,
+#: and into as many again for each further ``PART_RUNS`` runs that it has.
+PARTS, PART_RUNS = 16, 1 << 16
+#: Parts of several anchors are compared together, about so many windows at once.
+GROUP_WINDOWS = 1 << 16
 #: The filter for anchors seen twice has this many bits at any corpus size. When
 #: it fills up, more single anchors get through, which costs time, not results.
 FILTER_BITS = 26
@@ -148,7 +151,7 @@ def _candidates(texts: DataFrame, bits: np.ndarray) -> DataFrame:
 
 
 def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each run, dealt into groups by their hash."""
+    """The windows of each run, dealt into its anchor's parts by their hash."""
     for batch in batches:
         for i in range(0, len(batch), 1000):
             part = batch.slice(i, 1000)
@@ -157,13 +160,15 @@ def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = _window_starts(sizes)
             hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8)).all(WINDOW)[at]
             run = np.repeat(np.arange(len(texts)), sizes - WINDOW + 1)
-            dealt = run * PARTS + (hashes % _U(PARTS)).astype(np.int64)
+            parts = part["parts"].to_numpy()
+            most = int(parts.max())
+            dealt = run * most + (hashes % parts.astype(_U)[run]).astype(np.int64)
             order = np.argsort(dealt, kind="stable")
             dealt, place = dealt[order], (at - (np.cumsum(sizes) - sizes)[run])[order]
             first = np.flatnonzero(np.r_[True, dealt[1:] != dealt[:-1]])
-            ends, of = pa.array(np.r_[first, len(dealt)].astype(np.int32)), dealt[first] // PARTS
+            ends, of = pa.array(np.r_[first, len(dealt)].astype(np.int32)), dealt[first] // most
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part["anchor"].to_numpy()[of]), pa.array((dealt[first] % PARTS).astype(np.int32)), pa.array(part["run"].to_numpy()[of]),
+                [pa.array(part["anchor"].to_numpy()[of]), pa.array((dealt[first] % most).astype(np.int32)), pa.array(part["run"].to_numpy()[of]),
                  pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(hashes[order].view(np.int64)))],
                 names=["anchor", "part", "run", "places", "hashes"],
             )
@@ -200,14 +205,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     first and last ones."""
     found = cut_lineage(_candidates(texts, _repeated_anchors(texts)))
     copies = cut_lineage(found.groupBy("run").agg(F.sum("times").alias("copies")))
-    mixed = found.groupBy("anchor").agg(F.min("run").alias("lo"), F.max("run").alias("hi")).where("lo <> hi")
+    mixed = found.groupBy("anchor").agg(F.min("run").alias("lo"), F.max("run").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo <> hi")
+    parts = PARTS * (1 + F.floor(F.col("n") / PART_RUNS))
     apart = cut_lineage(
-        found.where("content is not null").join(cut_lineage(mixed.select("anchor")), "anchor", "left_semi")
-        .groupBy("anchor", "run").agg(F.first("content").alias("content"))
+        found.where("content is not null").join(cut_lineage(mixed.select("anchor", parts.cast("long").alias("parts"))), "anchor")
+        .groupBy("anchor", "run").agg(F.first("content").alias("content"), F.first("parts").alias("parts"))
     )
+    windows = apart.agg(F.sum(F.octet_length("content").cast("long") - (WINDOW - 1))).first()[0] or 0
+    # Many small groups would each cost a call; a few hundred keep all tasks busy.
+    groups = 64 + windows // (PARTS * GROUP_WINDOWS)
     twice = apart.mapInArrow(
         _take_apart, "anchor long, part int, run long, places array<int>, hashes array<long>"
-    ).groupBy("anchor", "part").applyInArrow(lambda group: _compare(group), "run long, places array<int>")
+    ).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"), "part").applyInArrow(lambda group: _compare(group), "run long, places array<int>")
     partly = cut_lineage(
         twice.groupBy("run").agg(F.flatten(F.collect_list("places")).alias("places")).select("run", _as_spans(F.col("places")).alias("spans"))
     )

@@ -90,7 +90,9 @@ def test_tokens_match_the_tokenizer_and_decode_back(spark, docs, texts, empty):
     assert bpe.tokenize(empty, ranks).count() == 0
 
 
-def test_repeated_windows_match_a_count_of_all(docs, texts, empty):
+@pytest.mark.parametrize("part_runs", [1, repeats.PART_RUNS])
+def test_repeated_windows_match_a_count_of_all(docs, texts, empty, monkeypatch, part_runs):
+    monkeypatch.setattr(repeats, "PART_RUNS", part_runs)
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
     found = by_id(repeats.remove_repeats(docs))
