@@ -1,46 +1,33 @@
-"""Streaming upserts with Spark's state store.
-
-Deliveries stream in landing order. A streaming aggregation keyed on the
-session (symbol, trade_date) keeps the current version per key in the
-checkpointed state store (latest ``fetched_at`` wins, whatever order the rows
-arrive in), and in update mode each micro-batch emits only the keys it
-changed. ``foreachBatch`` appends those changes as one folder per batch id,
-overwritten on replay, so a restart after a failure repeats nothing and loses
-nothing. The current table is the latest change per key.
-
-After each bar batch the analysis rows the changes affect are recomputed: a
-changed bar moves its own row and later rows of its symbol (windows reach 80
-rows forward), so every row of an affected symbol from its earliest changed
-session on is rewritten, and Buy alerts are raised or retracted from those
-rows. The recomputation reads a bounded window of recent sessions, not whole
-histories: a row needs at most 80 earlier rows (plus the previous row's
-signal), so a symbol with at least ``CONTEXT_ROWS`` rows in the window before
-its first changed session, or whose whole history lies in the window, is
-recomputed exactly from the window. Only the rare symbol with neither (a long
-gap in its bars) is read in full. A small per-symbol catalog of first session
-dates, republished each batch, tells the two apart.
+"""Streaming upserts without streaming state.
+
+Each micro-batch of deliveries is reduced to one row per session (symbol,
+trade_date), the latest by ``fetched_at``, and written as one folder per batch
+id, overwritten on replay, so a restart after a failure repeats nothing and
+loses nothing. The current table is the latest delivery per session over all
+folders, whatever order they arrived in; nothing is kept in memory between
+batches.
+
+After each bar batch the analysis rows it affects are recomputed from the whole
+history of its symbols: a bar moves its own row and the ``REACH`` rows after it.
+Buy alerts are raised or retracted from those rows. A batch therefore costs a
+read of the bars of its symbols, which many files per batch share.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import nan_to_null
 from barflow.operators.signals import ANALYSIS_COLUMNS, analyze
 from barflow.sources import payloads as pl
-from barflow.sources.storage import current_version, publish, read_published
 from barflow.sources.tables import DAILY_BARS_SCHEMA, QUOTE_PAYLOADS_SCHEMA
 
 KEY = ["symbol", "trade_date"]
 
-# Rows of context kept before a symbol's first changed session: more than the
-# 80 rows of the longest window plus the previous row the signal compares to.
-CONTEXT_ROWS = 100
-# Calendar days read before the earliest changed session of a batch.
-HORIZON_DAYS = 200
+# Later rows that a bar takes part in: 79 through the 80-bar average, and one
+# more whose setup return looks at the signal before it.
+REACH = 80
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 ALERT_COLUMNS = ["symbol", "trade_date", "close", "atr", "target", "stop_loss"]
 
@@ -57,17 +44,17 @@ BAR_CHANGE_SCHEMA = ("symbol STRING, trade_date DATE, open DOUBLE, high DOUBLE,
                      "close DOUBLE, volume BIGINT, fetched_at TIMESTAMP, source STRING")
 
 
-def current_bars(spark: SparkSession, changes_root: str, since=None) -> DataFrame:
-    """The canonical bar table: the latest change per session; with ``since``,
-    only sessions on or after that date (the filter reaches the Parquet scan,
-    so change files holding only older sessions are skipped)."""
-    ch = _read_changes(spark, changes_root, BAR_CHANGE_SCHEMA)
-    if since is not None:
-        ch = ch.where(F.col("trade_date") >= F.lit(since))
+def current_bars(spark: SparkSession, changes_root: str) -> DataFrame:
+    """The canonical bar table: the latest delivery per session."""
+    return _latest_bars(_read_changes(spark, changes_root, BAR_CHANGE_SCHEMA)).drop("batch")
+
+
+def _latest_bars(changes: DataFrame) -> DataFrame:
+    """The latest delivery per session, with the last ``batch`` that held one."""
     latest = F.max_by(F.struct(*BAR_VALUES, "fetched_at", "source"), "fetched_at")
-    return ch.groupBy(*KEY).agg(latest.alias("b")).select(
+    return changes.groupBy(*KEY).agg(latest.alias("b"), F.max("batch").alias("batch")).select(
         *KEY, *[nan_to_null(F.col(f"b.{c}")).alias(c) for c in ["open", "high", "low", "close"]],
-        "b.volume", "b.fetched_at", "b.source")
+        "b.volume", "b.fetched_at", "b.source", "batch")
 
 
 ANALYSIS_CHANGE_SCHEMA = (
@@ -120,48 +107,26 @@ def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str =
     (``analysis``) and the Buy alerts (``alerts``).
     """
     bars_root, analysis_root, alerts_root = f"{root}/bars", f"{root}/analysis", f"{root}/alerts"
-    catalog_root = f"{root}/first_dates"
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(_batch_dir(bars_root, batch_id))
+    def apply(feed: DataFrame, batch_id: int) -> None:
+        latest_per_session(feed).write.mode("overwrite").parquet(_batch_dir(bars_root, batch_id))
         if not with_analysis:
             return
-        session = changes.sparkSession
-        first = (session.read.parquet(_batch_dir(bars_root, batch_id))
-                 .groupBy("symbol").agg(F.min("trade_date").alias("first_changed")))
-        earliest = first.agg(F.min("first_changed")).first()[0]
-        if earliest is None:
-            return
-        catalog = first.select("symbol", F.col("first_changed").alias("first_date"))
-        if current_version(session, catalog_root) is not None:
-            catalog = catalog.unionByName(read_published(session, catalog_root))
-        publish(catalog.groupBy("symbol").agg(F.min("first_date").alias("first_date")),
-                catalog_root, f"batch{batch_id}")
-        catalog = read_published(session, catalog_root)
-
-        horizon = earliest - dt.timedelta(days=HORIZON_DAYS)
-        recent = current_bars(session, bars_root, since=horizon).join(
-            first.select("symbol"), "symbol", "left_semi")
-        context = recent.join(first, "symbol").groupBy("symbol", "first_changed").agg(
-            F.count_if(F.col("trade_date") < F.col("first_changed")).alias("before"))
-        short = context.join(catalog, "symbol").where(
-            (F.col("before") < CONTEXT_ROWS) & (F.col("first_date") < F.lit(horizon)))
-        if short.isEmpty():
-            bars = recent
-        else:
-            need = short.select("symbol")
-            bars = recent.join(need, "symbol", "left_anti").unionByName(
-                current_bars(session, bars_root).join(need, "symbol", "left_semi"))
-        rows = analyze(bars).join(first, "symbol").where(
-            F.col("trade_date") >= F.col("first_changed")).select(*ANALYSIS_COLUMNS)
+        session = feed.sparkSession
+        changes = _read_changes(session, bars_root, BAR_CHANGE_SCHEMA)
+        touched = changes.where(F.col("batch") == batch_id).select("symbol").distinct()
+        bars = _latest_bars(changes.join(touched, "symbol", "left_semi"))
+        reach = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-REACH, 0)
+        rows = analyze(bars, keep_all=True).withColumn("last_batch", F.max("batch").over(reach)).where(
+            F.col("last_batch") == batch_id).select(*ANALYSIS_COLUMNS)
         rows.write.mode("overwrite").parquet(_batch_dir(analysis_root, batch_id))
         fresh = session.read.parquet(_batch_dir(analysis_root, batch_id))
         fresh.select(*KEY, (F.col("signal") == "Buy").alias("active"), "close", "atr",
                      "target", "stop_loss").write.mode("overwrite").parquet(
             _batch_dir(alerts_root, batch_id))
 
-    query = (latest_per_session(bar_feed_stream(spark, source_dir, glob, files_per_batch))
-             .writeStream.outputMode("update")
+    query = (bar_feed_stream(spark, source_dir, glob, files_per_batch)
+             .writeStream
              .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(apply)
              .trigger(availableNow=True)
@@ -174,8 +139,7 @@ def run_payload_stream(spark: SparkSession, source_dir: str, root: str,
     """Ingest landed quote responses continuously and stop when caught up.
 
     Failed attempts go to a quarantine through Spark's exactly-once file sink;
-    bars keep the entry of the latest good response per session in the state
-    store and write their changes per batch.
+    each batch writes the entry of its latest good response per session.
     """
     source = (spark.readStream.schema(QUOTE_PAYLOADS_SCHEMA)
                 .option("maxFilesPerTrigger", files_per_batch)
@@ -186,17 +150,14 @@ def run_payload_stream(spark: SparkSession, source_dir: str, root: str,
                 .trigger(availableNow=True).start())
     typed = pl.typed_entries(pl.series_entries(pl.classify_payloads(source))).where(
         F.col("trade_date").isNotNull())
-    latest = typed.groupBy(*KEY).agg(F.max_by(
-        F.struct("open", "high", "low", "close", "volume"),
-        F.struct("requested_at", "payload_id")).alias("b"),
-        F.max(F.struct("requested_at", "payload_id")).alias("o"))
-    changes = latest.select(*KEY, "b.*", F.col("o.requested_at").alias("requested_at"),
-                            F.col("o.payload_id").alias("payload_id"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(f"{root}/bars", batch_id))
+    def apply(entries: DataFrame, batch_id: int) -> None:
+        order = F.struct("requested_at", "payload_id")
+        latest = entries.groupBy(*KEY).agg(
+            F.max_by(F.struct("open", "high", "low", "close", "volume"), order).alias("b"), F.max(order).alias("o"))
+        latest.select(*KEY, "b.*", "o.*").write.mode("overwrite").parquet(_batch_dir(f"{root}/bars", batch_id))
 
-    bars = (changes.writeStream.outputMode("update")
+    bars = (typed.writeStream
             .option("checkpointLocation", f"{root}/checkpoint_bars")
             .foreachBatch(apply).trigger(availableNow=True).start())
     failures.awaitTermination()
