@@ -1,10 +1,13 @@
 """Removal of lines that nearly repeat a line seen elsewhere.
 
-A line is the set of its character shingles: the nine characters from the start
-of each word on. Its MinHash sketch is the four smallest shingle hashes, and
-lines that share any two of the four are candidates, which finds almost every
-pair as similar as ``SIMILARITY``. Candidates are verified by their exact
-Jaccard similarity, linked, and of each connected component one line stays.
+A line is the set of its character shingles: the nine characters from every
+position on, or the whole line if it is shorter. Candidates are found on fewer of
+them, those at the start of a word and those past the ninth character of a long
+word or of a text without spaces. The four smallest hashes of these are a line's
+MinHash sketch, and lines that share any two of the four are candidates, which
+finds almost every pair as similar as ``SIMILARITY``. Candidates are verified by
+the exact Jaccard similarity of all their shingles, linked, and of each connected
+component one line stays.
 
 Equal lines are one line from the start. Within a bucket every line is first
 compared with one head, and the links found are joined to groups. Only lines still
@@ -23,38 +26,49 @@ from pyspark.sql import functions as F
 from barflow.llm.components import components
 from barflow.sources.storage import cut_lineage
 
-SHINGLE = r"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{0,8}))"
+SHINGLE = r"(?s)(?=(.{9}|\A.{1,8}\z))."
+#: From a word's start the match skips what its shingle covers of the word, so
+#: that it comes to a place inside a word only past the ninth character.
+SEARCHED = r"(?s)(?=([^\x20\x09-\x0D].{0,8}))(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,9}+|(?=.{9}).)"
 SKETCH = 4
 SIMILARITY = 0.8
+#: Words of 64 bits that mark a line's shingles.
+MARKS = 8
 
 
-def shingles(line: Column) -> Column:
-    """Distinct hashes of a line's character shingles; a blank line has none."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
+def shingles(line: Column, pattern: str = SHINGLE) -> Column:
+    """Hashes of a line's character shingles, repeated ones too."""
+    return F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
+
+
+def _sketch(line: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(shingles(line, SEARCHED))), 1, SKETCH)
 
 
 def _buckets(sketch: Column) -> Column:
-    """One key per pair of sketch values, or the only value's."""
+    """One key per pair of sketch values, and per value where there are at most two."""
     at = lambda i: F.get(sketch, F.lit(i))
     pairs = [F.when(at(j).isNotNull(), F.xxhash64(at(i), at(j))) for i, j in combinations(range(SKETCH), 2)]
-    return F.array_compact(F.array(F.when(F.size(sketch) == 1, at(0)), *pairs))
+    return F.array_compact(F.array(*[F.when(F.size(sketch) <= 2, at(i)) for i in range(2)], *pairs))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs a, b whose shingle sets reach the similarity, with ``near``."""
-    both = pairs.join(sets.select(F.col("line").alias("a"), F.col("grams").alias("x")), "a").join(
-        sets.select(F.col("line").alias("b"), F.col("grams").alias("y")), "b"
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs a, b whose shingle sets reach the similarity."""
+    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(
+        texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"
     )
-    common = F.size(F.array_intersect("x", "y"))
-    return both.withColumn("near", common >= similarity * (F.size("x") + F.size("y") - common)).drop("x", "y")
+    # The array binds both lists of shingles to a name, so that each is computed once.
+    sets = F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")))
+    near = F.exists(sets, lambda s: F.size(F.array_intersect(s.x, s.y)) >= similarity * F.size(F.array_union(s.x, s.y)))
+    return both.where(near).drop("x", "y")
 
 
 def _marks(grams: Column) -> list[Column]:
-    """256 bits, each telling whether an odd number of shingles falls on it.
+    """Bits that each tell whether an odd number of shingles falls on it.
     Two sets differ in at least as many shingles as their marks differ in bits."""
     bit = lambda found, h: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))
-    part = lambda i: F.filter(grams, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == i)
-    return [F.aggregate(part(i), F.lit(0).cast("long"), bit).alias(f"m{i}") for i in range(4)]
+    part = lambda i: F.filter(grams, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(MARKS - 1)) == i)
+    return [F.aggregate(part(i), F.lit(0).cast("long"), bit).alias(f"m{i}") for i in range(MARKS)]
 
 
 def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -70,13 +84,12 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     heads = keyed.groupBy("key").agg(F.min(mixed).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     heads = cut_lineage(heads.select("key", F.col("least").bitwiseXOR(F.col("key")).alias("head")))
     met = cut_lineage(keyed.join(heads, "key"))
-    sets = cut_lineage(
+    texts = cut_lineage(
         texts.groupBy("line").agg(F.first("text").alias("text"))  # copies of a common line meet before the shuffle
         .join(met.select("line").distinct(), "line", "left_semi")
-        .select("line", shingles(F.col("text")).alias("grams"))
     )
     to_head = met.where("line <> head").select(F.least("head", "line").alias("a"), F.greatest("head", "line").alias("b")).distinct()
-    near = cut_lineage(components(_similar(to_head, sets, similarity).where("near")))
+    near = cut_lineage(components(_similar(to_head, texts, similarity)))
 
     # Whatever a bucket still holds apart from its head's group is compared with
     # all other groups of the bucket.
@@ -87,12 +100,17 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     )
     apart = placed.where("root <> head_root")
     open_keys = cut_lineage(apart.select("key").distinct())
+    held = cut_lineage(placed.join(open_keys, "key", "left_semi"))
+    grams = cut_lineage(
+        texts.join(held.select("line").distinct(), "line", "left_semi").select("line", F.array_distinct(shingles(F.col("text"))).alias("grams"))
+        .select("line", F.size("grams").alias("n"), *_marks(F.col("grams")))
+    )
     marked = cut_lineage(
-        placed.join(open_keys, "key", "left_semi").join(sets.select("line", F.size("grams").alias("n"), *_marks(F.col("grams"))), "line")
+        held.join(grams, "line")
         .join(lines.select("line", _buckets(F.col("sketch")).alias("keys")), "line")
     )
     one, other = marked.where("root <> head_root").alias("x"), marked.where("line <> head").alias("y")
-    differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(4)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(MARKS)), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col("x.n") + F.col("y.n"))
     possible = (
         (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (differ <= most + 1e-6)
@@ -103,7 +121,7 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     rest = one.join(other, possible).select(
         F.col("x.line").alias("a"), F.col("y.line").alias("b"), F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root")
     ).distinct()
-    joined = components(_similar(rest, sets, similarity).where("near"), "a_root", "b_root")
+    joined = components(_similar(rest, texts, similarity), "a_root", "b_root")
     joined = cut_lineage(joined)
     nodes = near.select(F.col("node").alias("line"), F.col("root").alias("near_root"))
     return (
@@ -129,7 +147,7 @@ def drop_similar_lines(
         F.col(id_col).alias(key), F.posexplode(F.split(text, "\n")).alias("place", "text")
     ).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(key, "place", "text", F.xxhash64("text").alias("line"))
     seen = cut_lineage(
-        lines.select(key, "place", "line", F.slice(F.sort_array(shingles(F.col("text"))), 1, SKETCH).alias("sketch"))
+        lines.select(key, "place", "line", _sketch(F.col("text")).alias("sketch"))
     )
     # Equal lines have equal sketches, so any of them will do.
     distinct = cut_lineage(seen.groupBy("line").agg(F.first("sketch").alias("sketch"), F.min(F.struct(key, "place")).alias("at"), F.count(F.lit(1)).alias("n")))

@@ -129,13 +129,32 @@ def test_one_of_each_group_of_similar_lines_stays(spark, empty):
     assert fuzzy_lines.drop_similar_lines(empty).count() == 0
 
 
+def similar_lines(lines):
+    """The first line of each line's group, from all pairs."""
+    sets = [{x[i : i + 9] for i in range(max(1, len(x) - 8))} for x in lines]
+    return groups(range(len(lines)), [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])])
+
+
+def test_lines_without_spaces_are_compared_to_their_end(spark):
+    """Made-up addresses, ids and sentences that start alike."""
+    rnd = random.Random(6)
+    han = lambda n: "".join(chr(rnd.randint(0x4E00, 0x9000)) for _ in range(n))
+    start, long = han(9), han(90)
+    lines = ["https://example.org/" + "".join(rnd.choices("abcdefgh/", k=30)) for _ in range(20)]
+    lines += [start + han(n) for n in (1, 2, 12, 30, 60)] + ["𠀀𠀁" * 5 + han(20), "𠀀𠀁" * 5 + han(20)]
+    lines += [long, long + "。", han(1) + long, long[:45] + long[46:], "abcdefgh ijklmnopq", "abcdefgh ijklmnopr", "short", "shore"]
+    want = similar_lines(lines)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = by_id(fuzzy_lines.drop_similar_lines(rows))
+    assert {i for i, r in found.items() if not r.n_removed} == {i for i in want if want[i] == i}
+    assert sum(r.n_removed for r in found.values()) == 4
+
+
 def test_lines_of_a_large_group_are_linked_as_all_pairs_are(spark):
     base, rnd = prose(5, 60).split(), random.Random(4)
     edited = lambda k: " ".join("new" + str(rnd.random())[2:8] if i in at else w for at in [rnd.sample(range(60), k)] for i, w in enumerate(base))
     lines = sorted({edited(i % 5) for i in range(240)})
-    sets = [set(re.findall(fuzzy_lines.SHINGLE, x)) for x in lines]
-    near = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
-    want = groups(range(len(lines)), near)
+    want = similar_lines(lines)
     rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {i for i, r in by_id(fuzzy_lines.drop_similar_lines(rows)).items() if not r.n_removed}
     first = {i for i in want if want[i] == i}
