@@ -162,25 +162,22 @@ def apply_rules(
     """Measure, and judge, every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good documents. Returns
-    ``doc_id, stratum``, the counts, ``base_failed`` and ``kept``. A stratum with
-    too few labels for a guarantee of its own uses the cutoffs of all documents
-    together; without labels only the base rules apply. NULL texts count as
-    empty, a NULL stratum is a stratum, repeated rows each give a row, and other
+    ``doc_id, stratum``, the counts, ``base_failed`` and ``kept``. A rule applies in
+    a stratum only with a cutoff certified on the stratum's own labels, as a cutoff
+    that spares most documents together may reject all good ones of a small stratum;
+    elsewhere only the base rules apply. NULL texts count as empty, a NULL stratum is a stratum, repeated rows each give a row, and other
     columns are not read.
     """
     measured = cut_lineage(measure(docs, id_col, text_col, stratum_col))
     marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"))
     labelled = cut_lineage(measured.join(marks, "doc_id"))
     key = F.coalesce(F.concat(F.lit("="), "stratum"), F.lit(""))
-    own = labelled.withColumn("stratum", key)
-    pooled = labelled.withColumn("stratum", F.lit("*"))
-    cutoffs = cut_lineage(certified_cutoffs(own.unionByName(pooled), limit, error))
+    cutoffs = cut_lineage(certified_cutoffs(labelled.withColumn("stratum", key), limit, error))
     row = [F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"cut_{r}") for r in RULES]
-    overall = cutoffs.where("stratum = '*'").agg(*row).first()
-    per_stratum = cutoffs.where("stratum <> '*'").groupBy("stratum").agg(*row).withColumnRenamed("stratum", "key")
+    per_stratum = cutoffs.groupBy("stratum").agg(*row).withColumnRenamed("stratum", "key")
     judged = measured.withColumn("key", key).join(per_stratum, "key", "left")
     bad = F.col("base_failed")
     for r, share in RULES.items():
         step = F.coalesce(F.ceil(F.expr(f"try_divide({share.replace(' / ', ', ')})") * GRID), F.lit(0))
-        bad = bad | F.coalesce(step > F.coalesce(f"cut_{r}", F.lit(overall[f"cut_{r}"])), F.lit(False))
+        bad = bad | F.coalesce(step > F.col(f"cut_{r}"), F.lit(False))
     return judged.select(*measured.columns, (~bad).alias("kept"))

@@ -220,6 +220,16 @@ def test_rules_spare_good_documents(spark, empty):
     assert rules.apply_rules(empty, labels).count() == 0
 
 
+def test_rules_of_a_large_stratum_do_not_reach_a_small_one(spark):
+    marked = lambda i: " ".join(w + "###" for w in prose(i, 90).split())
+    rows = [(i, marked(i) if i % 10 == 0 else prose(i, 90), "en") for i in range(4000)]
+    rows += [(i, marked(i), lang) for i, lang in [(4001, "xx"), (4002, "xx"), (4003, None)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", ((F.col("doc_id") % 10 != 0) | (F.col("doc_id") > 4000)).cast("int").alias("quality"))
+    lost = {r.doc_id for r in rules.apply_rules(docs, labels).where("not kept").collect()}
+    assert lost == set(range(0, 4000, 10))
+
+
 def test_quality_model_holds_out(spark, docs):
     good, bad = [prose(i, 60) for i in range(300)], [prose(i, 60).upper().replace(" ", "!! ") for i in range(300)]
     model = quality_model.SubwordModel().fit(good[:200] + bad[:200], np.repeat([1, 0], 200))
