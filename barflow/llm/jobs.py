@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, fuzzy_lines, lm, mixing, quality_model, repeats, rules, simhash, vectors
+from barflow.llm import alignment, bpe, fuzzy_lines, lm, mixing, quality_model, repeats, rules, sharding, simhash, vectors
 from barflow.llm.common import fold, table
 
 #: Sources in code-point order weigh these in turn.
@@ -86,3 +86,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.apply_rules(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Each document's shard, place and checksum in a cluster of ``shards``, and the
+    shard it would have with one more, to plan a growth before moving texts."""
+    path = lambda n: sharding.shard_path(F.col("doc_id"), sharding.cluster_of(n))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_number(path(shards)).alias("shard"), sharding.shard_number(path(shards + 1)).alias("grown_shard"), path(shards).alias("path"),
+    )
+    return sharding.number_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "path")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the ids of two tokenizers correspond in every document."""
+    read = lambda name: alignment.read_file(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents"), read("byte_bpe_50k.json"), read("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
