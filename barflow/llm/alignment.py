@@ -15,19 +15,23 @@ their tokens.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Callable, Iterator
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barflow.llm import bpe
 from barflow.sources.storage import cut_lineage
 
-#: Texts aligned together, in bytes; a longer text is a chunk of its own.
-CHUNK_BYTES = 8 << 20
+#: Characters of the texts that are aligned together; a longer text is a chunk of
+#: its own.
+CHUNK_SIZE = 1 << 20
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -47,9 +51,15 @@ def byte_pieces(vocabulary: dict[str, int]) -> list[bytes]:
     return pieces
 
 
-def sentence_pieces(names: list[str]) -> list[bytes]:
-    """Bytes of each id of a sentence-piece vocabulary: U+2581 is a space and
-    ``<0x41>`` a single byte."""
+def sentence_pieces(piece_model: bytes) -> list[bytes]:
+    """Bytes of each id of a sentence-piece model: U+2581 is a space and ``<0x41>``
+    a single byte."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_proto=piece_model)
+    names = [model.id_to_piece(i) for i in range(model.vocab_size())]
+    if any("▁" in n.lstrip("▁") for n in names):
+        raise ValueError("the model has pieces of several words")
     return [bytes([int(n[3:5], 16)]) if len(n) == 6 and n.startswith("<0x") else n.replace("▁", " ").encode() for n in names]
 
 
@@ -59,27 +69,14 @@ def runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
 
 
-class Pieces:
-    """The bytes of every id of a vocabulary, looked up for many ids at once."""
-
-    def __init__(self, pieces: list[bytes]):
-        self.sizes = np.array([len(p) for p in pieces], np.int64)
-        self.data, self.starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(self.sizes) - self.sizes
-
-    def spell(self, ids: np.ndarray) -> np.ndarray:
-        return self.data[runs(self.starts[ids], self.sizes[ids])]
-
-
-def spells(pieces: Pieces, ids: np.ndarray, counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Which texts their tokens spell out byte for byte."""
-    owner = np.repeat(np.arange(len(texts)), counts)
-    right = np.bincount(owner, pieces.sizes[ids], len(texts)) == [len(t) for t in texts]
-    if right.any():
-        spelt = pieces.spell(ids[right[owner]])
-        want = np.frombuffer(b"".join(t for t, ok in zip(texts, right.tolist(), strict=True) if ok), np.uint8)
-        sizes = np.array([len(t) for t, ok in zip(texts, right.tolist(), strict=True) if ok])
-        right[right] = np.bincount(np.repeat(np.arange(len(sizes)), sizes), spelt != want, len(sizes)) == 0
-    return right
+def encode_words(cut: pa.ListArray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts that are cut into words, and how many each text has. Every
+    distinct word is encoded once."""
+    words = cut.flatten().dictionary_encode()
+    ids, sizes = encode(words.dictionary.to_pylist())
+    at = np.asarray(words.indices)
+    ends = np.r_[0, np.cumsum(sizes[at])][np.asarray(cut.offsets) - cut.offsets[0].as_py()]
+    return ids[runs((np.cumsum(sizes) - sizes)[at], sizes[at])].astype(np.int64), np.diff(ends)
 
 
 def shared_groups(ends_a: np.ndarray, ends_b: np.ndarray, counts_a: np.ndarray, counts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +110,9 @@ def shared_groups(ends_a: np.ndarray, ends_b: np.ndarray, counts_a: np.ndarray,
         done.append((high_a[whole], high_b[whole]))
         low_a, cut_a, high_a = low_a[~whole], cut[~whole] + 1, high_a[~whole]
         low_b, cut_b, high_b = low_b[~whole], other[~whole] + 1, high_b[~whole]
-        low_a, high_a = np.r_[low_a, cut_a], np.r_[cut_a, high_a]
-        low_b, high_b = np.r_[low_b, cut_b], np.r_[cut_b, high_b]
+        low_a, high_a, low_b, high_b = (  # both halves, in order
+            np.stack(x, 1).ravel() for x in ((low_a, cut_a), (cut_a, high_a), (low_b, cut_b), (cut_b, high_b))
+        )
     if not done:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return tuple(np.sort(np.concatenate(x)) for x in zip(*done, strict=True))
@@ -141,141 +139,133 @@ def written_groups(a: np.ndarray, b: np.ndarray, ends: tuple[np.ndarray, np.ndar
     ids[place_a], ids[place_b] = a, b
     mark[place_a[end_a - 1]], mark[place_b[end_b - 1]] = 1, 2
     most = int(ids.max(initial=0)) + 1
-    signs = Pieces([f"{i}{sign}".encode() for sign in ",|;" for i in range(most)])
-    sizes = signs.sizes[ids + most * mark]
-    data = signs.spell(ids + most * mark).tobytes().decode()
-    stops = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts_a + counts_b)]].tolist()
-    return [data[x : max(x, y - 1)] for x, y in zip(stops[:-1], stops[1:], strict=True)]
-
-
-def _chunks(texts: list[str | None]) -> Iterator[slice]:
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size > CHUNK_BYTES and i > start:
-            yield slice(start, i)
-            start, size = i, len(text or "")
-    if texts:
-        yield slice(start, len(texts))
+    signs = [f"{i}{sign}" for sign in ",|;" for i in range(most)]
+    written = list(map(signs.__getitem__, (ids + most * mark).tolist()))
+    return ["".join(written[x:y])[:-1] for x, y in pairwise(np.r_[0, np.cumsum(counts_a + counts_b)].tolist())]
 
 
-def open_tokenizers(byte_level: bytes, piece_model: bytes) -> tuple[Callable[[list[str | None]], tuple], tuple[Pieces, Pieces]]:
-    """A function that encodes texts with both tokenizers, and their pieces."""
-    import sentencepiece
-    from tokenizers import Tokenizer
+def _chunks(sizes: list[int]) -> Iterator[slice]:
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        total += size
+        if total > CHUNK_SIZE and i > start:
+            yield slice(start, i)
+            start, total = i, size
+    if sizes:
+        yield slice(start, len(sizes))
 
-    first = Tokenizer.from_str(byte_level.decode())
-    first.encode_special_tokens = True  # written out in a text, they are plain text
-    second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-    pieces = Pieces(byte_pieces(first.get_vocab())), Pieces(sentence_pieces([second.id_to_piece(i) for i in range(second.vocab_size())]))
 
-    def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both tokenizers, and how many each text has."""
-        filled = np.array([bool(t) for t in texts], bool)
-        spaced = [f" {t}" for t in texts if t]
-        found = [e.ids for e in first.encode_batch_fast(spaced, add_special_tokens=False)], second.encode([t for t in texts if t], num_threads=1)
-        ids = [np.fromiter((i for x in side for i in x), np.int64) for side in found]
-        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in found]
-        spelt = [t.encode() for t in spaced]
-        right = np.logical_and(*(spells(p, i, n, spelt) for p, i, n in zip(pieces, ids, counts, strict=True)))
-        every = np.zeros((2, len(texts)), np.int64)
-        every[:, filled] = [n * right for n in counts]
-        return *(i[np.repeat(right, n)] for i, n in zip(ids, counts, strict=True)), *every
+def _align(pieces: list[list[bytes]], ranks: dict[bytes, int], piece_model: bytes):
+    lengths, merges = [np.fromiter(map(len, side), np.int64) for side in pieces], bpe.Merges(ranks)
 
-    return encode, pieces
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
 
+        model = SentencePieceProcessor(model_proto=piece_model)
 
-def _encode_chunks(byte_level: bytes, piece_model: bytes, widths: list[str]):
-    """Packed ids of every text, and after each chunk its distinct pairs of linked
-    ids with the number of its documents that hold them."""
+        def merged(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            data = [w.encode() for w in words]
+            return merges.fold(np.frombuffer(b"".join(data), np.uint8), np.fromiter(map(len, data), np.int64, len(data)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        (encode, pieces), number = open_tokenizers(byte_level, piece_model), TaskContext.get().partitionId() << 32
+        def modelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            # The model itself puts a space before each word, but not before an empty one.
+            found = [x or [model.piece_to_id("▁")] for x in model.encode([w[1:] for w in words], num_threads=1)]
+            return np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64, len(found))
+
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in _chunks(texts):
-                a, b, counts_a, counts_b = encode(texts[part])
-                token, pairs = links(a, b, *(np.cumsum(p.sizes[i]) for p, i in zip(pieces, (a, b), strict=True)))
+            for part in _chunks(batch.column("size").to_pylist()):
+                here = batch.slice(part.start, part.stop - part.start)
+                cuts = [here.column(c) for c in ("cut_a", "cut_b")]
+                sides = [encode_words(cut, encode) for cut, encode in zip(cuts, (merged, modelled), strict=True)]
+                want = [t.encode() for t in pc.binary_join(cuts[1], "").to_pylist()]
+                right = np.ones(len(want), bool)
+                for (ids, counts), side in zip(sides, pieces, strict=True):
+                    spelt = iter(map(side.__getitem__, ids.tolist()))
+                    right &= [b"".join(islice(spelt, n)) == t for n, t in zip(counts.tolist(), want, strict=True)]
+                (a, counts_a), (b, counts_b) = ((ids[np.repeat(right, n)], n * right) for ids, n in sides)
+                ends = [np.cumsum(size[ids]) for size, ids in zip(lengths, (a, b), strict=True)]
+                groups = shared_groups(*ends, counts_a, counts_b)
+                owner = np.repeat(np.arange(len(want)), counts_a)
+                token, pairs = links(a, b, *ends)
                 distinct, at = np.unique(pairs, return_inverse=True)
-                owner = np.repeat(np.arange(len(counts_a)), counts_a)[token]
-                once = np.unique(owner * max(1, len(distinct)) + at)
-                docs = np.bincount(once % max(1, len(distinct)), minlength=len(distinct))
-                packed = [
-                    [i[end - n : end].astype(width).tobytes() for n, end in zip(c.tolist(), np.cumsum(c).tolist(), strict=True)]
-                    for i, c, width in zip((a, b), (counts_a, counts_b), widths, strict=True)
-                ]
-                size = len(counts_a)
-                ids = pa.concat_arrays([batch.column("doc_id").slice(part.start, size), pa.nulls(1, batch.column("doc_id").type)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(size + 1, number)), ids, pa.array([*packed[0], None], pa.binary()), pa.array([*packed[1], None], pa.binary()),
-                        pa.array([*[None] * size, distinct], pa.list_(pa.int64())), pa.array([*[None] * size, docs], pa.list_(pa.int64())),
-                    ],
-                    ["chunk", "doc_id", "a", "b", "pairs", "docs"],
-                )
+                once, times = np.unique(owner[token] * max(1, len(distinct)) + at, return_counts=True)
+                doc, at = np.divmod(once, max(1, len(distinct)))
+                places, times = at.astype(_width(len(distinct))), times.astype("<u4")
+                stops = np.searchsorted(doc, np.arange(len(want) + 1)).tolist()
+                per_doc = lambda x: np.bincount(x, minlength=len(want))
+                first = lambda x: pa.array([x, *[None] * (len(want) - 1)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": here.column("doc_id"), "n_a": counts_a, "n_b": counts_b, "n_groups": per_doc(owner[groups[0] - 1]), "n_links": per_doc(owner[token]),
+                    "groups": pa.array(written_groups(a, b, groups, counts_a, counts_b), pa.string()), "chunk": np.full(len(want), number),
+                    "linked": pa.array([places[x:y].tobytes() for x, y in pairwise(stops)], pa.binary()),
+                    "times": pa.array([times[x:y].tobytes() for x, y in pairwise(stops)], pa.binary()),
+                    "pairs": first(distinct), "docs": first(np.bincount(at, minlength=len(distinct))),
+                })
                 number += 1
 
     return run
 
 
-def _align_chunk(sizes: list[np.ndarray], widths: list[str]):
-    def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
-        sides, counts = [], []
-        for name, width in zip("ab", widths, strict=True):
-            packed = docs[name].to_pylist()
-            sides.append(np.frombuffer(b"".join(packed), width).astype(np.int64))
-            counts.append(np.array([len(p) for p in packed], np.int64) // np.dtype(width).itemsize)
-        (a, b), (counts_a, counts_b) = sides, counts
-        ends = [np.cumsum(s[i]) for s, i in zip(sizes, (a, b), strict=True)]
-        groups = shared_groups(*ends, counts_a, counts_b)
-        token, pairs = links(a, b, *ends)
-        owner = np.repeat(np.arange(len(counts_a)), counts_a)
-        known = totals["pair"].to_numpy()
-        order = np.argsort(known)
-        at = order[np.searchsorted(known, pairs, sorter=order)]
-        total, best = totals["total"].to_numpy()[at], totals["best"].to_numpy()[at]
-        link_ends = np.r_[0, np.cumsum(np.bincount(owner[token], minlength=len(counts_a)))]
-        summed = lambda x: np.diff(np.r_[0, np.cumsum(x)][link_ends])
-        return pa.table({
-            "doc_id": docs["doc_id"], "n_a": counts_a, "n_b": counts_b, "n_groups": np.bincount(owner[groups[0] - 1], minlength=len(counts_a)),
-            "n_links": np.diff(link_ends), "n_best": summed(best.astype(np.int64)), "count_sum": summed(total),
-            "groups": pa.array(written_groups(a, b, groups, counts_a, counts_b), pa.string()),
-        })
-
-    return run
+def _width(pairs: int) -> str:
+    return "<u2" if pairs <= 1 << 16 else "<u4"
 
 
 def align_tokens(docs: DataFrame, byte_level: bytes, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups`` for every
-    row: how the ids of a byte-level tokenizer (a) and of a sentence-piece tokenizer
-    (b) correspond.
+    """``doc_id, n_a, n_b, n_groups, n_links, groups`` for every row: how the ids of a
+    byte-level tokenizer (a) and of a sentence-piece tokenizer (b) correspond.
 
     Texts are read as whole, with a space before them, and hold no special tokens.
     ``groups`` lists the ids of each group, as ``a1,a2|b1;a3|b2,b3``. Two tokens whose
-    bytes overlap are a link. A pair of ids counts once for each document that links
-    it: ``count_sum`` adds these counts over a document's links, and ``n_best`` is how
-    many links have the highest count of their a. NULL and empty texts, and texts that
-    either tokenizer does not spell out exactly, have no tokens. Repeated rows each
-    give a row and count each; other columns are not read.
+    bytes overlap are a link. NULL and empty texts, and texts that either tokenizer
+    does not spell out exactly, have no tokens. Repeated rows each give a row; other
+    columns are not read. The further columns list the links for ``count_links``:
+    ``linked`` and ``times`` hold the places of a document's distinct pairs in the list
+    of its chunk, and how often it links them; the first document of a chunk carries
+    that list, ``pairs``, and how many documents hold each, ``docs``.
     """
-    _, pieces = open_tokenizers(byte_level, piece_model)
-    widths = ["<u2" if len(p.sizes) <= 1 << 16 else "<u4" for p in pieces]
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    described = json.loads(byte_level)
+    pieces = [byte_pieces(described["model"]["vocab"]), sentence_pieces(piece_model)]
+    special = {t["id"] for t in described["added_tokens"]}
+    text = F.when(F.col(text_col) != "", F.concat(F.lit(" "), text_col)).otherwise("")
+    # Merges never leave a match of the vocabulary's pattern, nor do pieces go on past a word into the next space.
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).select(
+        "doc_id", F.length("text").alias("size"), F.regexp_extract_all("text", F.lit(bpe.SPLIT_PATTERN), F.lit(0)).alias("cut_a"),
+        F.regexp_extract_all("text", F.lit(" +[^ ]*"), F.lit(0)).alias("cut_b"),
+    )
+    run = _align(pieces, {p: i for i, p in enumerate(pieces[0]) if i not in special}, piece_model)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    encoded = cut_lineage(
-        rows.mapInArrow(
-            _encode_chunks(byte_level, piece_model, widths), f"chunk long, doc_id {kind}, a binary, b binary, pairs array<long>, docs array<long>"
-        )
+    return rows.mapInArrow(
+        run, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, chunk long, linked binary, times binary, pairs array<long>, docs array<long>"
     )
 
-    seen = encoded.where("pairs is not null").select("chunk", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("chunk", F.col("p.pairs").alias("pair"), "p.docs")
+
+def _add_counts(docs: pa.Table, totals: pa.Table) -> pa.Table:
+    order = np.argsort(totals["pair"].to_numpy())
+    total, best = totals["total"].to_numpy()[order], totals["best"].to_numpy()[order]
+    linked = docs["linked"].to_pylist()
+    at = np.frombuffer(b"".join(linked), _width(len(order)))
+    times = np.frombuffer(b"".join(docs["times"].to_pylist()), "<u4").astype(np.int64)
+    ends = np.r_[0, np.cumsum([len(x) for x in linked])] // at.itemsize
+    summed = lambda x: np.diff(np.r_[0, np.cumsum(x)][ends])
+    return docs.drop_columns(["chunk", "linked", "times"]).append_column("n_best", [summed(times * best[at])]).append_column("count_sum", [summed(times * total[at])])
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
+    """The rows of ``align_tokens`` with ``n_best`` and ``count_sum`` in place of their
+    lists of links.
+
+    A pair of ids counts once for each document of the table that links it.
+    ``count_sum`` adds these counts over a document's links, and ``n_best`` is how many
+    of its links have the highest count of their a, ties included. Leave out
+    ``groups``, or hash it, before the call, and it is not moved.
+    """
+    rows = cut_lineage(aligned)
+    seen = rows.where("pairs is not null").select(F.col("chunk").alias("of"), F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("of", F.col("p.pairs").alias("pair"), "p.docs")
     totals = seen.groupBy("pair").agg(F.sum("docs").alias("total"))
     most = F.max("total").over(Window.partitionBy(F.shiftright("pair", 32)))  # at most one row per id of b
     totals = cut_lineage(totals.withColumn("best", F.col("total") == most))
-    known = seen.select(F.col("chunk").alias("of"), "pair").join(totals, "pair")
-    numbers = ", ".join(f"{n} long" for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    texts = encoded.where("pairs is null").select("chunk", "doc_id", "a", "b")
-    return texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
-        _align_chunk([p.sizes for p in pieces], widths), f"doc_id {kind}, {numbers}, groups string"
-    )
+    known = seen.select("of", "pair").join(totals, "pair")
+    docs = rows.drop("pairs", "docs")
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in ("chunk", "linked", "times")]
+    return docs.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(_add_counts, ", ".join([*kept, "n_best long", "count_sum long"]))

@@ -105,4 +105,5 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     read = lambda name: alignment.read_file(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
     aligned = alignment.align_tokens(table(spark, data_dir, "documents"), read("byte_bpe_50k.json"), read("piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

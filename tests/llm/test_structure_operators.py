@@ -105,12 +105,13 @@ def test_alignment_matches_a_token_by_token_search(spark, tokenizers):
     ]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, chunk int, pairs string").repartition(3)
     files = [alignment.read_file(spark, path) for path in tokenizers]
-    got = {r.doc_id: tuple(r)[1:] for r in alignment.align_tokens(docs, *files).collect()}
+    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    got = {r.doc_id: tuple(r[c] for c in columns) for r in alignment.count_links(alignment.align_tokens(docs, *files)).collect()}
 
     first, second = Tokenizer.from_file(tokenizers[0]), sentencepiece.SentencePieceProcessor(model_file=tokenizers[1])
     first.encode_special_tokens = True
     pieces_a = alignment.byte_pieces(first.get_vocab())
-    pieces_b = alignment.sentence_pieces([second.id_to_piece(i) for i in range(second.vocab_size())])
+    pieces_b = alignment.sentence_pieces(files[1])
     found = {}
     for i, text in enumerate(texts):
         if text:
@@ -128,7 +129,7 @@ def test_alignment_matches_a_token_by_token_search(spark, tokenizers):
         for i, (a, b, groups, links) in found.items()
     }
     assert got == want
-    assert alignment.align_tokens(docs.limit(0), *files).count() == 0
+    assert alignment.count_links(alignment.align_tokens(docs.limit(0), *files)).count() == 0
 
 
 # --- conversations
