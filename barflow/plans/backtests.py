@@ -66,11 +66,11 @@ def backtest_metrics_by_trade(spark: SparkSession, data_dir: str, **params) -> D
     return run_backtest(spark, data_dir, basis="trades", **params)["metrics"]
 
 
-def report_text(metrics: DataFrame) -> DataFrame:
+def report_text(metrics: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Display texts of backtest metrics: counts as digits, percentages with
     two decimals, ``N/A`` where a value is undefined."""
     return metrics.select(
-        "symbol",
+        *(keys or ["symbol"]),
         F.col("total_trades").cast("string").alias("total_trades_text"),
         percent_text("win_rate", fraction=False).alias("win_rate_text"),
         percent_text("avg_trade_return").alias("avg_trade_return_text"),

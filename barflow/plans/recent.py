@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import date_epoch_micros
-from barflow.operators import backtest as bt
+from barflow.operators.range_backtests import range_backtests
 from barflow.plans.analysis import analysis_from
-from barflow.plans.history import TIMEFRAMES, rows_for_requests, same_params
+from barflow.plans.backtests import report_text
+from barflow.plans.history import TIMEFRAMES, same_params
 from barflow.sources.payloads import requested_symbol
 from barflow.sources.tables import read_daily_bars, read_report_requests
 
@@ -90,28 +91,33 @@ def backtest_requests(requests: DataFrame) -> DataFrame:
     return r.where(F.col("symbol").isNotNull() & ok)
 
 
-def serve_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored backtest request run in one batch.
-
-    Identical requests (same symbol, range and multipliers) run once: each
-    distinct parameter set is its own series (param_id, symbol) with its own
-    range and multipliers, and the request ids are joined back at the end.
-    """
-    reqs = backtest_requests(read_report_requests(spark, data_dir))
+def _answered_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics, dates and signal counts for every stored backtest request. Requests
+    with the same symbol, range and multipliers are one range."""
     params = ["symbol", "start_date", "end_date", "tm", "sm"]
-    distinct = reqs.groupBy(*params).agg(F.min("request_id").alias("param_id"))
-    series = distinct.withColumnRenamed("param_id", "request_id")
-    rows = rows_for_requests(series, analysis_from(spark, data_dir), ["tm", "sm"])
-    keys = ["request_id", "symbol"]
-    result = bt.backtest(rows, F.col("tm"), F.col("sm"), keys=keys)["metrics"]
-    result = result.withColumnRenamed("request_id", "param_id")
-    ids = reqs.alias("r").join(distinct.alias("d"), same_params(params)).select(
-        "r.request_id", "d.param_id")
-    return ids.join(result, "param_id").select(
+    reqs = backtest_requests(read_report_requests(spark, data_dir))
+    distinct = reqs.groupBy(*params).agg(F.min("request_id").alias("range_id"))
+    ids = reqs.alias("r").join(distinct.alias("d"), same_params(params)).select("r.request_id", "d.range_id")
+    return ids.join(range_backtests(analysis_from(spark, data_dir), distinct), "range_id")
+
+
+def serve_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored backtest request run in one batch."""
+    return _answered_backtests(spark, data_dir).select(
         "request_id", "symbol", "total_trades", "win_trades", "loss_trades", "win_rate",
         "avg_win", "avg_loss", "profit_factor", "total_return", "avg_trade_return")
 
 
+def serve_backtest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole page of every stored backtest request: the dates and signal shares
+    of its range, and the display texts of its metrics."""
+    share = lambda n: F.col(n) * F.lit(100.0) / F.col("bars")
+    holds = F.col("bars") - F.col("buys") - F.col("sells")
+    pages = _answered_backtests(spark, data_dir).withColumns({
+        "buy_pct": share("buys"), "sell_pct": share("sells"), "hold_pct": holds * F.lit(100.0) / F.col("bars")})
+    return report_text(pages, ["request_id", "symbol", "first_date", "last_date", "buy_pct", "sell_pct", "hold_pct"])
+
+
 def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history and backtest requests that give no rows, with the first
     reason that applies.

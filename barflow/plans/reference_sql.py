@@ -124,55 +124,60 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC)
 WHERE rn = 1"""
 
 
-def backtest_cte(tm: float = 10.0, sm: float = 5.0) -> str:
-    """Plain (unpruned) first-touch join over every later bar of the symbol."""
-    return ANALYSIS_CTE + f""",
+def backtest_steps(source: str, key: str = "symbol", tm: str = "10.0", sm: str = "5.0") -> str:
+    """Plain (unpruned) first-touch join over every later bar of the series."""
+    return f""",
 numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS idx,
-         count(*) OVER (PARTITION BY symbol) AS n,
-         last_value(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY trade_date) AS idx,
+         count(*) OVER (PARTITION BY {key}) AS n,
+         last_value(trade_date) OVER (PARTITION BY {key} ORDER BY trade_date
               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_date,
-         last_value(close) OVER (PARTITION BY symbol ORDER BY trade_date
+         last_value(close) OVER (PARTITION BY {key} ORDER BY trade_date
               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_close
-  FROM analysis
+  FROM {source}
 ),
 entries AS (
-  SELECT symbol, trade_date AS entry_date, idx AS entry_idx, close AS entry_price,
-         close * (1 + CAST({tm!r} AS DOUBLE) * atr / NULLIF(close, 0)) AS target,
-         close * (1 - CAST({sm!r} AS DOUBLE) * atr / NULLIF(close, 0)) AS stop,
+  SELECT {key}, trade_date AS entry_date, idx AS entry_idx, close AS entry_price,
+         close * (1 + CAST({tm} AS DOUBLE) * atr / NULLIF(close, 0)) AS target,
+         close * (1 - CAST({sm} AS DOUBLE) * atr / NULLIF(close, 0)) AS stop,
          last_date, last_close
   FROM numbered WHERE signal = 'Buy' AND idx < n
 ),
 exits AS (
-  SELECT e.symbol, e.entry_idx, min(b.idx) AS exit_idx
+  SELECT e.{key}, e.entry_idx, min(b.idx) AS exit_idx
   FROM entries e JOIN numbered b
-    ON b.symbol = e.symbol AND b.idx > e.entry_idx AND (b.high >= e.target OR b.low <= e.stop)
-  GROUP BY e.symbol, e.entry_idx
+    ON b.{key} = e.{key} AND b.idx > e.entry_idx AND (b.high >= e.target OR b.low <= e.stop)
+  GROUP BY e.{key}, e.entry_idx
 ),
 trades AS (
-  SELECT e.symbol, e.entry_date, e.entry_price, e.target, e.stop,
+  SELECT e.{key}, e.entry_date, e.entry_price, e.target, e.stop,
          coalesce(b.trade_date, e.last_date) AS exit_date,
          CAST(CASE WHEN x.exit_idx IS NULL THEN 0 WHEN b.high >= e.target THEN 1 ELSE -1 END AS INTEGER) AS outcome,
          CASE WHEN x.exit_idx IS NULL THEN (e.last_close - e.entry_price) / NULLIF(e.entry_price, 0)
               WHEN b.high >= e.target THEN (e.target - e.entry_price) / NULLIF(e.entry_price, 0)
               ELSE (e.stop - e.entry_price) / NULLIF(e.entry_price, 0) END AS trade_return
-  FROM entries e LEFT JOIN exits x USING (symbol, entry_idx)
-  LEFT JOIN numbered b ON b.symbol = e.symbol AND b.idx = x.exit_idx
+  FROM entries e LEFT JOIN exits x USING ({key}, entry_idx)
+  LEFT JOIN numbered b ON b.{key} = e.{key} AND b.idx = x.exit_idx
 ),
 results AS (
-  SELECT symbol, exit_date, arg_max_null(outcome, entry_date) AS outcome,
+  SELECT {key}, exit_date, arg_max_null(outcome, entry_date) AS outcome,
          arg_max_null(trade_return, entry_date) AS trade_return
-  FROM trades GROUP BY symbol, exit_date
+  FROM trades GROUP BY {key}, exit_date
 ),
 ledger AS (
-  SELECT b.symbol, b.trade_date, b.signal, b.close,
+  SELECT b.{key}, b.trade_date, b.signal, b.close,
          CAST(coalesce(r.outcome, 0) AS INTEGER) AS outcome,
          CASE WHEN r.outcome IS NULL THEN 0.0 ELSE r.trade_return END AS trade_return,
          CASE WHEN b.signal = 'Buy' AND b.idx < b.n THEN b.close ELSE 0.0 END AS entry_price
-  FROM numbered b LEFT JOIN results r ON r.symbol = b.symbol AND r.exit_date = b.trade_date
+  FROM numbered b LEFT JOIN results r ON r.{key} = b.{key} AND r.exit_date = b.trade_date
 )"""
 
 
+def backtest_cte(tm: float = 10.0, sm: float = 5.0) -> str:
+    """The backtest of every symbol over its whole history."""
+    return ANALYSIS_CTE + backtest_steps("analysis", "symbol", repr(tm), repr(sm))
+
+
 def metrics_select(source: str, keys: str = "symbol") -> str:
     return f"""
 SELECT {keys}, total_trades, win_trades, loss_trades, open_trades,
@@ -219,6 +224,45 @@ m AS (""" + metrics_select("pooled", "grp") + """)
 SELECT symbols, total_trades, win_trades, loss_trades, open_trades, win_rate, avg_win, avg_loss,
        profit_factor, total_return, avg_trade_return FROM m, syms"""
 
+# Each stored backtest request as a series of its own.
+REQUESTED_BACKTESTS_CTE = ANALYSIS_CTE + """,
+asked AS (
+  SELECT r.request_id, coalesce(r.target_mult, 10.0) AS tm, coalesce(r.stop_mult, 5.0) AS sm, a.*
+  FROM report_requests r JOIN analysis a ON a.symbol = upper(trim(r.symbol))
+   AND a.trade_date >= coalesce(r.start_date, a.trade_date) AND a.trade_date <= coalesce(r.end_date, a.trade_date)
+  WHERE r.section = 'backtest'
+)""" + backtest_steps("asked", "request_id", "tm", "sm") + """,
+answered AS (""" + metrics_select("ledger", "request_id") + """),
+shown AS (
+  SELECT request_id, any_value(symbol) AS symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
+         100.0 * count(*) FILTER (WHERE signal = 'Buy') / count(*) AS buy_pct,
+         100.0 * count(*) FILTER (WHERE signal = 'Sell') / count(*) AS sell_pct,
+         100.0 * count(*) FILTER (WHERE signal = 'Hold') / count(*) AS hold_pct
+  FROM asked GROUP BY request_id
+)"""
+
+SERVE_BACKTEST_REQUESTS_SQL = "WITH " + REQUESTED_BACKTESTS_CTE + """
+SELECT request_id, symbol, total_trades, win_trades, loss_trades, win_rate, avg_win, avg_loss,
+       profit_factor, total_return, avg_trade_return FROM answered JOIN shown USING (request_id)"""
+
+
+def percent_sql(value: str, scale: int = 100) -> str:
+    return f"coalesce(printf('%.2f', {value} * {scale}) || '%', 'N/A')"
+
+
+SERVE_BACKTEST_PAGES_SQL = "WITH " + REQUESTED_BACKTESTS_CTE + f"""
+SELECT request_id, symbol, first_date, last_date, buy_pct, sell_pct, hold_pct,
+       CAST(total_trades AS VARCHAR) AS total_trades_text, {percent_sql("win_rate", 1)} AS win_rate_text,
+       {percent_sql("avg_trade_return")} AS avg_trade_return_text, {percent_sql("avg_win")} AS avg_win_text,
+       {percent_sql("avg_loss")} AS avg_loss_text, {percent_sql("total_return")} AS total_return_text
+FROM answered JOIN shown USING (request_id)"""
+
+BACKTEST_REPORT_TEXT_SQL = "WITH " + backtest_cte() + ", answered AS (" + metrics_select("ledger") + f""")
+SELECT symbol, CAST(total_trades AS VARCHAR) AS total_trades_text, {percent_sql("win_rate", 1)} AS win_rate_text,
+       {percent_sql("avg_trade_return")} AS avg_trade_return_text, {percent_sql("avg_win")} AS avg_win_text,
+       {percent_sql("avg_loss")} AS avg_loss_text, {percent_sql("total_return")} AS total_return_text
+FROM answered"""
+
 PER_SYMBOL_CTE = ANALYSIS_CTE + RETURNS_CTE + """,
 per_symbol AS (
   SELECT symbol, coalesce(sum(pct_return), 0.0) * 100 AS return_pct,
