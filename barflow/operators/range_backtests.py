@@ -29,6 +29,7 @@ def _running_bars(rows: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = bt.number_bars(rows.select("symbol", "trade_date", "high", "low", "close", "atr", "signal"))
     return counted.withColumns({
+        "next_date": F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date")),
         "buys": F.count_if(F.col("signal") == "Buy").over(so_far),
         "sells": F.count_if(F.col("signal") == "Sell").over(so_far),
     })
@@ -38,15 +39,15 @@ def _last_bar_by(bars: DataFrame, days: DataFrame) -> DataFrame:
     """For each ``symbol, day`` the last bar up to that day, ``at``, and the date of the
     next one. Days meet the bars in one sorted pass per symbol; their number is
     bounded by the calendar, not by the requests."""
-    at = F.struct("idx", "trade_date", "close", "buys", "sells")
+    at = F.struct("idx", "trade_date", "next_date", "close", "buys", "sells")
     known = bars.select("symbol", F.col("trade_date").alias("day"), F.lit(0).alias("asked"), at.alias("at"))
     asked = days.distinct().select("symbol", "day", F.lit(1).alias("asked"), F.lit(None).cast(known.schema["at"].dataType).alias("at"))
     w = Window.partitionBy("symbol").orderBy("day", "asked")
-    return known.unionByName(asked).select(
-        "symbol", "day", "asked",
-        F.last("at", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("at"),
-        F.first("at.trade_date", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("next_date"),
-    ).where("asked = 1").drop("asked")
+    met = known.unionByName(asked).select(
+        "symbol", "day", "asked", F.last("at", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("at"),
+        F.min("at.trade_date").over(Window.partitionBy("symbol")).alias("listed"),
+    )
+    return met.where("asked = 1").select("symbol", "day", "at", F.when(F.col("at").isNull(), F.col("listed")).otherwise(F.col("at.next_date")).alias("next_date"))
 
 
 def _bounds(ranges: DataFrame, bars: DataFrame) -> DataFrame:

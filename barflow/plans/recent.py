@@ -132,7 +132,7 @@ def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_date", "end_date", F.coalesce(F.lower("timeframe"), F.lit("daily")).alias("timeframe"))
     bars = read_daily_bars(spark, data_dir).select("symbol", F.col("trade_date").alias("start"), F.lit(1).alias("bar")).distinct()
     asked = reqs.where(F.col("symbol").isNotNull()).select("symbol", "start", F.lit(0).alias("bar")).distinct()
-    ahead = Window.partitionBy("symbol").orderBy("start", "bar").rowsBetween(0, Window.unboundedFollowing)
+    ahead = Window.partitionBy("symbol").orderBy(F.desc("start"), F.desc("bar")).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("symbol")
     first = bars.unionByName(asked).select(
         "symbol", "start", "bar", F.min(F.when(F.col("bar") == 1, F.col("start"))).over(ahead).alias("next"),
