@@ -36,27 +36,22 @@ def _level(mult: str, side: str) -> Column:
 
 def _touches(base: DataFrame, structures, mult: str, grid: Column, side: str) -> DataFrame:
     """First touch of every multiplier's level for every entry, collected into
-    one array per entry of (multiplier, level, exit_idx)."""
+    one array per entry of (multiplier, level, exit_idx, exit_year)."""
     probes = base.select("symbol", "entry_idx", "e", "atr",
                          F.posexplode(grid).alias(f"{mult}_pos", mult)).withColumn(
         "level", _level(mult, side))
     reach = F.col("level") if side == "up" else -F.col("level")
     ids = ["symbol", "entry_idx", f"{mult}_pos"]
     hit = bt._first_reach(probes, structures, ["symbol"], ids, side, reach)
-    return probes.join(hit.select(*ids, "exit_idx"), ids, "left").groupBy("symbol", "entry_idx").agg(
-        F.collect_list(F.struct(F.col(f"{mult}_pos").alias("pos"), "level", "exit_idx"))
+    return probes.join(hit.select(*ids, "exit_idx", F.year("exit_date").alias("exit_year")), ids, "left").groupBy("symbol", "entry_idx").agg(
+        F.collect_list(F.struct(F.col(f"{mult}_pos").alias("pos"), "level", "exit_idx", "exit_year"))
         .alias(f"{side}_hits"))
 
 
-def grid_search(rows: DataFrame, target_grid: Column | None = None,
-                stop_grid: Column | None = None) -> DataFrame:
-    """Best (target, stop) multipliers per symbol over two grids given as
-    arrays in increasing order (default: the report's slider grids). Ties go
-    to the smaller target multiplier, then the smaller stop multiplier; a
-    symbol without trades gets the first of each grid."""
-    target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
-    stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
-    numbered = cut_lineage(bt.number_bars(rows))
+def entry_touches(numbered: DataFrame, target_grid: Column, stop_grid: Column) -> DataFrame:
+    """Every entry of numbered rows with its first touch of each target level
+    (``up_hits``) and of each stop level (``dn_hits``): arrays of ``pos`` in the
+    grid, ``level``, ``exit_idx`` and ``exit_year``."""
     base = numbered.where((F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))).select(
         "symbol", F.col("idx").alias("entry_idx"), F.col("close").alias("e"), "atr", "n",
         "last_close")
@@ -66,7 +61,19 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
                                 later=cut_lineage(found.later))
     t = _touches(base, structures, "tm", target_grid, "up")
     s = _touches(base, structures, "sm", stop_grid, "dn")
-    per_entry = base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
+    return base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
+
+
+def grid_search(rows: DataFrame, target_grid: Column | None = None,
+                stop_grid: Column | None = None) -> DataFrame:
+    """Best (target, stop) multipliers per symbol over two grids given as
+    arrays in increasing order (default: the report's slider grids). Ties go
+    to the smaller target multiplier, then the smaller stop multiplier; a
+    symbol without trades gets the first of each grid."""
+    target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
+    stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
+    numbered = cut_lineage(bt.number_bars(rows))
+    per_entry = entry_touches(numbered, target_grid, stop_grid)
     # Expand the target multipliers (91 rows per entry), then spread those rows
     # by (symbol, target position) before the stop multipliers are expanded:
     # every later aggregate groups by symbol and target position first, so the
@@ -109,7 +116,7 @@ def grid_search(rows: DataFrame, target_grid: Column | None = None,
                            F.element_at(stop_grid, F.col("b.sp") + 1).alias("sm"),
                            F.col("b.total_return").alias("total_return"),
                            F.col("b.win_rate").alias("win_rate")).alias("b"))
-    symbols = rows.select("symbol").distinct()
+    symbols = numbered.select("symbol").distinct()
     return symbols.join(best, "symbol", "left").select(
         "symbol",
         F.coalesce(F.col("b.tm"), F.element_at(target_grid, 1)).alias("best_target_mult"),

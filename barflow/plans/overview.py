@@ -67,7 +67,10 @@ def overview_gauge_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page in one row, from one pass over per-symbol summaries."""
-    per = per_symbol_stats(spark, data_dir)
+    return overview_row(per_symbol_stats(spark, data_dir))
+
+
+def overview_row(per: DataFrame) -> DataFrame:
     best_s = F.min_by("symbol", F.struct(-F.col("return_pct"), F.col("symbol")))
     worst_s = F.min_by("symbol", F.struct(F.col("return_pct"), F.col("symbol")))
     buys_key = F.struct(-F.col("buys"), F.col("symbol"))

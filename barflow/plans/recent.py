@@ -41,11 +41,10 @@ def recent_buys(analysis: DataFrame, as_of: Column, days: int | Column = 15,
     return out.limit(k) if k is not None else out
 
 
-def default_as_of(spark: SparkSession, data_dir: str) -> Column:
-    """12:00 UTC on the day after the newest canonical session, as a scalar
-    subquery. Canonical sessions are exactly the feed's distinct sessions, so
-    the newest one comes from a one-column scan of the feed, no shuffle."""
-    newest = read_daily_bars(spark, data_dir).agg(F.max("trade_date").alias("d"))
+def default_as_of(bars: DataFrame) -> Column:
+    """12:00 UTC on the day after the newest session of ``bars``, as a scalar
+    subquery over one column."""
+    newest = bars.agg(F.max("trade_date").alias("d"))
     micros = date_epoch_micros(F.date_add("d", 1)) + F.lit(12 * 3_600_000_000)
     return newest.select(F.timestamp_micros(micros)).scalar()
 
@@ -53,7 +52,7 @@ def default_as_of(spark: SparkSession, data_dir: str) -> Column:
 def recent_entries(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                    days: int = 15, k: int | None = 10) -> DataFrame:
     """The newest ``k`` Buy rows of the ``days`` before ``as_of``."""
-    moment = F.lit(as_of) if as_of is not None else default_as_of(spark, data_dir)
+    moment = F.lit(as_of) if as_of is not None else default_as_of(read_daily_bars(spark, data_dir))
     return recent_buys(analysis_from(spark, data_dir), moment, days, k)
 
 

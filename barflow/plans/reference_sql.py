@@ -688,3 +688,24 @@ behind AS (
 SELECT *, CASE WHEN sessions_behind = 0 THEN 'none'
                WHEN last_date IS NOT NULL AND sessions_behind <= 100 THEN 'compact' ELSE 'full' END AS output_size
 FROM behind"""
+
+
+def setting_sql(fast: int, slow: int, limit: int) -> str:
+    """One row of the comparison of signal settings."""
+    above = lambda a, b: f"{a} - {b} > 1e-9 * greatest(abs({a}), abs({b}))"
+    steps = ANALYSIS_CTE.replace("BETWEEN 20 PRECEDING", f"BETWEEN {fast - 1} PRECEDING").replace("BETWEEN 79 PRECEDING", f"BETWEEN {slow - 1} PRECEDING")
+    for a, b in [("sma_21", "sma_80"), ("close", "sma_21"), ("volume", "volume_avg_10"), ("close", "prev_close")]:
+        steps = steps.replace(f"{a} > {b}", above(a, b))
+    steps = steps.replace("sma_21 < sma_80", above("sma_80", "sma_21")).replace("rsi < 70", above(str(limit), "rsi"))
+    return "SELECT * FROM (WITH " + steps + backtest_steps("analysis") + f""",
+pooled AS (SELECT 'all' AS grp, * FROM ledger),
+m AS (""" + metrics_select("pooled", "grp") + f""")
+SELECT {fast} AS fast, {slow} AS slow, {limit} AS rsi_limit,
+       (SELECT count(*) FROM analysis WHERE signal = 'Buy') AS buy_rows,
+       (SELECT count(*) FROM analysis WHERE signal = 'Sell') AS sell_rows,
+       total_trades, win_trades, loss_trades, open_trades, win_rate, avg_win, avg_loss, profit_factor,
+       total_return, avg_trade_return FROM m)"""
+
+
+SIGNAL_SETTING_COMPARISON_SQL = " UNION ALL ".join(
+    setting_sql(fast, slow, limit) for fast in (10, 21, 50) for slow in (80, 200) for limit in (60, 70, 80))

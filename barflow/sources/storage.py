@@ -105,6 +105,30 @@ def read_published(spark: SparkSession, root: str, schema: str | None = None) ->
     return reader.parquet(version_path(root, *cur))
 
 
+def store_member(df: DataFrame, root: str, name: str, tag: str) -> DataFrame:
+    """Write one table of the set at ``root`` and return a scan of it.
+
+    Readers of the set do not see it before ``release_set``. A table that an
+    earlier run with the same input has completed is read, not written again.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(publish(df, f"{root}/{name}", tag))
+
+
+def release_set(manifest: DataFrame, root: str, tag: str) -> None:
+    """Make the tables that ``manifest`` names (``table_name``, ``path``) the
+    current ones at ``root``, all at once: the manifest is a published table of its
+    own, complete or invisible, and is written after every table it names."""
+    publish(manifest.coalesce(1), f"{root}/manifest", tag)
+
+
+def read_member(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the current set at ``root``."""
+    found = read_published(spark, f"{root}/manifest").where(F.col("table_name") == name).first()
+    if found is None:
+        raise KeyError(f"the set at {root} has no table {name}")
+    return spark.read.parquet(found.path)
+
+
 def fingerprint(*parts: str) -> str:
     """Short stable tag for a set of inputs."""
     h = hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()
