@@ -32,6 +32,8 @@ GROUP_WINDOWS = 1 << 16
 #: it fills up, more single anchors get through, which costs time, not results.
 FILTER_BITS = 26
 _U = np.uint64
+#: The bits of a gram's order that hold its place.
+PLACE = _U(2**31 - 1)
 _MIX = _U(0x9E3779B97F4A7C15)
 
 
@@ -75,8 +77,10 @@ def runs(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     if not len(at):
         return {k: np.zeros(0, np.int64) for k in ("start", "n", "anchor", "run", "size", "times")}
     hashes = Hashes(data)
-    grams = hashes.all(GRAM) & ~_U(0xFFFFF) | np.arange(len(data) - GRAM + 1).astype(_U) & _U(0xFFFFF)
-    width, done, least = WINDOW - GRAM + 1, 1, grams
+    grams = hashes.all(GRAM)
+    # Ordered by 33 bits of the hash, then by place: a text has fewer than 2^31 bytes, so places never wrap.
+    ordered = grams & ~PLACE | np.arange(len(grams)).astype(_U)
+    width, done, least = WINDOW - GRAM + 1, 1, ordered
     while 2 * done <= width:
         least, done = np.minimum(least[:-done], least[done:]), 2 * done
     if width > done:
@@ -84,7 +88,7 @@ def runs(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     least = least[at]
     first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)])
     n = np.diff(np.r_[first, len(at)])
-    start, anchor = at[first], (least[first] >> _U(20)).astype(np.int64)
+    start, anchor = at[first], grams[least[first] & PLACE].astype(np.int64)
     run = hashes.of(start, start + n + WINDOW - 1).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + n[:-1])])
     times = np.diff(np.r_[new, len(run)])

@@ -78,14 +78,24 @@ class Forest:
         return row[order], leaf[order]
 
 
-def _leaves(vector: Column, forest: Forest) -> Column:
+def _leaves(vector: Column, forests: dict[int, Forest]) -> Column:
+    """The leaves of each vector in the forest for its length; lengths without a
+    forest have one leaf."""
+
     @F.arrow_udf("array<long>")
     def run(vectors: pa.Array) -> pa.Array:
-        if not len(vectors):
-            return pa.array([], pa.list_(pa.int64()))
-        row, leaf = forest.leaves(_matrix(vectors))
-        ends = np.searchsorted(row, np.arange(len(vectors) + 1))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(leaf))
+        sizes = np.diff(np.asarray(vectors.offsets))
+        rows = [np.flatnonzero(~np.isin(sizes, list(forests)))]
+        leaves = [np.zeros(len(rows[0]), np.int64)]
+        for size in set(sizes.tolist()) & forests.keys():
+            here = np.flatnonzero(sizes == size)
+            row, leaf = forests[size].leaves(_matrix(vectors.take(pa.array(here))))
+            rows.append(here[row])
+            leaves.append(leaf)
+        row, leaf = np.concatenate(rows), np.concatenate(leaves)
+        order = np.argsort(row, kind="stable")
+        ends = np.searchsorted(row[order], np.arange(len(vectors) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(leaf[order]))
 
     return run(vector)
 
@@ -113,25 +123,24 @@ def link_vectors(
     Vectors link when their group is equal and not NULL and their cosine is at
     least ``cosine``. ``component_id`` is the smallest id reachable by links and
     ``kept`` marks the row that carries it. Vectors that are NULL, empty, all
-    zero or hold NULL or non-finite numbers link with nothing, nor do those whose
-    length differs from that of most. Equal vectors are compared once and count
-    each time. Ids must be unique; a row with a NULL id links with nothing.
+    zero or hold NULL or non-finite numbers link with nothing. Vectors of different
+    lengths do not link; each length has a forest of its own. Equal vectors are
+    compared once and count each time. Ids must be unique; a row with a NULL id links with nothing.
     """
     rows = cut_lineage(
         vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(group_col).alias("label"))
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    usual = valid.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    if usual is None:
-        return _result(rows.select("vec_id"), None)
-    valid = valid.where(F.size("vector") == usual.dim)
     distinct = cut_lineage(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    sample = distinct.orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toArrow()
-    depth = max(0, math.ceil(math.log2(max(1, distinct.count() / leaf_rows))))
-    forest = Forest(_matrix(sample["vector"]), depth, trees, cosine)
-
-    placed = cut_lineage(distinct.select("node", "label", F.explode(_leaves(F.col("vector"), forest)).alias("leaf")))
+    forests = {}
+    for dim, n in distinct.groupBy(F.size("vector")).count().where(F.col("count") > leaf_rows).collect():
+        sample = distinct.where(F.size("vector") == dim).orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").toArrow()
+        forests[dim] = Forest(_matrix(sample["vector"]), math.ceil(math.log2(n / leaf_rows)), trees, cosine)
+
+    # Leaves are told apart by label and length.
+    kind = F.struct("label", F.size("vector").alias("dim")).alias("label")
+    placed = cut_lineage(distinct.select("node", kind, F.explode(_leaves(F.col("vector"), forests)).alias("leaf")))
     sizes = placed.groupBy("label", "leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -153,17 +162,14 @@ def link_vectors(
             F.coalesce("root", "node").alias("component_id"),
         )
     )
-    return _result(valid, classes, rows)
+    return _result(rows, classes)
 
 
-def _result(valid: DataFrame, classes: DataFrame | None, rows: DataFrame | None = None) -> DataFrame:
+def _result(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Bring what distinct vectors have found back to every row."""
-    if classes is None:
-        found = valid.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    else:
-        found = rows.join(classes, ["label", "vector"], "left").select(
-            "vec_id",
-            F.when(F.col("vec_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
-            F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id")).alias("component_id"),
-        )
+    found = rows.join(classes, ["label", "vector"], "left").select(
+        "vec_id",
+        F.when(F.col("vec_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
+        F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id")).alias("component_id"),
+    )
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -107,6 +107,19 @@ def test_repeated_windows_match_a_count_of_all(docs, texts, empty, monkeypatch,
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_are_found_anywhere_in_a_very_long_text(spark):
+    rnd = np.random.default_rng(8)
+    text = bytearray(rnd.integers(97, 123, (1 << 20) + 5000, np.uint8).tobytes())
+    for at in (3000, 1 << 19, (1 << 20) - 120):  # a row of dashes repeats itself
+        text[at : at + 250] = b"-" * 250
+    found = repeats.remove_repeats(spark.createDataFrame([(1, text.decode())], "doc_id long, text string")).first()
+    assert (found.n_removed, found.n_spans) == (750, 3)
+    text = text[:-4000].replace(b"-", b"")
+    text[(1 << 20) - 125 : (1 << 20) + 125] = b"-" * 250
+    found = repeats.remove_repeats(spark.createDataFrame([(1, text.decode())], "doc_id long, text string")).first()
+    assert (found.n_removed, found.n_spans) == (250, 1)
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
 def test_token_files_are_cut_at_end_ids(spark, tmp_path, block):
     files = {"a": [5, 6, 9, 9, 7, 9], "b": [9], "c": [1, 2, 3], "d": [], "e": [4] * 9 + [9, 4]}
@@ -179,6 +192,17 @@ def test_vectors_link_exactly_as_all_pairs_do(spark):
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in found.items()} == {i: (degree[i], want[i], want[i] == i) for i in found}
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rnd = np.random.default_rng(4)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(rnd.normal(size=(400, 8)))] + [(500 + i, v.tolist(), 1) for i, v in enumerate(rnd.normal(size=(300, 5)))]
+    rows += [(900, rows[7][1], 1), (901, rows[450][1], 1), (902, [1.0, 2.0], 1), (903, [2.0, 4.0], 1), (904, [1.0, 2.0, 0.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = by_id(vectors.link_vectors(df, cosine=0.9999, leaf_rows=64), "vec_id")
+    linked = {i: r.component_id for i, r in found.items() if r.n_links}
+    assert linked == {7: 7, 900: 7, 550: 550, 901: 550, 902: 902, 903: 902}
+    assert vectors.link_vectors(df.limit(0)).count() == 0
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = [(i, prose(i, 5 + i % 60), [None, "a", "b", "c"][min(3, i % 7)]) for i in range(600)] + [(1000, None, "a"), (1001, "", "z")]
     found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [3.0, 1.0, 2.0])
