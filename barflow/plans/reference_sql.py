@@ -709,3 +709,26 @@ SELECT {fast} AS fast, {slow} AS slow, {limit} AS rsi_limit,
 
 SIGNAL_SETTING_COMPARISON_SQL = " UNION ALL ".join(
     setting_sql(fast, slow, limit) for fast in (10, 21, 50) for slow in (80, 200) for limit in (60, 70, 80))
+
+STRATEGY_EQUITY_CURVE_SQL = "WITH " + ADJUSTED_CTE + backtest_steps("priced") + """,
+moves AS (SELECT symbol, trade_date, price, lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) AS before FROM priced),
+days AS (SELECT DISTINCT trade_date FROM priced),
+spans AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM priced GROUP BY symbol),
+portfolio AS (
+  SELECT d.trade_date, count(*) AS held,
+         avg(coalesce(CASE WHEN m.trade_date = t.exit_date AND t.outcome = 1 THEN t.target
+                           WHEN m.trade_date = t.exit_date AND t.outcome = -1 THEN t.stop ELSE m.price END / m.before - 1, 0)) AS r
+  FROM days d JOIN trades t ON t.entry_price > 0 AND t.entry_date < d.trade_date AND d.trade_date <= t.exit_date
+  LEFT JOIN moves m ON m.symbol = t.symbol AND m.trade_date = d.trade_date GROUP BY d.trade_date
+),
+market AS (
+  SELECT d.trade_date, avg(coalesce(m.price / m.before - 1, 0)) AS r
+  FROM days d JOIN spans s ON s.lo < d.trade_date AND d.trade_date <= s.hi
+  LEFT JOIN moves m ON m.symbol = s.symbol AND m.trade_date = d.trade_date GROUP BY d.trade_date
+),
+daily AS (
+  SELECT trade_date, coalesce(held, 0) AS held, coalesce(p.r, 0) AS strategy_return, coalesce(k.r, 0) AS market_return
+  FROM days LEFT JOIN portfolio p USING (trade_date) LEFT JOIN market k USING (trade_date)
+)
+SELECT *, product(1 + strategy_return) OVER (ORDER BY trade_date) AS strategy_equity,
+       product(1 + market_return) OVER (ORDER BY trade_date) AS market_equity FROM daily"""

@@ -36,6 +36,32 @@ def requested_symbol(c: Column | str = "symbol") -> Column:
     return F.upper(F.trim(c))
 
 
+def _with_end(text: Column) -> Column:
+    """The text as the first element of an array, before an end marker. Parsers
+    ignore what follows the end of a value; a text that goes on after its own end
+    never reaches the marker."""
+    return F.concat(F.lit("["), text, F.lit(',"#end"]'))
+
+
+def _marked(text: Column) -> Column:
+    return F.try_parse_json(_with_end(text))
+
+
+def _repeated_keys_resolved(text: Column) -> Column:
+    """Valid JSON that the VARIANT parser refuses because an object repeats a key:
+    the parts that are read later, with the last value of each key. NULL for text
+    that is not JSON."""
+    day = ", ".join(f"`{key}`: string" for _, key in FIELDS)
+    messages = ", ".join(f"`{key}`: string" for key in PROVIDER_MESSAGE_KEYS)
+    found = F.from_json(text, f"struct<`{SERIES_KEY}`: map<string, struct<{day}>>, {messages}>")
+    keys = F.map_keys(found[SERIES_KEY])
+    from_end = lambda e: F.array_position(F.reverse(keys), e["key"])
+    last = F.filter(F.map_entries(found[SERIES_KEY]), lambda e, i: from_end(e) == F.size(keys) - i)
+    resolved = F.to_json(F.struct(F.map_from_entries(last).alias(SERIES_KEY), *[found[key].alias(key) for key in PROVIDER_MESSAGE_KEYS]))
+    parts = F.from_json(_with_end(text), "array<string>")
+    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "#end"), _marked(resolved))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``series`` (MAP<STRING, VARIANT> or NULL), ``good`` and ``reason``.
 
@@ -45,9 +71,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     # The parsed body comes out of a one-row generator: Catalyst never inlines
     # a generator's output into later filters, so each body is parsed once
     # (a pushed-down filter would otherwise re-parse it once per reference).
-    # The body is parsed as the only element of an array, because the parser
-    # ignores whatever follows the end of a value.
-    body = F.struct(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).alias("_body"))
+    body = F.struct(F.coalesce(_marked(F.col("payload")), _repeated_keys_resolved(F.col("payload"))).alias("_body"))
     parsed = payloads.select("*", F.inline(F.array(body)))
     series = F.expr(f"try_variant_get(_body, \"{_path(SERIES_KEY).replace('$', '$[0]', 1)}\", 'map<string,variant>')")
     top = F.expr("try_variant_get(_body, '$[0]', 'map<string,variant>')")
@@ -61,7 +85,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.lit("http_error"))
         .when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.col("_body").isNull() | F.expr("try_variant_get(_body, '$[1]', 'variant') is not null"),
+        .when(F.expr("try_variant_get(_body, '$[1]', 'string') is distinct from '#end' or try_variant_get(_body, '$[2]', 'variant') is not null"),
               F.lit("invalid_json"))
         .when(has_series, F.lit(None).cast("string"))
         .when(has_message, F.lit("provider_message"))

@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from barflow.operators.canonical import combine, in_universe
+from barflow.sources import payloads
 from barflow.sources.payloads import as_responses, ingest_payloads, read_payload_files
+from barflow.sources.tables import QUOTE_PAYLOADS_SCHEMA
 
 
 def test_landed_json_files_ingest_like_stored_responses(spark, scratch):
@@ -40,3 +42,21 @@ def test_universe_filters_and_combine(spark):
     universe = spark.createDataFrame([("B",)], "symbol string")
     assert [r.symbol for r in in_universe(both, universe).collect()] == ["B"]
     assert in_universe(both.where(F.col("symbol") == "Z"), ["Z"]).count() == 0
+
+
+def test_only_whole_json_bodies_count(spark):
+    """Bodies made up to break the parser: text after the end, and repeated keys."""
+    day = '{"1. open": "1", "2. high": "3", "3. low": "1", "4. close": "2", "5. volume": "7"}'
+    good = '{"Time Series (Daily)": {"2024-01-02": %s}}'
+    bodies = {
+        good % day: None, " " + good % day + "\n": None, good % day + "] x": "invalid_json", good % day + " x": "invalid_json", good % day + ", 1": "invalid_json",
+        good % day + ',"#end"': "invalid_json", (good % day)[:-1]: "invalid_json", "{}": "no_series", '{"a": 1, "a": 2}': "no_series", '{"Note": "x", "Note": "y"}': "provider_message",
+        '{"Time Series (Daily)": {}, "Time Series (Daily)": {"2024-01-02": {"4. close": "9", "4. close": "2"}, "2024-01-02": %s}}' % day: None,
+        '{"Time Series (Daily)": {"2024-01-02": %s, "2024-01-02": %s}} x' % (day, day): "invalid_json", "[1, 2]": "no_series", "1": "no_series", "": "empty",
+    }
+    rows = [(i, "ABC", None, "full", 1, 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, QUOTE_PAYLOADS_SCHEMA)
+    failed = {r.payload_id: r.reason for r in payloads.payload_failures(df).collect()}
+    assert [failed.get(i) for i in range(len(bodies))] == list(bodies.values())
+    parsed = payloads.parse_daily_series(df).select("payload_id", "open", "close", "volume").collect()
+    assert sorted(map(tuple, parsed)) == [(0, 1.0, 2.0, 7), (1, 1.0, 2.0, 7), (10, 1.0, 2.0, 7)]
