@@ -15,11 +15,11 @@ from barflow.operators.canonical import merge_payload_bars as merge_sources
 from barflow.plans.analysis import canonical_from
 from barflow.sources import payloads as pl
 from barflow.sources.storage import (
-    cut_lineage,
     file_fingerprint,
     fingerprint,
     has_version,
     publish,
+    publish_unless_empty,
     read_published,
     shared_dir,
 )
@@ -43,15 +43,8 @@ def parse_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bars(bars: DataFrame, root: str, tag: str) -> bool:
     """Publish the bar table unless ingest produced no bar at all, in which
     case the stored table is left as it was. Returns whether it was written.
-
-    The bars are computed once into a stage table; the emptiness check and
-    the publish both read that table, so responses are never parsed twice.
-    """
-    staged = cut_lineage(bars)
-    if staged.isEmpty():
-        return False
-    publish(staged, root, tag)
-    return True
+    Bars are computed and written once."""
+    return publish_unless_empty(bars, root, tag)
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str,

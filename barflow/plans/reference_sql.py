@@ -732,3 +732,20 @@ daily AS (
 )
 SELECT *, product(1 + strategy_return) OVER (ORDER BY trade_date) AS strategy_equity,
        product(1 + market_return) OVER (ORDER BY trade_date) AS market_equity FROM daily"""
+
+REFRESH_CHANGED_SYMBOLS_SQL = "WITH " + CANONICAL_CTE + """,
+earlier AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC) AS rn FROM daily_bars
+                 WHERE fetched_at < (SELECT max(trade_date) - 7 FROM daily_bars))
+  WHERE rn = 1
+),
+compared AS (
+  SELECT c.symbol, c.trade_date, e.symbol IS NULL AS added,
+         (c.open, c.high, c.low, c.close, c.volume) IS DISTINCT FROM
+         (CASE WHEN NOT isnan(e.open) THEN e.open END, CASE WHEN NOT isnan(e.high) THEN e.high END,
+          CASE WHEN NOT isnan(e.low) THEN e.low END, CASE WHEN NOT isnan(e.close) THEN e.close END, e.volume) AS differs
+  FROM canonical c LEFT JOIN earlier e ON e.symbol = c.symbol AND e.trade_date = c.trade_date
+)
+SELECT symbol, count(*) FILTER (WHERE added) AS bars_added, count(*) FILTER (WHERE NOT added) AS bars_revised,
+       min(trade_date) AS first_date
+FROM compared WHERE added OR differs GROUP BY symbol"""

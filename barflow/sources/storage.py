@@ -90,6 +90,26 @@ def publish(df: DataFrame, root: str, tag: str) -> str:
     return path
 
 
+def publish_unless_empty(df: DataFrame, root: str, tag: str) -> bool:
+    """Write ``df`` once as a new version of the table at ``root``, and complete the
+    version only if it has rows. Returns whether it did.
+
+    Without its marker a version is never read, so the rows can be checked where
+    they already lie.
+    """
+    spark = df.sparkSession
+    if has_version(spark, root, tag):
+        return True
+    versions = list_versions(spark, root)
+    path = version_path(root, versions[-1][0] + 1 if versions else 1, tag)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    if spark.read.schema(df.schema).parquet(path).isEmpty():
+        return False
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return True
+
+
 def has_version(spark: SparkSession, root: str, tag: str) -> bool:
     """Whether the current version of the table at ``root`` carries ``tag``."""
     cur = current_version(spark, root)
