@@ -33,10 +33,6 @@ def analysis_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_pct_return(analysis_from(spark, data_dir))
 
 
-def merge_bars_upsert_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical_from(spark, data_dir)
-
-
 def sma_21_80(spark: SparkSession, data_dir: str) -> DataFrame:
     ind = indicator_columns(canonical_from(spark, data_dir))
     return ind.select(*KEY, "close", "sma_21", "sma_80")
