@@ -3,17 +3,18 @@
 A line is the set of its character shingles: the nine characters from every
 position on, or the whole line if it is shorter. Candidates are found on fewer of
 them, those at the start of a word and those past the ninth character of a long
-word or of a text without spaces. The four smallest hashes of these are a line's
-MinHash sketch, and lines that share any two of the four are candidates, which
-finds almost every pair as similar as ``SIMILARITY``. Candidates are verified by
-the exact Jaccard similarity of all their shingles, linked, and of each connected
-component one line stays.
+word or of a text without spaces. The five smallest hashes of these are a line's
+MinHash sketch, and lines that share any three of the five are candidates, which
+finds almost every pair as similar as ``SIMILARITY``; short lines need share two.
+Candidates are verified by the exact Jaccard similarity of all their shingles,
+linked, and of each connected component one line stays.
 
 Equal lines are one line from the start. Within a bucket every line is first
-compared with one head, and the links found are joined to groups. Only lines still
-apart from their head's group are then held against the rest of the bucket, and
-only pairs pass whose shingle counts and marks allow the similarity, so a large
-bucket of similar lines never becomes all of its pairs.
+compared with two heads, which covers all pairs of up to three lines, and the links
+found are joined to groups. Only lines still apart from the bucket's largest group
+are then held against the rest of the bucket, and only pairs pass whose shingle
+counts and marks allow the similarity, so a large bucket of similar lines never
+becomes all of its pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ SHINGLE = r"(?s)(?=(.{9}|\A.{1,8}\z))."
 #: From a word's start the match skips what its shingle covers of the word, so
 #: that it comes to a place inside a word only past the ninth character.
 SEARCHED = r"(?s)(?=([^\x20\x09-\x0D].{0,8}))(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,9}+|(?=.{9}).)"
-SKETCH = 4
+SKETCH = 5
+#: Lines with no more searched shingles than this are also compared on pairs of hashes.
+FEW = 8
 SIMILARITY = 0.8
 #: Words of 64 bits that mark a line's shingles.
 MARKS = 8
@@ -42,14 +45,18 @@ def shingles(line: Column, pattern: str = SHINGLE) -> Column:
 
 
 def _sketch(line: Column) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(shingles(line, SEARCHED))), 1, SKETCH)
+    """The smallest hashes of a line, and whether it has few of them in all."""
+    found = F.array(F.sort_array(F.array_distinct(shingles(line, SEARCHED))))  # an array binds the list to a name
+    return F.get(F.transform(found, lambda h: F.struct(F.slice(h, 1, SKETCH).alias("least"), (F.size(h) <= FEW).alias("few"))), F.lit(0))
 
 
 def _buckets(sketch: Column) -> Column:
-    """One key per pair of sketch values, and per value where there are at most two."""
-    at = lambda i: F.get(sketch, F.lit(i))
-    pairs = [F.when(at(j).isNotNull(), F.xxhash64(at(i), at(j))) for i, j in combinations(range(SKETCH), 2)]
-    return F.array_compact(F.array(*[F.when(F.size(sketch) <= 2, at(i)) for i in range(2)], *pairs))
+    """One key per three sketch values. Lines with few values also have one per
+    pair of the first four, and per value where there are at most two."""
+    at = lambda i: F.get(sketch["least"], F.lit(i))
+    keys = lambda of, n: [F.when(at(c[-1]).isNotNull(), F.xxhash64(*map(at, c))) for c in combinations(range(of), n)]
+    pairs = [F.when(sketch["few"], k) for k in keys(SKETCH - 1, 2)]
+    return F.array_compact(F.array(*[F.when(F.size(sketch["least"]) <= 2, at(i)) for i in range(2)], *pairs, *keys(SKETCH, 3)))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -71,6 +78,10 @@ def _marks(grams: Column) -> list[Column]:
     return [F.aggregate(part(i), F.lit(0).cast("long"), bit).alias(f"m{i}") for i in range(MARKS)]
 
 
+def _ordered(a: Column, b: Column) -> Column:
+    return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+
+
 def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``line, root`` for the lines that are linked to others, where ``root``
     stands for all lines that links reach.
@@ -78,57 +89,76 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     ``lines`` has each distinct line's hash and sketch, ``texts`` hash and text
     of every line, repeated or not.
     """
-    keyed = cut_lineage(lines.select("line", F.explode(_buckets(F.col("sketch"))).alias("key")))
-    # The head is as good as random for each key, so a line meets several heads.
+    keyed = lines.select("line", F.explode(_buckets(F.col("sketch"))).alias("key"))
+    # Heads are as good as random for each key, so a line meets several.
     mixed = F.col("line").bitwiseXOR(F.col("key"))
-    heads = keyed.groupBy("key").agg(F.min(mixed).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    heads = cut_lineage(heads.select("key", F.col("least").bitwiseXOR(F.col("key")).alias("head")))
-    met = cut_lineage(keyed.join(heads, "key"))
+    buckets = cut_lineage(
+        keyed.groupBy("key").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.bit_xor(mixed).alias("all"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("key", "n", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("low", "high", "all")])
+    )
+    # The least, the greatest and the sum of three lines tell all three.
+    low, high, third = F.col("low"), F.col("high"), F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))
+    small = buckets.where("n <= 3").select(F.explode(
+        F.when(F.col("n") == 2, F.array(_ordered(low, high))).otherwise(F.array(_ordered(low, high), _ordered(low, third), _ordered(third, high)))
+    ).alias("p"))
+    met = cut_lineage(keyed.join(buckets.where("n > 3").select("key", "low", "high"), "key"))
+    to_heads = met.select(F.explode(F.array(_ordered(F.col("line"), low), _ordered(F.col("line"), high))).alias("p"))
+    pairs = cut_lineage(small.unionByName(to_heads).select("p.*").where("a <> b").distinct())
+    candidates = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     texts = cut_lineage(
-        texts.groupBy("line").agg(F.first("text").alias("text"))  # copies of a common line meet before the shuffle
-        .join(met.select("line").distinct(), "line", "left_semi")
+        texts.join(candidates, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
     )
-    to_head = met.where("line <> head").select(F.least("head", "line").alias("a"), F.greatest("head", "line").alias("b")).distinct()
-    near = cut_lineage(components(_similar(to_head, texts, similarity)))
+    near = cut_lineage(components(_similar(pairs, texts, similarity)))
 
-    # Whatever a bucket still holds apart from its head's group is compared with
-    # all other groups of the bucket.
-    root = lambda name: near.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    # Whatever a bucket of more than three still holds apart from its largest
+    # group is compared with all other groups of the bucket.
     placed = cut_lineage(
-        met.join(root("line"), "line", "left").join(root("head"), "head", "left")
-        .select("key", "head", "line", F.coalesce("line_root", "line").alias("root"), F.coalesce("head_root", "head").alias("head_root"))
+        met.join(near.select(F.col("node").alias("line"), "root"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     )
-    apart = placed.where("root <> head_root")
-    open_keys = cut_lineage(apart.select("key").distinct())
-    held = cut_lineage(placed.join(open_keys, "key", "left_semi"))
+    sizes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed_keys = cut_lineage(
+        sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("key", "main")
+    )
+    # Heads have met every line of their bucket.
+    held = cut_lineage(placed.join(mixed_keys, "key").where("line <> low and line <> high").select("key", "line", "root", (F.col("root") == F.col("main")).alias("in_main")))
     grams = cut_lineage(
         texts.join(held.select("line").distinct(), "line", "left_semi").select("line", F.array_distinct(shingles(F.col("text"))).alias("grams"))
         .select("line", F.size("grams").alias("n"), *_marks(F.col("grams")))
     )
-    marked = cut_lineage(
-        held.join(grams, "line")
-        .join(lines.select("line", _buckets(F.col("sketch")).alias("keys")), "line")
-    )
-    one, other = marked.where("root <> head_root").alias("x"), marked.where("line <> head").alias("y")
+    marked = held.join(grams, "line")
+    nodes = near.select(F.col("node").alias("line"), "root")
+    # Most lines of a large group meet a similar one among a sixteenth of it, so
+    # few are left to be held against everything.
+    for share in (16, 1):
+        marked = cut_lineage(marked)
+        links = _similar(_across_groups(marked, share, similarity), texts, similarity)
+        joined = cut_lineage(components(links, "a_root", "b_root").select(F.col("node").alias("root"), F.col("root").alias("whole")))
+        marked = _regrouped(marked, joined)
+        nodes = _regrouped(nodes.unionByName(joined.select(F.col("root").alias("line"), "root")), joined).distinct()
+    return nodes
+
+
+def _regrouped(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with each root replaced by the whole that it became part of."""
+    return rows.join(joined, "root", "left").withColumn("root", F.coalesce("whole", "root")).drop("whole")
+
+
+def _across_groups(marked: DataFrame, share: int, similarity: float) -> DataFrame:
+    """Pairs of lines of a bucket that lie in two groups and may be similar, where
+    one line is outside the main group and the other among one in ``share`` lines."""
+    one, other = marked.where("not in_main").alias("x"), marked.where(F.pmod("line", F.lit(share)) == 0).alias("y")
     differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(MARKS)), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col("x.n") + F.col("y.n"))
     possible = (
         (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (differ <= most + 1e-6)
-        & ((F.col("y.root") == F.col("y.head_root")) | (F.col("x.line") < F.col("y.line")))
-        # A pair that shares several buckets comes from one of them.
-        & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
+        & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
     )
-    rest = one.join(other, possible).select(
-        F.col("x.line").alias("a"), F.col("y.line").alias("b"), F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root")
+    return one.join(other, possible).select(
+        F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b"),
+        F.when(F.col("x.line") < F.col("y.line"), F.col("x.root")).otherwise(F.col("y.root")).alias("a_root"),
+        F.when(F.col("x.line") < F.col("y.line"), F.col("y.root")).otherwise(F.col("x.root")).alias("b_root"),
     ).distinct()
-    joined = components(_similar(rest, texts, similarity), "a_root", "b_root")
-    joined = cut_lineage(joined)
-    nodes = near.select(F.col("node").alias("line"), F.col("root").alias("near_root"))
-    return (
-        nodes.unionByName(joined.select(F.col("node").alias("line"), F.col("node").alias("near_root")))
-        .join(joined.select(F.col("node").alias("near_root"), "root"), "near_root", "left")
-        .select("line", F.coalesce("root", "near_root").alias("root"))
-    )
 
 
 def drop_similar_lines(
@@ -146,18 +176,18 @@ def drop_similar_lines(
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias(key), F.posexplode(F.split(text, "\n")).alias("place", "text")
     ).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(key, "place", "text", F.xxhash64("text").alias("line"))
-    seen = cut_lineage(
-        lines.select(key, "place", "line", _sketch(F.col("text")).alias("sketch"))
-    )
     # Equal lines have equal sketches, so any of them will do.
-    distinct = cut_lineage(seen.groupBy("line").agg(F.first("sketch").alias("sketch"), F.min(F.struct(key, "place")).alias("at"), F.count(F.lit(1)).alias("n")))
+    distinct = cut_lineage(
+        lines.select("line", _sketch(F.col("text")).alias("sketch"), F.struct(key, "place").alias("at"))
+        .groupBy("line").agg(F.first("sketch").alias("sketch"), F.min("at").alias("at"), F.count(F.lit(1)).alias("n"))
+    )
     linked = similar_groups(distinct.select("line", "sketch"), lines.select("line", "text"), similarity)
     roots = distinct.join(linked, "line", "left").select("line", "at", "n", F.coalesce("root", "line").alias("root"))
     roots = cut_lineage(roots)
     first = roots.groupBy("root").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = cut_lineage(roots.join(first.select("root", "first"), "root").select("line", "first"))
     removed = (
-        seen.select(key, "place", "line").join(repeated, "line").where(F.struct(key, "place") != F.col("first"))
+        lines.select(key, "place", "line").join(repeated, "line").where(F.struct(key, "place") != F.col("first"))
         .groupBy(key).agg(F.collect_set("place").alias("__gone"))
     )
     every = F.split(text, "\n")
