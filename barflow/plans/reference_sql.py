@@ -749,3 +749,52 @@ compared AS (
 SELECT symbol, count(*) FILTER (WHERE added) AS bars_added, count(*) FILTER (WHERE NOT added) AS bars_revised,
        min(trade_date) AS first_date
 FROM compared WHERE added OR differs GROUP BY symbol"""
+
+VALUED_TRADES_CTE = ADJUSTED_CTE + backtest_steps("priced") + """,
+last_prices AS (SELECT symbol, arg_max(close, trade_date) FILTER (WHERE close > 0) AS last_price FROM priced GROUP BY symbol),
+valued AS (
+  SELECT t.symbol, t.entry_date, t.exit_date, t.outcome,
+         CASE WHEN t.outcome = 0 THEN p.last_price / t.entry_price - 1 ELSE t.trade_return END AS trade_return
+  FROM trades t JOIN last_prices p USING (symbol) WHERE t.entry_price > 0
+)"""
+
+ACCOUNT_SIMULATION_SQL = "WITH RECURSIVE " + VALUED_TRADES_CTE + """,
+following AS (
+  SELECT t.symbol, t.entry_date, min(u.entry_date) AS next_date
+  FROM valued t JOIN valued u ON u.symbol = t.symbol AND u.entry_date >= t.exit_date GROUP BY t.symbol, t.entry_date
+),
+taken AS (
+  SELECT symbol, min(entry_date) AS entry_date FROM valued GROUP BY symbol
+  UNION ALL
+  SELECT f.symbol, f.next_date FROM taken k JOIN following f ON f.symbol = k.symbol AND f.entry_date = k.entry_date
+),
+accounts AS (
+  SELECT symbol, count(*) AS taken, count(*) FILTER (WHERE outcome = 1) AS wins, product(greatest(1 + trade_return, 0)) AS account
+  FROM taken JOIN valued USING (symbol, entry_date) GROUP BY symbol
+),
+invested AS (
+  SELECT b.symbol, count(*) AS bars FROM priced b JOIN (SELECT * FROM taken JOIN valued USING (symbol, entry_date)) t
+    ON t.symbol = b.symbol AND t.entry_date < b.trade_date AND b.trade_date <= t.exit_date GROUP BY b.symbol
+)
+SELECT b.symbol, coalesce(any_value(a.taken), 0) AS taken,
+       (SELECT count(*) FROM valued v WHERE v.symbol = b.symbol) - coalesce(any_value(a.taken), 0) AS skipped,
+       coalesce(any_value(a.wins), 0) AS wins, coalesce(any_value(a.account), 1) AS account,
+       arg_max(b.close, b.trade_date) FILTER (WHERE b.close > 0) / arg_min(b.close, b.trade_date) FILTER (WHERE b.close > 0) AS holding,
+       100.0 * coalesce(any_value(i.bars), 0) / count(*) AS invested_pct
+FROM priced b LEFT JOIN accounts a USING (symbol) LEFT JOIN invested i USING (symbol) GROUP BY b.symbol"""
+
+TOP_TEN_BACKTEST_SQL = "WITH " + VALUED_TRADES_CTE + """,
+ranked AS (
+  SELECT symbol, year(trade_date) AS y, row_number() OVER (PARTITION BY year(trade_date) ORDER BY sum(close * volume) DESC, symbol) AS place
+  FROM unadjusted WHERE close > 0 AND volume > 0 GROUP BY symbol, year(trade_date)
+),
+chosen AS (
+  SELECT DISTINCT year(trade_date) AS year, u.universe,
+         CASE u.universe WHEN 'then' THEN year(trade_date) - 1 ELSE (SELECT max(year(trade_date)) FROM unadjusted) END AS y
+  FROM unadjusted, (VALUES ('then'), ('now')) u(universe)
+)
+SELECT c.year, c.universe, count(DISTINCT r.symbol) AS symbols, count(v.symbol) AS trades,
+       100.0 * count(*) FILTER (WHERE v.outcome = 1) / nullif(count(*) FILTER (WHERE v.outcome <> 0), 0) AS win_rate,
+       avg(v.trade_return) AS mean_return
+FROM chosen c LEFT JOIN ranked r ON r.y = c.y AND r.place <= 10
+LEFT JOIN valued v ON v.symbol = r.symbol AND year(v.entry_date) = c.year GROUP BY c.year, c.universe"""
