@@ -13,6 +13,7 @@ is then the earlier of the two, computed per entry, and the ledger rule
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def slider_grid(lo_tenths: int, hi_tenths: int) -> Column:
                        lambda k: k / F.lit(10.0))
 
 
+def grid_values(spark: SparkSession, target_grid: Column | None, stop_grid: Column | None) -> tuple[np.ndarray, np.ndarray]:
+    """The multipliers of two constant arrays (default: the report's slider grids)."""
+    target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
+    stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
+    found = spark.range(1).select(target_grid.alias("t"), stop_grid.alias("s")).first()
+    return np.array(found.t), np.array(found.s)
+
+
+def entry_bars(rows: DataFrame) -> DataFrame:
+    """Numbered bars with the columns that the search reads."""
+    return bt.number_bars(rows).select(
+        "symbol", "idx", F.year("trade_date").alias("year"), "high", "low", "close", "atr",
+        (F.col("signal").eqNullSafe("Buy") & (F.col("idx") < F.col("n"))).alias("is_entry"))
+
+
 def _level(mult: str, side: str) -> Column:
     e, atr = F.col("e"), F.col("atr")
     if side == "up":

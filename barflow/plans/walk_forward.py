@@ -2,88 +2,52 @@
 
 A training range grows by a year at a time, but no backtest is repeated for it. Each
 entry meets each level once. Results that close before a range's last bar are the
-same in every later range, so they are added up per setting and year and carried on
-as running totals. Only the last bar of each year is settled anew, where open trades
-are marked at the close. The test years go through the batch of range backtests.
+same in every later range, so they are carried on as running totals. Only the last
+bar of each year is settled anew, where open trades are marked at the close. All of
+this happens where a symbol's bars lie, and only the chosen settings leave the task.
+The test years go through the batch of range backtests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators import backtest as bt
+from barflow.operators.multipliers import backtest_settings
 from barflow.operators.range_backtests import range_backtests
 from barflow.plans.analysis import analysis_from
-from barflow.plans.grid import entry_touches, slider_grid
+from barflow.plans.grid import entry_bars, grid_values
 from barflow.sources.storage import cut_lineage
 
 TIE = 1e-9
 
 
-def _year_results(numbered: DataFrame, ends: DataFrame, target_grid: Column, stop_grid: Column) -> DataFrame:
-    """Per symbol, grid positions ``tp`` and ``sp`` and year: what closes before the
-    year's last bar, what closes on it, and what that bar shows when the range ends
-    there."""
-    listed = ends.groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct("idx", "year", "close"))).alias("ends"))
-    entries = entry_touches(numbered, target_grid, stop_grid).join(listed, "symbol").withColumn(
-        "ends", F.filter("ends", lambda x: x["idx"] > F.col("entry_idx")))
-    # As in the grid search: spread by target before the stops are expanded, so
-    # that entries x settings are aggregated where they arise.
-    parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = entries.select("symbol", "entry_idx", "e", "ends", "dn_hits", F.explode("up_hits").alias("t")).withColumn("tp", F.col("t.pos"))
-    each = spread.repartition(parts, "symbol", "tp").withColumn("s", F.explode("dn_hits"))
-    t, s = F.col("t.exit_idx"), F.col("s.exit_idx")
-    win = t.isNotNull() & (s.isNull() | (t <= s))
-    hit = F.when(win, F.col("t")).otherwise(F.col("s"))
-    each = each.select("symbol", "tp", F.col("s.pos").alias("sp"), "entry_idx", "e", "ends", hit.alias("hit")).withColumn(
-        "gain", F.try_divide(F.col("hit.level") - F.col("e"), F.col("e")))
-    exit_idx, never = F.col("hit.exit_idx"), F.lit(2**31 - 1)
-    passed = F.filter("ends", lambda x: x["idx"] <= F.coalesce(exit_idx, never))
-    result = lambda year, idx, last, gain: F.struct(year.alias("year"), idx.cast("int").alias("at"), last.alias("last"), gain.alias("gain"))
-    marks = F.transform(passed, lambda x: result(
-        x["year"], x["idx"], F.lit(True), F.when(x["idx"] == exit_idx, F.col("gain")).otherwise(F.try_divide(x["close"] - F.col("e"), F.col("e")))))
-    closed = F.when(exit_idx.isNotNull(), F.array(result(F.col("hit.exit_year"), exit_idx, F.lit(False), F.col("gain")))).otherwise(F.array())
-    results = each.select("symbol", "tp", "sp", "entry_idx", F.inline(F.concat(closed, marks)))
-    # On one bar the latest entry counts.
-    kept = results.groupBy("symbol", "tp", "sp", "year", "at", "last").agg(F.max_by("gain", "entry_idx").alias("gain"))
-    on_last = F.max(F.when(F.col("last"), F.col("at"))).over(Window.partitionBy("symbol", "tp", "sp", "year"))
-    total = lambda flag: F.coalesce(F.sum(F.when(flag, F.col("gain"))), F.lit(0.0))
-    ends_here = F.col("at").eqNullSafe(F.col("on_last"))
-    return kept.withColumn("on_last", on_last).groupBy("symbol", "tp", "sp", "year").agg(
-        total(~F.col("last") & ~ends_here).alias("before"), total(~F.col("last") & ends_here).alias("on"), total(F.col("last")).alias("shown"))
-
-
-def best_settings(rows: DataFrame, target_grid: Column, stop_grid: Column) -> DataFrame:
+def best_settings(rows: DataFrame, target_grid: Column | None = None, stop_grid: Column | None = None) -> DataFrame:
     """``symbol, year, target_mult, stop_mult, train_return`` for each year of a
     symbol that has an earlier one: the setting with the largest total return over all
     years before. Totals within ``TIE`` of the largest tie; the smallest target
     multiplier wins, then the smallest stop multiplier."""
-    numbered = cut_lineage(bt.number_bars(rows))
-    ends = cut_lineage(numbered.groupBy("symbol", F.year("trade_date").alias("year")).agg(F.max("idx").alias("idx"), F.max_by("close", "idx").alias("close")))
-    in_order = Window.partitionBy("symbol").orderBy("year")
-    steps = ends.select("symbol", F.col("year").alias("trained"), F.lead("year").over(in_order).alias("year")).where("year is not null")
+    targets, stops = grid_values(rows.sparkSession, target_grid, stop_grid)
+
+    def best(bars: pa.Table) -> pa.Table:
+        bars = bars.sort_by("idx")
+        years = bars["year"].to_numpy()
+        ends = np.flatnonzero(np.diff(years))
+        totals = backtest_settings(bars, targets, stops, ends).total_return.reshape(len(ends), len(targets) * len(stops))
+        at = np.argmax(totals >= totals.max(1, keepdims=True) - TIE, axis=1)
+        return pa.table({
+            "symbol": bars["symbol"][: len(ends)], "year": years[ends + 1], "target_mult": targets[at // len(stops)],
+            "stop_mult": stops[at % len(stops)], "train_return": totals[np.arange(len(ends)), at]})
 
-    found = _year_results(numbered, ends, target_grid, stop_grid).groupBy("symbol", "tp", "sp").agg(
-        F.collect_list(F.struct("year", "before", "on", "shown")).alias("years"))
-    trained = F.col("trained")
-    so_far = F.aggregate("years", F.lit(0.0), lambda sum_, y: sum_ + F.when(y["year"] < trained, y["before"] + y["on"]).when(
-        y["year"] == trained, y["before"] + y["shown"]).otherwise(0.0))
-    totals = found.join(steps, "symbol").select("symbol", "year", "tp", "sp", so_far.alias("total"))
-    # A tie with the best of all settings is a tie with the best of one target's.
-    for group in (["symbol", "year", "tp"], ["symbol", "year"]):
-        totals = totals.withColumn("most", F.max("total").over(Window.partitionBy(*group))).where(F.col("total") >= F.col("most") - TIE)
-    best = totals.groupBy("symbol", "year").agg(F.min(F.struct("tp", "sp", "total")).alias("b"))
-    pick = lambda grid, pos: F.element_at(grid, F.coalesce(F.col(f"b.{pos}"), F.lit(0)) + 1)
-    return steps.join(best, ["symbol", "year"], "left").select(
-        "symbol", "year", pick(target_grid, "tp").alias("target_mult"), pick(stop_grid, "sp").alias("stop_mult"), F.coalesce("b.total", F.lit(0.0)).alias("train_return"))
+    return entry_bars(rows).groupBy("symbol").applyInArrow(
+        best, "symbol string, year int, target_mult double, stop_mult double, train_return double")
 
 
 def walk_forward(rows: DataFrame, target_grid: Column | None = None, stop_grid: Column | None = None) -> DataFrame:
     """``best_settings`` with what each gives in the year after its training range,
     beside the default multipliers. ``rows`` are analysis rows of whole histories."""
-    target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
-    stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
     best = cut_lineage(best_settings(rows, target_grid, stop_grid))
     settings = F.array(
         F.struct(F.lit("tuned").alias("kind"), F.col("target_mult").alias("tm"), F.col("stop_mult").alias("sm")),

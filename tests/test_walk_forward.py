@@ -42,3 +42,10 @@ def test_walk_forward_equals_separate_backtests(spark):
     until = max(y for _, y in got) - 1
     earlier = {(r.symbol, r.year): r for r in wf.walk_forward(rows.where(F.year("trade_date") <= until), *grid).collect()}
     assert earlier == {k: r for k, r in got.items() if k[1] <= until}  # later prices change no row
+
+
+def test_a_symbol_needs_an_earlier_year(spark):
+    rows = [(s, dt.date(2020, 1, 1) + dt.timedelta(days=i), "Buy", 9.0 + i, 8.0, 8.5, 0.5) for s, n in (("NEW", 30), ("OLD", 400)) for i in range(n)]
+    found = wf.best_settings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.symbol, r.year) for r in found] == [("OLD", 2021)]
+    assert (found[0].target_mult, found[0].stop_mult) == (10.0, 1.1)  # the lows of 8.0 touch every nearer stop
