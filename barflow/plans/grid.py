@@ -2,24 +2,23 @@
 the report's slider grid (target 1.0-10.0, stop 0.5-5.0, steps of 0.1) with the
 highest ledger-basis total return.
 
-Running 4,186 separate backtests would repeat the first-touch search for
-every pair. Instead, because a trade exits at whichever level is touched
-first, each entry needs only its first target touch for each of the 91 target
-multipliers and its first stop touch for each of the 46 stop multipliers:
-two sets of one-sided, block-pruned first-touch searches. Each setting's exit
-is then the earlier of the two, computed per entry, and the ledger rule
-(latest entry wins an exit bar) and the metrics aggregate per setting.
+Running 4,186 separate backtests would repeat the first-touch search for every
+pair, and a row per entry and pair would outgrow any disk. Instead each symbol's
+bars, which its windows have already brought together, are searched where they
+are: an entry meets each of the 91 target and 46 stop levels once, and only the
+best setting leaves the task (see ``operators.multipliers``).
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import backtest as bt
+from barflow.operators.multipliers import backtest_settings
 from barflow.plans.analysis import analysis_from
-from barflow.sources.storage import cut_lineage
 
 
 def slider_grid(lo_tenths: int, hi_tenths: int) -> Column:
@@ -43,102 +42,27 @@ def entry_bars(rows: DataFrame) -> DataFrame:
         (F.col("signal").eqNullSafe("Buy") & (F.col("idx") < F.col("n"))).alias("is_entry"))
 
 
-def _level(mult: str, side: str) -> Column:
-    e, atr = F.col("e"), F.col("atr")
-    if side == "up":
-        return e * (F.lit(1.0) + F.try_divide(F.col(mult) * atr, e))
-    return e * (F.lit(1.0) - F.try_divide(F.col(mult) * atr, e))
-
-
-def _touches(base: DataFrame, structures, mult: str, grid: Column, side: str) -> DataFrame:
-    """First touch of every multiplier's level for every entry, collected into
-    one array per entry of (multiplier, level, exit_idx, exit_year)."""
-    probes = base.select("symbol", "entry_idx", "e", "atr",
-                         F.posexplode(grid).alias(f"{mult}_pos", mult)).withColumn(
-        "level", _level(mult, side))
-    reach = F.col("level") if side == "up" else -F.col("level")
-    ids = ["symbol", "entry_idx", f"{mult}_pos"]
-    hit = bt._first_reach(probes, structures, ["symbol"], ids, side, reach)
-    return probes.join(hit.select(*ids, "exit_idx", F.year("exit_date").alias("exit_year")), ids, "left").groupBy("symbol", "entry_idx").agg(
-        F.collect_list(F.struct(F.col(f"{mult}_pos").alias("pos"), "level", "exit_idx", "exit_year"))
-        .alias(f"{side}_hits"))
-
-
-def entry_touches(numbered: DataFrame, target_grid: Column, stop_grid: Column) -> DataFrame:
-    """Every entry of numbered rows with its first touch of each target level
-    (``up_hits``) and of each stop level (``dn_hits``): arrays of ``pos`` in the
-    grid, ``level``, ``exit_idx`` and ``exit_year``."""
-    base = numbered.where((F.col("signal") == "Buy") & (F.col("idx") < F.col("n"))).select(
-        "symbol", F.col("idx").alias("entry_idx"), F.col("close").alias("e"), "atr", "n",
-        "last_close")
-    # Both sides search the same record structures: write them once.
-    found = bt._search_structures(numbered, base, ["symbol"], bt.DEFAULT_BLOCK)
-    structures = found._replace(within=cut_lineage(found.within), own=cut_lineage(found.own),
-                                later=cut_lineage(found.later))
-    t = _touches(base, structures, "tm", target_grid, "up")
-    s = _touches(base, structures, "sm", stop_grid, "dn")
-    return base.join(t, ["symbol", "entry_idx"]).join(s, ["symbol", "entry_idx"])
-
-
 def grid_search(rows: DataFrame, target_grid: Column | None = None,
                 stop_grid: Column | None = None) -> DataFrame:
     """Best (target, stop) multipliers per symbol over two grids given as
     arrays in increasing order (default: the report's slider grids). Ties go
     to the smaller target multiplier, then the smaller stop multiplier; a
     symbol without trades gets the first of each grid."""
-    target_grid = target_grid if target_grid is not None else slider_grid(10, 100)
-    stop_grid = stop_grid if stop_grid is not None else slider_grid(5, 50)
-    numbered = cut_lineage(bt.number_bars(rows))
-    per_entry = entry_touches(numbered, target_grid, stop_grid)
-    # Expand the target multipliers (91 rows per entry), then spread those rows
-    # by (symbol, target position) before the stop multipliers are expanded:
-    # every later aggregate groups by symbol and target position first, so the
-    # fully expanded rows (entries x settings) are aggregated where they are
-    # produced and never shuffled, and one symbol's settings spread over many
-    # tasks. A fixed partition count keeps adaptive execution from folding the
-    # rows into a few tasks.
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_target = per_entry.withColumn("t", F.explode("up_hits")).withColumn("tp", F.col("t.pos"))
-    by_target = by_target.repartition(parts, "symbol", "tp")
-    settings = by_target.withColumn("s", F.explode("dn_hits"))
-    ti, si = F.col("t.exit_idx"), F.col("s.exit_idx")
-    win = ti.isNotNull() & (si.isNull() | (ti <= si))
-    loss = si.isNotNull() & ~win
-    e = F.col("e")
-    outcome = F.when(win, F.lit(1)).when(loss, F.lit(-1)).otherwise(F.lit(0))
-    ret = (F.when(win, F.try_divide(F.col("t.level") - e, e))
-           .when(loss, F.try_divide(F.col("s.level") - e, e))
-           .otherwise(F.try_divide(F.col("last_close") - e, e)))
-    exit_idx = F.when(win, ti).when(loss, si).otherwise(F.col("n"))
-    trades = settings.select("symbol", "tp", F.col("s.pos").alias("sp"),
-                             "entry_idx", exit_idx.alias("exit_idx"), outcome.alias("outcome"),
-                             ret.alias("trade_return"))
-    kept = trades.groupBy("symbol", "tp", "sp", "exit_idx").agg(
-        F.max_by("outcome", "entry_idx").alias("outcome"),
-        F.max_by("trade_return", "entry_idx").alias("trade_return"))
-    per_setting = kept.groupBy("symbol", "tp", "sp").agg(
-        F.sum(F.abs("outcome")).alias("total_trades"),
-        F.count_if(F.col("outcome") == 1).alias("wins"),
-        F.coalesce(F.sum("trade_return"), F.lit(0.0)).alias("total_return"))
-    per_setting = per_setting.withColumn("win_rate", F.coalesce(
-        F.try_divide(F.col("wins").cast("double"), F.col("total_trades")) * F.lit(100.0), F.lit(0.0)))
-    # Grids are in increasing order, so a smaller position is a smaller multiplier.
-    best = per_setting.groupBy("symbol").agg(F.max_by(
-        F.struct("tp", "sp", "total_return", "win_rate"),
-        # Sums of the same trades differ in their last bits with the order of
-        # adding, so totals are compared rounded.
-        F.struct(F.round("total_return", 10), -F.col("tp"), -F.col("sp"))).alias("b")).select(
-        "symbol", F.struct(F.element_at(target_grid, F.col("b.tp") + 1).alias("tm"),
-                           F.element_at(stop_grid, F.col("b.sp") + 1).alias("sm"),
-                           F.col("b.total_return").alias("total_return"),
-                           F.col("b.win_rate").alias("win_rate")).alias("b"))
-    symbols = numbered.select("symbol").distinct()
-    return symbols.join(best, "symbol", "left").select(
-        "symbol",
-        F.coalesce(F.col("b.tm"), F.element_at(target_grid, 1)).alias("best_target_mult"),
-        F.coalesce(F.col("b.sm"), F.element_at(stop_grid, 1)).alias("best_stop_mult"),
-        F.coalesce(F.col("b.total_return"), F.lit(0.0)).alias("total_return"),
-        F.coalesce(F.col("b.win_rate"), F.lit(0.0)).alias("win_rate"))
+    targets, stops = grid_values(rows.sparkSession, target_grid, stop_grid)
+
+    def best(bars: pa.Table) -> pa.Table:
+        found = backtest_settings(bars.sort_by("idx"), targets, stops, np.array([len(bars) - 1]))
+        # Sums of the same trades can differ in their last bits, so totals are
+        # compared rounded. The first of equal ones has the smallest multipliers.
+        at = np.argmax(np.round(found.total_return, 10))
+        total, trades, wins = (float(x.flat[at]) for x in found)
+        t, s = divmod(int(at), len(stops))
+        return pa.table({
+            "symbol": bars["symbol"][:1], "best_target_mult": targets[t : t + 1], "best_stop_mult": stops[s : s + 1],
+            "total_return": [total], "win_rate": [wins / trades * 100.0 if trades else 0.0]})
+
+    return entry_bars(rows).groupBy("symbol").applyInArrow(
+        best, "symbol string, best_target_mult double, best_stop_mult double, total_return double, win_rate double")
 
 
 def multiplier_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

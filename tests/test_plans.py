@@ -1,5 +1,7 @@
 """Physical-plan checks: shuffles, pushdown, pruning and join strategies."""
 
+import pytest
+
 from barflow.operators.backtest import in_range
 from barflow.plans import analysis, backtests, history
 from conftest import data_dir
@@ -45,14 +47,14 @@ def test_backtest_has_no_all_pairs_join(spark):
         assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_grid_expansion_is_aggregated_before_any_shuffle(spark):
-    from barflow.plans import grid
+@pytest.mark.parametrize("job", ["grid_search", "best_settings"])
+def test_grid_expansion_is_aggregated_before_any_shuffle(spark, job):
+    from barflow.plans import analysis, grid, walk_forward
 
-    lines = plan_text(grid.multiplier_grid_search(spark, data_dir("sf0.001"))).splitlines()
-    at = next(i for i, x in enumerate(lines) if "Generate explode(dn_hits" in x)
-    above = []
-    for line in reversed(lines[:at]):
-        if "Exchange" in line:
-            break
-        above.append(line)
-    assert sum("HashAggregate" in x for x in above) >= 4
+    search = {"grid_search": grid.grid_search, "best_settings": walk_forward.best_settings}[job]
+    lines = plan_text(search(analysis.analysis_from(spark, data_dir("sf0.001")))).splitlines()
+    at = next(i for i, x in enumerate(lines) if "FlatMapGroupsInArrow" in x)
+    assert not [x for x in lines if "Generate" in x]  # no row per entry and setting
+    assert not [x for x in lines[:at] if "Exchange" in x]
+    below = next(x for x in lines[at:] if "Exchange" in x or "Window" in x)
+    assert "Window" in below  # settings are tried where the windows left the bars
