@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barflow.functions import nan_to_null
 from barflow.operators.signals import ANALYSIS_COLUMNS, analyze
 from barflow.sources import payloads as pl
+from barflow.sources.storage import spread
 from barflow.sources.tables import DAILY_BARS_SCHEMA, QUOTE_PAYLOADS_SCHEMA
 
 KEY = ["symbol", "trade_date"]
@@ -36,8 +37,9 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def _read_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + ", batch LONG").parquet(root)
+def _read_changes(spark: SparkSession, root: str, schema: str, *keys: str) -> DataFrame:
+    """The change folders under ``root``, dealt by ``keys`` (default: by session)."""
+    return spread(spark.read.schema(schema + ", batch LONG").parquet(root), *(keys or KEY))
 
 
 BAR_CHANGE_SCHEMA = ("symbol STRING, trade_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, "
@@ -109,12 +111,13 @@ def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str =
     bars_root, analysis_root, alerts_root = f"{root}/bars", f"{root}/analysis", f"{root}/alerts"
 
     def apply(feed: DataFrame, batch_id: int) -> None:
-        latest_per_session(feed).write.mode("overwrite").parquet(_batch_dir(bars_root, batch_id))
+        latest_per_session(spread(feed, *KEY)).write.mode("overwrite").parquet(_batch_dir(bars_root, batch_id))
         if not with_analysis:
             return
         session = feed.sparkSession
-        changes = _read_changes(session, bars_root, BAR_CHANGE_SCHEMA)
-        touched = changes.where(F.col("batch") == batch_id).select("symbol").distinct()
+        # Dealt by symbol once, for the latest deliveries and for the windows.
+        changes = _read_changes(session, bars_root, BAR_CHANGE_SCHEMA, "symbol")
+        touched = session.read.parquet(_batch_dir(bars_root, batch_id)).select("symbol").distinct()
         bars = _latest_bars(changes.join(touched, "symbol", "left_semi"))
         reach = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-REACH, 0)
         rows = analyze(bars, keep_all=True).withColumn("last_batch", F.max("batch").over(reach)).where(
