@@ -65,13 +65,14 @@ def refresh_analysis(feed: DataFrame, root: str, buckets: int = BUCKETS) -> Data
     spark = feed.sparkSession
     folders = _folders(spark, root)
     buckets = len(folders) or buckets
-    bars = storage.cut_lineage(canonical_bars(feed))
-    changes = storage.cut_lineage(changed_symbols(_stored(spark, folders), bars))
+    bars = storage.cut_lineage(canonical_bars(storage.spread(feed, *KEY)))
+    changes = storage.cut_lineage(changed_symbols(_stored(spark, folders), storage.spread(bars, *KEY)))
     stale = {r.bucket for r in changes.select(_bucket(buckets).alias("bucket")).distinct().collect()}
     if stale:
         fresh = f"{root}/rows/{uuid.uuid4().hex}"
-        rows = analyze(bars.where(_bucket(buckets).isin(*stale)), keep_all=True)
-        rows.select(*ANALYSIS_COLUMNS, "volume", _bucket(buckets).alias("bucket")).repartition("bucket").write.partitionBy("bucket").parquet(fresh)
+        rows = analyze(storage.spread(bars.where(_bucket(buckets).isin(*stale)), "symbol"), keep_all=True)
+        # Rebalanced by bucket, so that few files arise and a large bucket has several tasks.
+        rows.select(*ANALYSIS_COLUMNS, "volume", _bucket(buckets).alias("bucket")).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(fresh)
         named = [(b, f"{fresh}/bucket={b}" if b in stale else folders.get(b)) for b in range(buckets)]
         manifest = spark.createDataFrame(named, "bucket INT, path STRING").coalesce(1)
         storage.publish(manifest, f"{root}/manifest", storage.fingerprint(fresh))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.canonical import canonical_bars
-from barflow.operators.signals import analyze
+from barflow.operators.signals import ANALYSIS_COLUMNS, analyze
+from barflow.plans import changed_symbols, history
 from barflow.plans import refresh as rf
 from barflow.sources import storage
 from barflow.sources.tables import read_daily_bars, table_path
@@ -130,3 +131,39 @@ def test_payload_stream_restart_matches_batch(spark, scratch):
                          ingest_payloads(batch).collect())
     assert not diff_rows(up.payload_quarantine(spark, root).collect(),
                          payload_failures(batch).collect())
+
+
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Makes a small feed as large as one that needs more partitions than the session has."""
+    monkeypatch.setattr(storage, "PARTITION_ROWS", 100)
+
+
+def test_stored_analysis_of_a_large_feed_is_spread(spark, scratch, small_partitions):
+    feed = read_daily_bars(spark, data_dir("sf0.001"))
+    feed.write.parquet(f"{scratch}/daily_bars.parquet")
+    stored = spark.read.parquet(rf.store_analysis(spark, scratch))
+    assert len(stored.inputFiles()) > 8
+    assert not diff_rows(stored.collect(), analyze(canonical_bars(feed)).collect())
+
+
+def test_refresh_of_a_large_feed_is_spread(spark, scratch, small_partitions, monkeypatch):
+    files, cut = [], storage.cut_lineage
+    monkeypatch.setattr(storage, "cut_lineage", lambda df: files.append(cut(df)) or files[-1])
+    feed = read_daily_bars(spark, data_dir("sf0.001"))
+    changed_symbols.refresh_analysis(feed, scratch)
+    assert len(files[0].inputFiles()) > 8
+    assert not diff_rows(changed_symbols.read_analysis(spark, scratch).collect(), analyze(canonical_bars(feed), keep_all=True).select(*ANALYSIS_COLUMNS).collect())
+
+
+def test_stream_of_a_large_feed_is_spread(spark, scratch, small_partitions):
+    up.run_bar_stream(spark, data_dir("sf0.001"), scratch, glob="daily_bars*.parquet")
+    assert len(spark.read.parquet(f"{scratch}/analysis").inputFiles()) > 8
+    bars = canonical_bars(read_daily_bars(spark, data_dir("sf0.001")))
+    buys = analyze(bars).where("signal = 'Buy'").select(*up.ALERT_COLUMNS)
+    assert not diff_rows(up.current_alerts(spark, f"{scratch}/alerts").collect(), buys.collect())
+
+
+def test_many_history_requests_are_spread(spark, small_partitions):
+    plan = history.serve_history_requests(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
