@@ -115,10 +115,11 @@ def run_bar_stream(spark: SparkSession, source_dir: str, root: str, glob: str =
         if not with_analysis:
             return
         session = feed.sparkSession
-        # Dealt by symbol once, for the latest deliveries and for the windows.
+        # Dealt by symbol once, for the latest deliveries and for the windows; the
+        # symbols themselves are no more than the markets list, so they are broadcast.
         changes = _read_changes(session, bars_root, BAR_CHANGE_SCHEMA, "symbol")
         touched = session.read.parquet(_batch_dir(bars_root, batch_id)).select("symbol").distinct()
-        bars = _latest_bars(changes.join(touched, "symbol", "left_semi"))
+        bars = _latest_bars(changes.join(F.broadcast(touched), "symbol", "left_semi"))
         reach = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-REACH, 0)
         rows = analyze(bars, keep_all=True).withColumn("last_batch", F.max("batch").over(reach)).where(
             F.col("last_batch") == batch_id).select(*ANALYSIS_COLUMNS)
