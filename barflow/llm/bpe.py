@@ -22,6 +22,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
+#: Pieces that a task encodes at once, which bounds its memory for any batch.
+SLICE = 1 << 19
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -114,43 +116,81 @@ def _bytes_of(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.diff(ends)
 
 
+def _slices(ends: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Runs of rows with about ``size`` entries each; a longer row is a run of its own."""
+    cuts = np.unique(np.r_[np.searchsorted(ends, np.arange(ends[0], ends[-1], size)), len(ends) - 1])
+    return list(zip(np.r_[0, cuts[cuts > 0]].tolist(), cuts[cuts > 0].tolist(), strict=False))
+
+
+def _pack(merges: Merges, pieces: pa.Array) -> pa.Array:
+    """Packed ids of rows of pieces."""
+    ends = np.asarray(pieces.offsets)
+    words = pieces.flatten().dictionary_encode()
+    ids, counts = merges.fold(*_bytes_of(words.dictionary))
+    found, at = _gather(ids.astype("<u4"), counts, np.asarray(words.indices))
+    return _binary(found.view(np.uint8), 4 * at[ends - ends[0]])
+
+
+class Pieces:
+    """The bytes of every id, joined, and their lengths."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, rank in ranks.items():
+            pieces[rank] = piece
+        self.data, self.sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+
+    def unpack(self, packed: pa.Array) -> pa.Array:
+        joined, lengths = _bytes_of(packed)
+        found, at = _gather(self.data, self.sizes, joined.view("<u4"))
+        return _binary(found, at[np.r_[0, np.cumsum(lengths // 4)]])
+
+
+def _split(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of each text, packed; a NULL or empty text has none."""
     merges = Merges(ranks)
 
     @F.arrow_udf("binary")
     def run(pieces: pa.Array) -> pa.Array:
-        ends = np.asarray(pieces.offsets)
-        words = pieces.flatten().dictionary_encode()
-        ids, counts = merges.fold(*_bytes_of(words.dictionary))
-        found, at = _gather(ids.astype("<u4"), counts, np.asarray(words.indices))
-        return _binary(found.view(np.uint8), 4 * at[ends - ends[0]])
+        parts = [_pack(merges, pieces[a:b]) for a, b in _slices(np.asarray(pieces.offsets), SLICE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
-    return run(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)))
+    return run(_split(text))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """Bytes of each packed id sequence: the pieces of its ids, concatenated."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    data, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+    pieces = Pieces(ranks)
 
     @F.arrow_udf("binary")
     def run(packed: pa.Array) -> pa.Array:
-        joined, lengths = _bytes_of(packed)
-        found, at = _gather(data, sizes, joined.view("<u4"))
-        return _binary(found, at[np.r_[0, np.cumsum(lengths // 4)]])
+        return pieces.unpack(packed)
 
     return run(ids)
 
 
+def _encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Both in one pass. As two functions, one on the other's result, Spark would
+    encode every text twice."""
+    merges, back = Merges(ranks), Pieces(ranks)
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def run(pieces: pa.Array) -> pa.Array:
+        ids = [_pack(merges, pieces[a:b]) for a, b in _slices(np.asarray(pieces.offsets), SLICE)] or [pa.array([], pa.binary())]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays([back.unpack(i) for i in ids])], ["ids", "decoded"])
+
+    return run(_split(text))
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` for every row of ``docs``: the packed
     token ids of its text and the bytes they decode to. NULL texts count as
     empty; repeated rows each give a row; other columns are not read."""
     return (
-        docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), ranks).alias("ids"))
-        .withColumn("decoded", decode(F.col("ids"), ranks))
+        docs.select(F.col(id_col).alias("doc_id"), _encode_and_decode(F.col(text_col), ranks).alias("both")).select("doc_id", "both.*")
         .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
     )

@@ -88,6 +88,17 @@ def test_tokens_match_the_tokenizer_and_decode_back(spark, docs, texts, empty):
         assert np.frombuffer(row.ids, "<u4").tolist() == own.encode_ordinary(texts[i] or "")
         assert bytes(row.decoded) == (texts[i] or "").encode() and row.n_tokens == len(row.ids) // 4
     assert bpe.tokenize(empty, ranks).count() == 0
+    plan = bpe.tokenize(docs, ranks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1  # no text is encoded a second time to decode it
+
+
+def test_slices_of_a_batch_are_bounded_and_whole():
+    sizes = np.array([0, 3, 0, 9, 40, 1, 1, 1, 0, 0])
+    for offset in (0, 7):
+        runs = bpe._slices(offset + np.r_[0, np.cumsum(sizes)], 10)
+        assert [i for a, b in runs for i in range(a, b)] == list(range(len(sizes)))
+        assert all(b - a == 1 or sizes[a : b - 1].sum() < 10 for a, b in runs)
+    assert bpe._slices(np.array([0]), 10) == []
 
 
 @pytest.mark.parametrize("part_runs", [1, repeats.PART_RUNS])
