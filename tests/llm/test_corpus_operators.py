@@ -288,3 +288,19 @@ def test_language_model_beats_word_counts(spark, empty):
     held = [r for r in found.values() if r.held_out]
     assert sum(r.score for r in held) > 0.85 * sum(r.base_score for r in held)
     assert lm.score_documents(empty).count() == 0
+
+
+def test_a_word_depends_on_what_stands_before_it():
+    """Two words of one class, each expected after another word."""
+    first, other, after, instead = lm.MERGED + np.array([0, lm.MEMBERS, 2 * lm.MEMBERS, 2 * lm.MEMBERS + 1])
+    pairs = np.random.default_rng(3).integers(0, 2, 6000)
+    stream = np.where(pairs[:, None] == 0, [first, after, lm.END], [other, instead, lm.END]).astype("<u2")
+    network = lm.GatedNetwork()
+    network.expect(np.bincount(stream.ravel(), minlength=lm.SYMBOLS))
+    for _ in range(40):
+        network.learn(stream.reshape(40, -1).T, rate=1e-2)
+    right, wrong = network.score([np.array(t, "<u2").tobytes() for t in ([first, after, lm.END], [first, instead, lm.END])])
+    assert right - wrong > 1
+    every = [np.array([first, s], "<u2").tobytes() for s in range(lm.SYMBOLS)]
+    alone = network.score([np.array([first], "<u2").tobytes()])[0]
+    assert (10 ** (network.score(every, lanes=1 << 20) - alone)).sum() == pytest.approx(1, abs=1e-3)
