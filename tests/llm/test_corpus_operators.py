@@ -304,3 +304,11 @@ def test_a_word_depends_on_what_stands_before_it():
     every = [np.array([first, s], "<u2").tobytes() for s in range(lm.SYMBOLS)]
     alone = network.score([np.array([first], "<u2").tobytes()])[0]
     assert (10 ** (network.score(every, lanes=1 << 20) - alone)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_equal_rows_still_train_the_network(spark):
+    """No row passes the sample's filter where all rows have one hash above it."""
+    text = np.array([lm.MERGED, lm.MERGED + 1, lm.END] * 20, "<u2").tobytes()
+    rows = spark.range(40).select(F.lit(5).cast("long").alias("doc_id"), F.lit(60).cast("long").alias("n_tokens"), F.lit(bytearray(text)).alias("symbols"))
+    network = lm.train_network(rows, sample_docs=2)
+    assert network.score([text])[0] > lm.GatedNetwork().score([text])[0] / 2
