@@ -88,6 +88,8 @@ def test_tokens_match_the_tokenizer_and_decode_back(spark, docs, texts, empty):
         assert np.frombuffer(row.ids, "<u4").tolist() == own.encode_ordinary(texts[i] or "")
         assert bytes(row.decoded) == (texts[i] or "").encode() and row.n_tokens == len(row.ids) // 4
     assert bpe.tokenize(empty, ranks).count() == 0
+    alone = docs.select("text", bpe.encode(F.col("text"), ranks).alias("ids")).withColumn("back", bpe.decode(F.col("ids"), ranks))
+    assert alone.where("back = cast(coalesce(text, '') as binary)").count() == len(texts)
     plan = bpe.tokenize(docs, ranks)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1  # no text is encoded a second time to decode it
 
