@@ -1,62 +1,69 @@
 """Removal of lines that nearly repeat a line seen elsewhere.
 
 A line is the set of its character shingles: the nine characters from every
-position on, or the whole line if it is shorter. Candidates are found on fewer of
-them, those at the start of a word and those past the ninth character of a long
-word or of a text without spaces. The five smallest hashes of these are a line's
-MinHash sketch, and lines that share any three of the five are candidates, which
-finds almost every pair as similar as ``SIMILARITY``; short lines need share two.
-Candidates are verified by the exact Jaccard similarity of all their shingles,
-linked, and of each connected component one line stays.
+position on, or the whole line if it is shorter. Candidates are found on the nine
+bytes from every position on: the five smallest hashes of these are a line's MinHash
+sketch, and lines that share any three of the five are candidates, which finds
+almost every pair as similar as ``SIMILARITY``. Candidates are verified by the exact
+Jaccard similarity of their shingles, linked, and of each connected component one
+line stays.
 
 Equal lines are one line from the start. Within a bucket every line is first
 compared with two heads, which covers all pairs of up to three lines, and the links
 found are joined to groups. Only lines still apart from the bucket's largest group
-are then held against the rest of the bucket, and only pairs pass whose shingle
-counts and marks allow the similarity, so a large bucket of similar lines never
-becomes all of its pairs.
+are then held against the rest of the bucket, each pair in one of its buckets only,
+and only pairs pass whose shingle counts and marks allow the similarity, so a large
+bucket of similar lines never becomes all of its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import components
 from barflow.sources.storage import cut_lineage
 
-SHINGLE = r"(?s)(?=(.{9}|\A.{1,8}\z))."
-#: From a word's start the match skips what its shingle covers of the word, so
-#: that it comes to a place inside a word only past the ninth character.
-SEARCHED = r"(?s)(?=([^\x20\x09-\x0D].{0,8}))(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,9}+|(?=.{9}).)"
+#: Characters of a shingle, and bytes of one that only the search uses.
+SHINGLE = 9
 SKETCH = 5
-#: Lines with no more searched shingles than this are also compared on pairs of hashes.
-FEW = 8
 SIMILARITY = 0.8
 #: Words of 64 bits that mark a line's shingles.
 MARKS = 8
 
 
-def shingles(line: Column, pattern: str = SHINGLE) -> Column:
+def _windows(data: Column, size: int, step: int, hashed: Callable[[Column], Column]) -> Column:
+    """Hashes of the ``size`` bytes from every ``step``-th byte on, repeated ones
+    too, or of all bytes if they are fewer."""
+    starts = lambda b: F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(b) - size + 1), F.lit(step))
+    # An array binds the bytes to a name, so that they are made once, not per window.
+    return F.get(F.transform(F.array(data), lambda b: F.transform(starts(b), lambda i: hashed(F.substring(b, i, F.lit(size))))), F.lit(0))
+
+
+def shingles(line: Column) -> Column:
     """Hashes of a line's character shingles, repeated ones too."""
-    return F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s))
+    return _windows(F.encode(line, "UTF-32"), 4 * SHINGLE, 4, F.xxhash64)
 
 
-def _sketch(line: Column) -> Column:
-    """The smallest hashes of a line, and whether it has few of them in all."""
-    found = F.array(F.sort_array(F.array_distinct(shingles(line, SEARCHED))))  # an array binds the list to a name
-    return F.get(F.transform(found, lambda h: F.struct(F.slice(h, 1, SKETCH).alias("least"), (F.size(h) <= FEW).alias("few"))), F.lit(0))
+def _sketched(lines: DataFrame) -> DataFrame:
+    """``line`` and its smallest hashes s0, s1, ..., each once."""
+    # Few hashes are small, but mostly enough, so that not all need be sorted.
+    small = F.array_distinct(F.filter("every", lambda h: h < -(2**31) + 2**29))
+    return (
+        lines.select("line", _windows(F.col("text").cast("binary"), SHINGLE, 1, F.hash).alias("every"))
+        .select("line", "every", small.alias("small"))
+        .select("line", F.sort_array(F.when(F.size("small") >= SKETCH, F.col("small")).otherwise(F.array_distinct("every"))).alias("least"))
+        .select("line", *[F.get("least", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)])
+    )
 
 
-def _buckets(sketch: Column) -> Column:
-    """One key per three sketch values. Lines with few values also have one per
-    pair of the first four, and per value where there are at most two."""
-    at = lambda i: F.get(sketch["least"], F.lit(i))
-    keys = lambda of, n: [F.when(at(c[-1]).isNotNull(), F.xxhash64(*map(at, c))) for c in combinations(range(of), n)]
-    pairs = [F.when(sketch["few"], k) for k in keys(SKETCH - 1, 2)]
-    return F.array_compact(F.array(*[F.when(F.size(sketch["least"]) <= 2, at(i)) for i in range(2)], *pairs, *keys(SKETCH, 3)))
+def _buckets(least: list[Column]) -> Column:
+    """One key per three sketch values, or one of all values if they are fewer."""
+    keys = [F.when(c[-1].isNotNull(), F.xxhash64(*c)) for c in combinations(least, 3)]
+    return F.array_compact(F.array(F.when(least[2].isNull(), F.xxhash64(*least)), *keys))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -64,10 +71,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(
         texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"
     )
-    # The array binds both lists of shingles to a name, so that each is computed once.
-    sets = F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")))
-    near = F.exists(sets, lambda s: F.size(F.array_intersect(s.x, s.y)) >= similarity * F.size(F.array_union(s.x, s.y)))
-    return both.where(near).drop("x", "y")
+    # A generator makes both lists of shingles once; the filter would repeat a plain column.
+    sets = both.select(*pairs.columns, F.inline(F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")))))
+    near = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
+    return sets.where(near).drop("x", "y")
 
 
 def _marks(grams: Column) -> list[Column]:
@@ -86,35 +93,29 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     """``line, root`` for the lines that are linked to others, where ``root``
     stands for all lines that links reach.
 
-    ``lines`` has each distinct line's hash and sketch, ``texts`` hash and text
-    of every line, repeated or not.
+    ``lines`` has each distinct line's hash and the keys of its buckets, ``texts``
+    hash and text of every line, repeated or not.
     """
-    keyed = lines.select("line", F.explode(_buckets(F.col("sketch"))).alias("key"))
     # Heads are as good as random for each key, so a line meets several.
-    mixed = F.col("line").bitwiseXOR(F.col("key"))
-    buckets = cut_lineage(
-        keyed.groupBy("key").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.bit_xor(mixed).alias("all"), F.count(F.lit(1)).alias("n"))
+    mixed, bucket = F.col("line").bitwiseXOR(F.col("key")), Window.partitionBy("key")
+    met = cut_lineage(
+        lines.select("line", F.explode("keys").alias("key"))
+        .select("line", "key", F.count(F.lit(1)).over(bucket).alias("n"), F.min(mixed).over(bucket).alias("low"), F.max(mixed).over(bucket).alias("high"))
         .where("n > 1")
-        .select("key", "n", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("low", "high", "all")])
+        .select("line", "key", "n", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("low", "high")])
     )
-    # The least, the greatest and the sum of three lines tell all three.
-    low, high, third = F.col("low"), F.col("high"), F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))
-    small = buckets.where("n <= 3").select(F.explode(
-        F.when(F.col("n") == 2, F.array(_ordered(low, high))).otherwise(F.array(_ordered(low, high), _ordered(low, third), _ordered(third, high)))
-    ).alias("p"))
-    met = cut_lineage(keyed.join(buckets.where("n > 3").select("key", "low", "high"), "key"))
-    to_heads = met.select(F.explode(F.array(_ordered(F.col("line"), low), _ordered(F.col("line"), high))).alias("p"))
-    pairs = cut_lineage(small.unionByName(to_heads).select("p.*").where("a <> b").distinct())
-    candidates = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    to_heads = met.select(F.explode(F.array(*[_ordered(F.col("line"), F.col(c)) for c in ("low", "high")])).alias("p"))
+    pairs = cut_lineage(to_heads.select("p.*").where("a <> b").distinct())
+    candidates = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = cut_lineage(
-        texts.join(candidates, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
+        texts.join(candidates.hint("shuffle_hash"), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
     )
     near = cut_lineage(components(_similar(pairs, texts, similarity)))
 
     # Whatever a bucket of more than three still holds apart from its largest
     # group is compared with all other groups of the bucket.
     placed = cut_lineage(
-        met.join(near.select(F.col("node").alias("line"), "root"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+        met.where("n > 3").join(near.select(F.col("node").alias("line"), "root"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     )
     sizes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed_keys = cut_lineage(
@@ -123,8 +124,8 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     # Heads have met every line of their bucket.
     held = cut_lineage(placed.join(mixed_keys, "key").where("line <> low and line <> high").select("key", "line", "root", (F.col("root") == F.col("main")).alias("in_main")))
     grams = cut_lineage(
-        texts.join(held.select("line").distinct(), "line", "left_semi").select("line", F.array_distinct(shingles(F.col("text"))).alias("grams"))
-        .select("line", F.size("grams").alias("n"), *_marks(F.col("grams")))
+        texts.join(held.groupBy("line").agg(F.collect_set("key").alias("keys")), "line").select("line", "keys", F.array_distinct(shingles(F.col("text"))).alias("grams"))
+        .select("line", "keys", F.size("grams").alias("n"), *_marks(F.col("grams")))
     )
     marked = held.join(grams, "line")
     nodes = near.select(F.col("node").alias("line"), "root")
@@ -147,18 +148,22 @@ def _regrouped(rows: DataFrame, joined: DataFrame) -> DataFrame:
 def _across_groups(marked: DataFrame, share: int, similarity: float) -> DataFrame:
     """Pairs of lines of a bucket that lie in two groups and may be similar, where
     one line is outside the main group and the other among one in ``share`` lines."""
-    one, other = marked.where("not in_main").alias("x"), marked.where(F.pmod("line", F.lit(share)) == 0).alias("y")
+    taken = lambda side: F.pmod(F.col(f"{side}.line"), F.lit(share)) == 0
+    one, other = marked.where("not in_main").alias("x"), marked.alias("y").where(taken("y"))
     differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(MARKS)), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col("x.n") + F.col("y.n"))
     possible = (
         (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (differ <= most + 1e-6)
         & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+        # Once from either side, and in the first of the buckets that both are in.
+        & (F.col("y.in_main") | ~taken("x") | (F.col("x.line") < F.col("y.line")))
+        & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
     )
     return one.join(other, possible).select(
         F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b"),
         F.when(F.col("x.line") < F.col("y.line"), F.col("x.root")).otherwise(F.col("y.root")).alias("a_root"),
         F.when(F.col("x.line") < F.col("y.line"), F.col("y.root")).otherwise(F.col("x.root")).alias("b_root"),
-    ).distinct()
+    )
 
 
 def drop_similar_lines(
@@ -177,17 +182,19 @@ def drop_similar_lines(
         F.col(id_col).alias(key), F.posexplode(F.split(text, "\n")).alias("place", "text")
     ).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(key, "place", "text", F.xxhash64("text").alias("line"))
     # Equal lines have equal sketches, so any of them will do.
+    least = [f"s{i}" for i in range(SKETCH)]
     distinct = cut_lineage(
-        lines.select("line", _sketch(F.col("text")).alias("sketch"), F.struct(key, "place").alias("at"))
-        .groupBy("line").agg(F.first("sketch").alias("sketch"), F.min("at").alias("at"), F.count(F.lit(1)).alias("n"))
+        _sketched(lines).groupBy("line").agg(*[F.first(c).alias(c) for c in least], F.count(F.lit(1)).alias("n"))
     )
-    linked = similar_groups(distinct.select("line", "sketch"), lines.select("line", "text"), similarity)
-    roots = distinct.join(linked, "line", "left").select("line", "at", "n", F.coalesce("root", "line").alias("root"))
-    roots = cut_lineage(roots)
-    first = roots.groupBy("root").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
-    repeated = cut_lineage(roots.join(first.select("root", "first"), "root").select("line", "first"))
+    linked = similar_groups(distinct.select("line", _buckets([F.col(c) for c in least]).alias("keys")), lines.select("line", "text"), similarity)
+    # Lines in a group are those linked to a root, the roots, and other lines that occur again.
+    linked = linked.unionByName(linked.select(F.col("root").alias("line"), "root").distinct())
+    again = distinct.where("n > 1").select("line", F.col("line").alias("root"))
+    roots = cut_lineage(again.join(linked, "line", "left_anti").unionByName(linked))
+    repeated = cut_lineage(lines.select(key, "place", "line").join(roots.hint("shuffle_hash"), "line").select(key, "place", "root"))
+    first = repeated.groupBy("root").agg(F.min(F.struct(key, "place")).alias("first"))
     removed = (
-        lines.select(key, "place", "line").join(repeated, "line").where(F.struct(key, "place") != F.col("first"))
+        repeated.join(first, "root").where(F.struct(key, "place") != F.col("first"))
         .groupBy(key).agg(F.collect_set("place").alias("__gone"))
     )
     every = F.split(text, "\n")

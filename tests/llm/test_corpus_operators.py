@@ -187,6 +187,29 @@ def test_lines_of_a_large_group_are_linked_as_all_pairs_are(spark):
     assert first <= kept and len(kept - first) <= 0.05 * len(first) and len(first) < len(lines) / 2
 
 
+def test_lines_with_edits_at_many_words_are_linked(spark):
+    """Two made-up lines with 84 % of their shingles in common."""
+    start = (
+        "In ingattion es. Onat onanes ofthhaedhe is to enes st lyingly rendble thnttist tionnt be whorin to restwhly of the ou, ittiingti ha of "
+        "and es it onat eden er. Ednd. Ofoningblely to thnd the inthtionhaor on thlyer thnteable onatre, and of thater thated thedwh. "
+    )
+    end = " aninti th thwher was tooneresst heed are, esorth. Erbleshly. Ndtionti ofhastble ed, rereen es for enreha ingeahe reinged the."
+    lines = [start + "In thesti. Thenor thblestst tionedst aner" + end, start + "Ndheth thesti thinreer thblestst tionedst to" + end]
+    assert similar_lines(lines)[1] == 0
+    found = by_id(fuzzy_lines.drop_similar_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    assert (found[0].n_removed, found[1].n_removed, found[1].text) == (0, 1, "")
+
+
+def test_lines_with_many_common_buckets_are_paired_once(spark):
+    keys = [7, 8, 9]
+    rows = [(key, line, line, line == key - 6, keys, 10, *[0] * fuzzy_lines.MARKS) for key in keys for line in (1, 2, 3)]
+    marks = ", ".join(f"m{i} long" for i in range(fuzzy_lines.MARKS))
+    marked = spark.createDataFrame(rows, f"key long, line long, root long, in_main boolean, keys array<long>, n int, {marks}")
+    found = fuzzy_lines._across_groups(marked, 1, 0.8)
+    assert sorted((r.a, r.b) for r in found.collect()) == [(1, 2), (1, 3), (2, 3)]
+    assert "Aggregate" not in found._jdf.queryExecution().toString()  # no repeated pairs to take out
+
+
 def test_vectors_link_exactly_as_all_pairs_do(spark):
     rnd = np.random.default_rng(2)
     base = rnd.normal(size=(1500, 16))
