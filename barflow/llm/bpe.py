@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.common import slices as _slices
+
 #: How texts are cut before merging: English clitics, letters, digits and other
 #: signs, each with a leading space if there is one, and white space.
 SPLIT_PATTERN = (
@@ -116,12 +118,6 @@ def _bytes_of(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.diff(ends)
 
 
-def _slices(ends: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Runs of rows with about ``size`` entries each; a longer row is a run of its own."""
-    cuts = np.unique(np.r_[np.searchsorted(ends, np.arange(ends[0], ends[-1], size)), len(ends) - 1])
-    return list(zip(np.r_[0, cuts[cuts > 0]].tolist(), cuts[cuts > 0].tolist(), strict=False))
-
-
 def _pack(merges: Merges, pieces: pa.Array) -> pa.Array:
     """Packed ids of rows of pieces."""
     ends = np.asarray(pieces.offsets)

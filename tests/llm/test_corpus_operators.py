@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -331,6 +332,18 @@ def test_a_word_depends_on_what_stands_before_it():
     assert (10 ** (network.score(every, lanes=1 << 20) - alone)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_batch_is_scored_in_bounded_slices(monkeypatch):
+    sizes = [1, 30, 500, 1, 1, 90, 4, 60, 60]
+    texts = [np.r_[np.arange(n - 1) % lm.SYMBOLS, lm.END].astype("<u2").tobytes() for n in sizes]
+    network, seen, score = lm.GatedNetwork(), [], lm.GatedNetwork.score
+    whole = [score(network, [t])[0] - n / 2 for t, n in zip(texts, sizes, strict=True)]
+    monkeypatch.setattr(lm, "SLICE_BYTES", 200)
+    monkeypatch.setattr(lm.GatedNetwork, "score", lambda self, texts: seen.append([len(t) for t in texts]) or score(self, texts))
+    assert lm.score_slices(network, pa.array(texts), np.full(lm.SYMBOLS, 0.5)) == pytest.approx(whole, rel=1e-5)
+    assert all(len(s) == 1 or sum(s[:-1]) < 200 for s in seen) and sum(map(len, seen)) == len(texts)
+    assert len(lm.score_slices(network, pa.array([], pa.binary()), np.zeros(lm.SYMBOLS))) == 0
+
+
 def test_equal_rows_still_train_the_network(spark):
     """No row passes the sample's filter where all rows have one hash above it."""
     text = np.array([lm.MERGED, lm.MERGED + 1, lm.END] * 20, "<u2").tobytes()
