@@ -33,6 +33,8 @@ SKETCH = 5
 SIMILARITY = 0.8
 #: Words of 64 bits that mark a line's shingles.
 MARKS = 8
+#: Bits that tell which documents may lose a line.
+FILTER_BITS = 1 << 26
 
 
 def _windows(data: Column, size: int, step: int, hashed: Callable[[Column], Column]) -> Column:
@@ -50,12 +52,12 @@ def shingles(line: Column) -> Column:
 
 def _sketched(lines: DataFrame) -> DataFrame:
     """``line`` and its smallest hashes s0, s1, ..., each once."""
-    # Few hashes are small, but mostly enough, so that not all need be sorted.
-    small = F.array_distinct(F.filter("every", lambda h: h < -(2**31) + 2**29))
+    # The smallest hashes are mostly distinct, so that not all need be told apart.
+    first = F.array_distinct(F.slice("every", 1, 4 * SKETCH))
     return (
-        lines.select("line", _windows(F.col("text").cast("binary"), SHINGLE, 1, F.hash).alias("every"))
-        .select("line", "every", small.alias("small"))
-        .select("line", F.sort_array(F.when(F.size("small") >= SKETCH, F.col("small")).otherwise(F.array_distinct("every"))).alias("least"))
+        lines.select("line", F.sort_array(_windows(F.col("text").cast("binary"), SHINGLE, 1, F.hash)).alias("every"))
+        .select("line", "every", first.alias("first"))
+        .select("line", F.when(F.size("first") >= SKETCH, F.col("first")).otherwise(F.array_distinct("every")).alias("least"))
         .select("line", *[F.get("least", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)])
     )
 
@@ -71,8 +73,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(
         texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"
     )
+    # In ASCII, a character is a byte.
+    plain = (F.octet_length("x") == F.char_length("x")) & (F.octet_length("y") == F.char_length("y"))
+    grams = lambda c: F.when(plain, _windows(F.col(c).cast("binary"), SHINGLE, 1, F.xxhash64)).otherwise(shingles(F.col(c))).alias(c)
     # A generator makes both lists of shingles once; the filter would repeat a plain column.
-    sets = both.select(*pairs.columns, F.inline(F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")))))
+    sets = both.select(*pairs.columns, F.inline(F.array(F.struct(grams("x"), grams("y")))))
     near = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
     return sets.where(near).drop("x", "y")
 
@@ -124,16 +129,16 @@ def similar_groups(lines: DataFrame, texts: DataFrame, similarity: float) -> Dat
     # Heads have met every line of their bucket.
     held = cut_lineage(placed.join(mixed_keys, "key").where("line <> low and line <> high").select("key", "line", "root", (F.col("root") == F.col("main")).alias("in_main")))
     grams = cut_lineage(
-        texts.join(held.groupBy("line").agg(F.collect_set("key").alias("keys")), "line").select("line", "keys", F.array_distinct(shingles(F.col("text"))).alias("grams"))
-        .select("line", "keys", F.size("grams").alias("n"), *_marks(F.col("grams")))
+        texts.join(held.groupBy("line").agg(F.collect_set("key").alias("keys")), "line").select("line", "text", "keys", F.array_distinct(shingles(F.col("text"))).alias("grams"))
+        .select("line", "text", "keys", F.size("grams").alias("n"), *_marks(F.col("grams")))
     )
-    marked = held.join(grams, "line")
+    marked = held.join(grams.drop("text"), "line")
     nodes = near.select(F.col("node").alias("line"), "root")
     # Most lines of a large group meet a similar one among a sixteenth of it, so
     # few are left to be held against everything.
     for share in (16, 1):
         marked = cut_lineage(marked)
-        links = _similar(_across_groups(marked, share, similarity), texts, similarity)
+        links = _similar(_across_groups(marked, share, similarity), grams, similarity)
         joined = cut_lineage(components(links, "a_root", "b_root").select(F.col("node").alias("root"), F.col("root").alias("whole")))
         marked = _regrouped(marked, joined)
         nodes = _regrouped(nodes.unionByName(joined.select(F.col("root").alias("line"), "root")), joined).distinct()
@@ -166,6 +171,21 @@ def _across_groups(marked: DataFrame, share: int, similarity: float) -> DataFram
     )
 
 
+def _listed(key: Column, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``__listed``: true where ``key`` is among ``keys``, and for a few
+    others. A bit stands for each hash, so what every task gets is at most 8 MB."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    bits = keys.select(place(F.col(keys.columns[0])).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("__bits")
+    )
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring(F.col("__bits"), (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.call_function("shiftright", byte, bit.bitwiseAND(F.lit(7)).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place(key)) == F.col("__bucket"), "left").withColumn(
+        "__listed", F.coalesce(found, F.lit(False))
+    ).drop("__bucket", "__bits")
+
+
 def drop_similar_lines(
     docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -199,10 +219,14 @@ def drop_similar_lines(
     )
     every = F.split(text, "\n")
     kept = F.filter(F.transform(every, lambda x, i: F.when(~F.array_contains("__gone", i), x)), lambda x: x.isNotNull())
+    removed = cut_lineage(removed)
+    changed = _listed(F.col(id_col), docs, removed.select(key))
+    # Only texts that may lose a line are dealt out to meet their list.
+    met = changed.where("__listed").join(removed, F.col(id_col) == F.col(key), "left").drop(key)
     return (
-        docs.join(cut_lineage(removed), F.col(id_col) == F.col(key), "left")
+        met.unionByName(changed.where("not __listed").withColumn("__gone", F.lit(None).cast(removed.schema["__gone"].dataType)))
         .withColumn("n_lines", F.coalesce(F.size(every), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.size("__gone"), F.lit(0)).cast("long"))
         .withColumn(text_col, F.when(F.col("__gone").isNull(), text).otherwise(F.array_join(kept, "\n")))
-        .drop(key, "__gone")
+        .drop("__listed", "__gone")
     )

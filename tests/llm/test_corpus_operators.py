@@ -201,6 +201,13 @@ def test_lines_with_edits_at_many_words_are_linked(spark):
     assert (found[0].n_removed, found[1].n_removed, found[1].text) == (0, 1, "")
 
 
+def test_only_texts_that_may_lose_a_line_are_dealt_out(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    found = fuzzy_lines._listed(F.col("id"), rows, spark.range(5, 3000, 3).withColumnRenamed("id", "key")).collect()
+    assert len(found) == 3000 and all(r["__listed"] for r in found if r.id and r.id % 3 == 2 and r.id >= 5)
+    assert sum(r["__listed"] for r in found) < 1010
+
+
 def test_lines_with_many_common_buckets_are_paired_once(spark):
     keys = [7, 8, 9]
     rows = [(key, line, line, line == key - 6, keys, 10, *[0] * fuzzy_lines.MARKS) for key in keys for line in (1, 2, 3)]
